@@ -65,10 +65,18 @@ def compact_cube_store(spark, data_dir):
     return store.consolidated(version)
 
 
-def ingest_message_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest a folder of message text files (one message per line) into the exact cube."""
+def ingest_message_files(spark: SparkSession, folder: str, root: str,
+                         max_files_per_trigger: int | None = 1) -> CountStore:
+    """Ingest the message text files that have landed in ``folder`` into the store under ``root``.
+
+    Each line is one message and equal lines count separately.  Every file is
+    read once: calling again with the same ``root`` resumes from its
+    checkpoint and reads only files that landed since.
+    """
     use_utc(spark)
-    return ingest_log(spark, read_message_files(spark, folder), "ingest-message-files", dedupe=False).read_cube()
+    lines = read_message_files(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    finish(start_ingest(lines, f"{root}/store", f"{root}/checkpoint", available_now=True, dedupe=False))
+    return CountStore(spark, f"{root}/store")
 
 
 def read_message_log_job(spark, data_dir):
