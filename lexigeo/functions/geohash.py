@@ -55,6 +55,17 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` as the output of a one-element generator.
+
+    Filters that Catalyst pushes down stop at a generator's output, so an
+    expensive value (a JSON parse, geohash indices) is computed exactly once
+    per row, after any shuffle below it, and never copied into a predicate.
+    Everything derived from it stays in whole-stage codegen.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def _axis_index(x: Column, low: float, high: float, bits: int) -> Column:
     """Index of the bisection interval holding x, exactly as repeated halving gives it."""
     cells = 1 << bits
@@ -81,14 +92,50 @@ def _interleaved_digit(qx: Column, qy: Column, i: int, lon_bits: int, lat_bits:
     return value
 
 
-def geohash(lat: Column, lon: Column, precision: int = 12) -> Column:
+def _index_sql(x: str, low: float, high: float, bits: int) -> str:
+    """SQL of the bisection index of x (see ``_axis_index``)."""
+    step = repr((high - low) / (1 << bits))
+    q0 = f"floor(({x} - ({low})) / {step})"
+    return (f"CAST(least(greatest(CASE WHEN {x} < ({low}) + {q0} * {step} THEN {q0} - 1 "
+            f"WHEN {x} >= ({low}) + ({q0} + 1) * {step} THEN {q0} + 1 ELSE {q0} END, 0), {(1 << bits) - 1}) AS BIGINT)")
+
+
+def geohash_sql(lat: str, lon: str, precision: int = 12) -> str:
+    """SQL expression of the geohash cell of two SQL expressions; null for invalid points.
+
+    (lat, lon) and then the two axis indices are each bound once as lambda
+    arguments, so a predicate pushed down onto the cell holds one copy of the
+    arithmetic; every character is an OR of single-bit extractions.
+    """
+    if not 1 <= precision <= MAX_PRECISION:
+        raise ValueError(f"geohash precision must be in 1..{MAX_PRECISION}, got {precision}")
+    lon_bits, lat_bits = axis_bits(precision)
+    chars = []
+    for i in range(precision):
+        terms = []
+        for j in range(5):
+            k = 5 * i + j
+            q, bits = ("q.x", lon_bits) if k % 2 == 0 else ("q.y", lat_bits)
+            terms.append(f"(shiftright({q}, {bits - 1 - k // 2}) & 1) << {4 - j}")
+        chars.append(f"substr('{GEOHASH_ALPHABET}', ({' | '.join(terms)}) + 1, 1)")
+    indices = (f"named_struct('x', {_index_sql('p.lon', LON_LOW, LON_HIGH, lon_bits)}, "
+               f"'y', {_index_sql('p.lat', LAT_LOW, LAT_HIGH, lat_bits)})")
+    return (f"get(transform(array(named_struct('lat', CAST({lat} AS DOUBLE), 'lon', CAST({lon} AS DOUBLE))), "
+            f"p -> CASE WHEN abs(p.lat) <= {LAT_HIGH} AND abs(p.lon) <= {LON_HIGH} "
+            f"THEN get(transform(array({indices}), q -> concat({', '.join(chars)})), 0) END), 0)")
+
+
+def geohash(lat: Column | str, lon: Column | str, precision: int = 12) -> Column:
     """The geohash cell of (lat, lon) at the given precision; null for invalid points.
 
-    (lat, lon) and then the two axis indices are each bound once; every
-    character is a sum of single-bit extractions from the indices.
+    Column names build the expression from SQL text in one call; Column
+    arguments build the same expression through the Column API.
     """
+    if isinstance(lat, str) and isinstance(lon, str):
+        return F.expr(geohash_sql(f"`{lat}`", f"`{lon}`", precision))
     if not 1 <= precision <= MAX_PRECISION:
         raise ValueError(f"geohash precision must be in 1..{MAX_PRECISION}, got {precision}")
+    lat, lon = (F.col(c) if isinstance(c, str) else c for c in (lat, lon))
     lon_bits, lat_bits = axis_bits(precision)
 
     def from_indices(q: Column) -> Column:
@@ -104,10 +151,37 @@ def geohash(lat: Column, lon: Column, precision: int = 12) -> Column:
     return let(F.struct(lat.alias("lat"), lon.alias("lon")), from_point)
 
 
+def cell_from_indices_sql(qx: str, qy: str, precision: int = 12) -> str:
+    """SQL of the cell string from the two axis indices: an OR of single-bit extractions per character."""
+    lon_bits, lat_bits = axis_bits(precision)
+    chars = []
+    for i in range(precision):
+        terms = []
+        for j in range(5):
+            k = 5 * i + j
+            q, bits = (qx, lon_bits) if k % 2 == 0 else (qy, lat_bits)
+            terms.append(f"(shiftright({q}, {bits - 1 - k // 2}) & 1) << {4 - j}")
+        chars.append(f"substr('{GEOHASH_ALPHABET}', ({' | '.join(terms)}) + 1, 1)")
+    return f"concat({', '.join(chars)})"
+
+
 def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", precision: int = 12,
                  out: str = "cell") -> DataFrame:
-    """Add the geohash cell of (lat, lon); null for invalid points."""
-    return df.withColumn(out, geohash(F.col(lat), F.col(lon), precision))
+    """Add the geohash cell of (lat, lon); null for invalid points.
+
+    The two axis indices are computed once per row as generator output; the
+    cell string is then plain bit arithmetic on them, inside whole-stage codegen.
+    """
+    if not 1 <= precision <= MAX_PRECISION:
+        raise ValueError(f"geohash precision must be in 1..{MAX_PRECISION}, got {precision}")
+    lon_bits, lat_bits = axis_bits(precision)
+    la, lo = f"`{lat}`", f"`{lon}`"
+    ok = f"abs({la}) <= {LAT_HIGH} AND abs({lo}) <= {LON_HIGH}"
+    q = f"__{out}_q"
+    indices = F.expr(f"CASE WHEN {ok} THEN named_struct('x', {_index_sql(lo, LON_LOW, LON_HIGH, lon_bits)}, "
+                     f"'y', {_index_sql(la, LAT_LOW, LAT_HIGH, lat_bits)}) END")
+    df = compute_once(df, q, indices)
+    return df.withColumn(out, F.expr(cell_from_indices_sql(f"`{q}`.x", f"`{q}`.y", precision))).drop(q)
 
 
 def _fold_digit(acc: Column, d: Column) -> Column:

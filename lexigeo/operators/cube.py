@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigeo.functions.timefmt import minute_label, minute_of
+from lexigeo.functions.geohash import geohash
 from lexigeo.operators.geo import check_coordinates, geotag
 from lexigeo.operators.messages import (POSITION, classify_messages, dedupe_replayed_messages,
                                         valid_messages)
@@ -51,9 +52,16 @@ def compat_word_cube(messages: DataFrame, precision: int = 12) -> DataFrame:
 
 def located_posts(posts: DataFrame, places: DataFrame, n_places: int | None = None,
                   precision: int = 12) -> DataFrame:
-    """Every posts row with its location filled, valid coordinates only, geotagged."""
-    filled = fill_missing_locations(posts, places, n_places)
-    return geotag(check_coordinates(filled, on_invalid="drop"), precision=precision)
+    """Every posts row with its location filled, valid coordinates only, geotagged.
+
+    The places list is geotagged once, on the broadcast side of the fill, so
+    only posts that carry their own coordinates are geotagged row by row.
+    """
+    tagged_places = geotag(places, precision=precision, out="__place_cell")
+    filled = fill_missing_locations(posts, tagged_places, n_places, carry=("__place_cell",))
+    valid = check_coordinates(filled, on_invalid="drop")
+    cell = F.when(F.col("imputed"), F.col("__place_cell")).otherwise(geohash("lat", "lon", precision))
+    return valid.withColumn("cell", cell).drop("__place_cell")
 
 
 def post_word_cube(posts: DataFrame, places: DataFrame, n_places: int | None = None,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigeo.functions.geohash import let, valid_coordinates
+from lexigeo.functions.geohash import compute_once, valid_coordinates
 from lexigeo.functions.timefmt import minute_label, minute_of, parse_event_time
 
 POSITION = ["log_partition", "log_offset"]
@@ -32,59 +32,61 @@ def message_values(log: DataFrame) -> DataFrame:
 
 
 def dedupe_replayed_messages(log: DataFrame) -> DataFrame:
-    """One row per log position: a replayed delivery is an identical copy.
+    """One row per log position: a replayed delivery is an identical copy of the row.
 
-    Equal payloads at different positions all stay (a post sent twice counts
-    twice).  The aggregate runs map-side first, so only one copy per position
-    and map task crosses the shuffle.
+    Because copies are identical, distinct rows are exactly one per position;
+    equal payloads at different positions all stay (a post sent twice counts
+    twice).  ``distinct`` plans as a hash aggregate that runs map-side first,
+    so one copy per position and map task crosses the shuffle, with no sort
+    (keeping one row per key with ``first`` would need a sort-based aggregate).
     """
-    return log.dropDuplicates(POSITION)
+    return log.distinct()
 
 
-def _string_field(v: Column, name: str) -> Column:
-    """The field as a string when it is present and a JSON string; else null."""
-    path = f"$.{name}"
-    return F.when(F.schema_of_variant(F.variant_get(v, path, "variant")) == F.lit("STRING"),
-                  F.try_variant_get(v, path, "string"))
+_STRING_FIELD = ("CASE WHEN schema_of_variant(variant_get(`__v`, '$.{name}', 'variant')) = 'STRING' "
+                 "THEN try_variant_get(`__v`, '$.{name}', 'string') END")
 
+# A point text's coordinates list: exactly two finite numbers, latitude first.
+# NaN orders above infinity in Spark, so abs(x) < inf rejects NaN, infinities and nulls.
+_PAIR_OK = ("coalesce(size(`__pt`) = 2 AND abs(get(`__pt`, 0)) < double('inf') "
+            "AND abs(get(`__pt`, 1)) < double('inf'), false)")
 
-def _finite(x: Column) -> Column:
-    # NaN orders above infinity in Spark, so one comparison rejects NaN, infinities and nulls
-    return F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))
 
-
-def point_lat_lon(raw: Column) -> Column:
-    """Struct (lat, lon) from a point text, latitude first; both null unless two finite numbers."""
-    pt = F.from_json(raw, POINT_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-
-    def pick(arr: Column) -> Column:
-        ok = F.coalesce(F.size(arr) == 2, F.lit(False)) & _finite(F.get(arr, 0)) & _finite(F.get(arr, 1))
-        return F.struct(F.when(ok, F.get(arr, 0)).alias("lat"), F.when(ok, F.get(arr, 1)).alias("lon"))
-
-    return let(pt["coordinates"], pick)
+def _parsed_payload(messages: DataFrame) -> DataFrame:
+    """The payload parsed once per row, as generator output ``__v`` (null unless it looks like an object)."""
+    v = F.when(F.col("value").rlike(_OBJECT_SHAPE), F.try_parse_json(F.col("value")))
+    return compute_once(messages, "__v", v)
 
 
-def _fields(v: Column) -> Column:
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    return F.struct(
-        is_object.alias("is_object"),
-        F.when(is_object, F.try_variant_get(v, "$.id", "string")).alias("author"),
-        F.when(is_object, _string_field(v, "timestamp")).alias("raw_ts"),
-        F.when(is_object, _string_field(v, "coordinates")).alias("raw_coordinates"),
-        F.when(is_object, _string_field(v, "text")).alias("text"))
+def _parsed_point(df: DataFrame, raw: str) -> DataFrame:
+    """The point text's coordinates list parsed once per row, as generator output ``__pt``."""
+    pt = F.from_json(F.col(raw), POINT_SCHEMA, {"allowSingleQuotes": "true"})["coordinates"]
+    return compute_once(df, "__pt", pt)
 
 
 def message_fields(messages: DataFrame) -> DataFrame:
     """Add the raw fields of each message: is_object, author, raw_ts, raw_coordinates, text.
 
-    The payload is parsed once and bound as a lambda argument, so predicates
-    pushed down onto these fields hold one parse each.
+    A field is null unless it is present and a JSON string (a number where a
+    string belongs is an error, not a stringified value).
     """
-    v = F.when(F.col("value").rlike(_OBJECT_SHAPE), F.try_parse_json(F.col("value")))
-    f = messages.withColumn("__f", let(v, _fields))
-    return f.select(*[c for c in messages.columns if c != "text"],
-                    *[F.col(f"__f.{name}").alias(name) for name in
-                      ("is_object", "author", "raw_ts", "raw_coordinates", "text")])
+    keep = [c for c in messages.columns if c != "text"]
+    f = _parsed_payload(messages)
+    return f.select(
+        *keep,
+        F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        F.try_variant_get(F.col("__v"), "$.id", "string").alias("author"),
+        F.expr(_STRING_FIELD.format(name="timestamp")).alias("raw_ts"),
+        F.expr(_STRING_FIELD.format(name="coordinates")).alias("raw_coordinates"),
+        F.expr(_STRING_FIELD.format(name="text")).alias("text"))
+
+
+def with_point(df: DataFrame, raw: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add (lat, lon) from a point text column, latitude first; both null unless two finite numbers."""
+    f = _parsed_point(df, raw)
+    ok = F.expr(_PAIR_OK)
+    return f.select(*df.columns, F.when(ok, F.get(F.col("__pt"), 0)).alias(lat),
+                    F.when(ok, F.get(F.col("__pt"), 1)).alias(lon))
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -93,15 +95,15 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Adds author, ts, lat, lon and text.  Checks run in order: not_json,
     bad_timestamp, bad_coordinates (two finite numbers, in range), missing_text.
     """
-    f = message_fields(messages).withColumn("ts", parse_event_time(F.col("raw_ts")))
-    f = f.withColumn("__pt", point_lat_lon(F.col("raw_coordinates")))
-    f = f.withColumn("lat", F.col("__pt.lat")).withColumn("lon", F.col("__pt.lon")).drop("__pt")
+    f = with_point(message_fields(messages), "raw_coordinates")
+    base = [c for c in f.columns if c not in ("raw_ts", "raw_coordinates", "is_object", "lat", "lon")]
     coords_ok = F.coalesce(valid_coordinates(F.col("lat"), F.col("lon")), F.lit(False))
+    ts = parse_event_time(F.col("raw_ts"))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
-               .when(F.col("ts").isNull(), F.lit("bad_timestamp"))
+               .when(ts.isNull(), F.lit("bad_timestamp"))
                .when(~coords_ok, F.lit("bad_coordinates"))
                .when(F.col("text").isNull(), F.lit("missing_text")))
-    return f.withColumn("reason", reason).drop("is_object", "raw_ts", "raw_coordinates")
+    return f.select(*base, ts.alias("ts"), "lat", "lon", reason.alias("reason"))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
@@ -134,9 +136,7 @@ def parse_event_times(messages: DataFrame) -> DataFrame:
 def parse_point_coordinates(messages: DataFrame) -> DataFrame:
     """Raw point text and its (lat, lon), latitude first, without range checks."""
     f = message_fields(messages).filter(F.col("is_object") & F.col("raw_coordinates").isNotNull())
-    pt = f.withColumn("__pt", point_lat_lon(F.col("raw_coordinates")))
-    return pt.select(*POSITION, F.col("raw_coordinates").alias("raw"), F.col("__pt.lat").alias("lat"),
-                     F.col("__pt.lon").alias("lon"))
+    return with_point(f.select(*POSITION, F.col("raw_coordinates").alias("raw")), "raw")
 
 
 def minute_buckets(parsed: DataFrame) -> DataFrame:

@@ -39,17 +39,20 @@ def place_slot(post_id: Column, n_places: int) -> Column:
     return F.pmod(h, F.lit(n_places)).cast("long")
 
 
-def _places_side(places: DataFrame, n_places: int) -> DataFrame:
+def _places_side(places: DataFrame, n_places: int, carry=()) -> DataFrame:
     side = places.select(F.col("slot").cast("long").alias("__slot"), F.col("lat").alias("__plat"),
-                         F.col("lon").alias("__plon"))
+                         F.col("lon").alias("__plon"), *carry)
     return F.broadcast(side) if n_places <= BROADCAST_PLACES_LIMIT else side
 
 
-def fill_missing_locations(posts: DataFrame, places: DataFrame, n_places: int | None = None) -> DataFrame:
+def fill_missing_locations(posts: DataFrame, places: DataFrame, n_places: int | None = None,
+                           carry=()) -> DataFrame:
     """Give each post without coordinates the place of its slot and mark it imputed.
 
     Other rows keep their own lat and lon (even invalid ones) with a null slot.
     ``n_places`` is the number of places rows; it is counted when not given.
+    ``carry`` names further places columns to bring along (null for rows that
+    keep their own location).
     """
     if n_places is None:
         n_places = places.count()
@@ -57,7 +60,7 @@ def fill_missing_locations(posts: DataFrame, places: DataFrame, n_places: int |
         raise ValueError("the places list is empty")
     missing = F.col("lat").isNull() | F.col("lon").isNull()
     tagged = posts.withColumn("slot", F.when(missing, place_slot(F.col("post_id"), n_places)))
-    joined = tagged.join(_places_side(places, n_places), F.col("slot") == F.col("__slot"), "left")
+    joined = tagged.join(_places_side(places, n_places, carry), F.col("slot") == F.col("__slot"), "left")
     return (joined.withColumn("imputed", F.col("slot").isNotNull())
             .withColumn("lat", F.when(F.col("imputed"), F.col("__plat")).otherwise(F.col("lat")))
             .withColumn("lon", F.when(F.col("imputed"), F.col("__plon")).otherwise(F.col("lon")))
