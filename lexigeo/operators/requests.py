@@ -128,6 +128,17 @@ def _cells_column(cells: list[str]) -> Column:
     return F.array(*[F.lit(c) for c in cells]) if cells else F.array().cast("array<string>")
 
 
+def _spread_probes(parsed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct (word, minute) probes, hash-partitioned to the configured shuffle width.
+
+    Each probe is about to be multiplied by registry cells and sketch rows; an
+    explicit partition count keeps adaptive execution from coalescing the small
+    distinct set into a single task ahead of that expansion.
+    """
+    width = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(width, "word", "minute").dropDuplicates(["word", "minute"])
+
+
 def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: DataFrame,
                                     spec: SketchSpec | None = None) -> DataFrame:
     """Timeline answers summing the sketch estimates of every registry cell.
@@ -137,7 +148,8 @@ def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame, regist
     """
     minutes = request_minutes(parsed)
     cells = _cells_column(_registry_cells(registry))
-    probes = minutes.select("word", "minute").distinct().select("word", "minute", F.explode(cells).alias("cell"))
+    probes = _spread_probes(parsed, minutes.select("word", "minute")).select(
+        "word", "minute", F.explode(cells).alias("cell"))
     est = estimate_counts(probes, sketch, spec).groupBy("word", "minute").agg(F.sum("n").alias("__n"))
     return minutes.join(est, ["word", "minute"], "left").select(
         "req_id", "word", "minute", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n"))
@@ -148,7 +160,8 @@ def answer_map_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: D
     """Map answers from the sketch: every registry cell with a positive estimate."""
     req = map_requests(parsed)
     cells = _cells_column(_registry_cells(registry))
-    probes = req.select("word", "minute").distinct().select("word", "minute", F.explode(cells).alias("cell"))
+    probes = _spread_probes(parsed, req.select("word", "minute")).select(
+        "word", "minute", F.explode(cells).alias("cell"))
     est = estimate_counts(probes, sketch, spec).filter(F.col("n") > 0)
     hits = req.join(est, ["word", "minute"], "inner")
     return cell_centres(hits).select("req_id", "word", "cell", "lat", "lon", "n")

@@ -35,7 +35,7 @@ class SketchSpec:
     depth: int
     width: int
     seed: int = 1
-    hash: str = "md5"
+    hash: str = "xxhash64"
 
     def __post_init__(self):
         if self.depth < 1 or self.width < 1:
@@ -44,7 +44,7 @@ class SketchSpec:
             raise ValueError(f"hash must be one of {HASHES}")
 
     @classmethod
-    def for_error(cls, eps: float = 0.001, confidence: float = 0.99, seed: int = 1, hash: str = "md5",
+    def for_error(cls, eps: float = 0.001, confidence: float = 0.99, seed: int = 1, hash: str = "xxhash64",
                   width: int | None = None) -> "SketchSpec":
         """Size a sketch for relative error ``eps`` at ``confidence``.
 
@@ -69,7 +69,12 @@ class SketchSpec:
 
 
 def sketch_bucket(key: Column, d: Column, spec: SketchSpec) -> Column:
-    """Bucket of a key string in row d of the hash family."""
+    """Bucket of a key string in row d of the hash family.
+
+    ``xxhash64`` (the default) hashes (seed, d, key) natively; ``md5`` takes the
+    first 8 hex digits of md5('<seed>:<d>:<key>'), which other engines
+    reproduce exactly, at several times the cost.
+    """
     if spec.hash == "md5":
         digest = F.md5(F.concat_ws(":", F.lit(str(spec.seed)), d.cast("string"), key))
         h = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")

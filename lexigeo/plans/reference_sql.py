@@ -324,7 +324,7 @@ SELECT req_id, gx, gy, (2 * sx + w) // (2 * w) AS x, (2 * sy + w) // (2 * w) AS
 REJECTED_REQUESTS_SQL = f"""WITH {_REQUESTS}
 SELECT l.req_id, l.path FROM request_log l JOIN parsed_requests p ON p.req_id = l.req_id WHERE NOT p.valid"""
 
-# Sketch: md5 bucket of '<seed>:<d>:<key>' in [0, 2000), depth 7 -----------------
+# Sketch with the md5 family: bucket of '<seed>:<d>:<key>' in [0, 2000), depth 7 -----
 
 _SKETCH_OF = """SELECT d::INTEGER AS d, bucket, sum(n)::BIGINT AS n FROM
   (SELECT n, d, ('0x' || substr(md5('1:' || d::VARCHAR || ':' || word || '_' || cell || '_' ||
@@ -347,10 +347,9 @@ probes AS (SELECT word, cell, minute, d, ('0x' || substr(md5('1:' || d::VARCHAR
 SELECT p.word, p.cell, p.minute, min(coalesce(s.n, 0))::BIGINT AS n FROM probes p
 LEFT JOIN sk s ON s.d = p.d AND s.bucket = p.bucket GROUP BY p.word, p.cell, p.minute"""
 
-SEARCH_QUERIES = {
+REFERENCE_QUERIES = {
     "ingest_word_cube": INGEST_WORD_CUBE_SQL,
     "compact_cube_store": INGEST_WORD_CUBE_SQL,
-    "stream_word_cube": None,
     "dedupe_replayed_messages": DEDUPE_REPLAYED_MESSAGES_SQL,
     "quarantine_messages": QUARANTINE_MESSAGES_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
@@ -391,6 +390,10 @@ SEARCH_QUERIES = {
     "answer_map_requests": ANSWER_MAP_REQUESTS_SQL,
     "heat_map_requests": HEAT_MAP_REQUESTS_SQL,
     "rejected_requests": REJECTED_REQUESTS_SQL,
+}
+
+# Sketch counters and estimates for the md5 hash family (the jobs use xxhash64 by default).
+MD5_SKETCH_QUERIES = {
     "build_sketch": BUILD_SKETCH_SQL,
     "ingest_word_sketch": INGEST_WORD_SKETCH_SQL,
     "estimate_counts": ESTIMATE_COUNTS_SQL,
@@ -399,4 +402,4 @@ SEARCH_QUERIES = {
 
 def reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job whose result the SQL states exactly."""
-    return {k: v for k, v in SEARCH_QUERIES.items() if v is not None}
+    return {k: v for k, v in REFERENCE_QUERIES.items() if v is not None}
