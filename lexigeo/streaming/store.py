@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lexigeo.functions.timefmt import minute_floor, ts_literal
 from lexigeo.operators.cube import CUBE_KEY
 from lexigeo.operators.sketch import SketchSpec, with_spec
 
@@ -101,13 +102,23 @@ class CountStore:
         row = self.cube_versions().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def consolidated(self, version: int | None = None) -> DataFrame:
+    def consolidated(self, version: int | None = None, start=None, end=None) -> DataFrame:
+        """A committed version of the consolidated cube (the latest by default).
+
+        With ``start`` and ``end`` only the days they span are read: the day is
+        the table's partition column, so the predicate prunes whole folders.
+        """
         if version is None:
             version = self.latest_version()
         cube = self._read("cube", CUBE_SCHEMA)
         if version is None:
             return cube.filter(F.lit(False)).select(*CUBE_KEY, "n")
-        return cube.filter(F.col("version") == version).select(*CUBE_KEY, "n")
+        cube = cube.filter(F.col("version") == version)
+        if start is not None and end is not None:
+            s, e = minute_floor(start), minute_floor(end)
+            cube = cube.filter(F.col("day").between(F.lit(s.date()), F.lit(e.date()))
+                               & F.col("minute").between(ts_literal(s), ts_literal(e)))
+        return cube.select(*CUBE_KEY, "n")
 
     def unmerged_deltas(self, version: int | None) -> DataFrame:
         deltas = self.cube_deltas()
@@ -117,10 +128,17 @@ class CountStore:
             F.col("merged_batch").alias("batch_id"))
         return deltas.join(merged, "batch_id", "left_anti")
 
-    def read_cube(self) -> DataFrame:
-        """Everything ingested so far: the consolidated cube plus committed, unmerged deltas."""
+    def read_cube(self, start=None, end=None) -> DataFrame:
+        """Everything ingested so far: the consolidated cube plus committed, unmerged deltas.
+
+        ``start`` and ``end`` (both included) narrow the read to a time window,
+        pruning day partitions of the consolidated cube.
+        """
         version = self.latest_version()
-        both = self.consolidated(version).unionByName(self.unmerged_deltas(version).select(*CUBE_KEY, "n"))
+        deltas = self.unmerged_deltas(version)
+        if start is not None and end is not None:
+            deltas = deltas.filter(F.col("minute").between(ts_literal(minute_floor(start)), ts_literal(minute_floor(end))))
+        both = self.consolidated(version, start, end).unionByName(deltas.select(*CUBE_KEY, "n"))
         return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
 
     def compact(self) -> int | None:
