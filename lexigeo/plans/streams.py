@@ -51,7 +51,7 @@ def ingest_word_cube(spark, data_dir):
 
 def ingest_word_sketch(spark, data_dir):
     spec = SketchSpec.for_error()
-    return ingest_log(spark, _message_stream(spark, data_dir), "ingest-word-sketch", spec=spec).sketch(spec)
+    return ingest_log(spark, _message_stream(spark, data_dir), "ingest-word-sketch", spec=spec).sketch()
 
 
 def ingest_cell_registry(spark, data_dir):

@@ -57,6 +57,7 @@ def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: Sketch
         if spec is not None:
             store.write_part(build_sketch(cube, spec).select("d", "bucket", "n"), "sketch_deltas", "batch_id",
                              batch_id)
+            store.write_spec(spec, batch_id)
         if dedupe:
             store.write_part(classified.select(*POSITION), "positions", "batch_id", batch_id, sort=POSITION)
         store.commit_batch(batch_id)

@@ -11,6 +11,7 @@ Tables under the store root:
 ``quarantine``    (log_partition, log_offset, value, reason) per batch
 ``cells``         (cell) per batch: the registry, which only grows
 ``sketch_deltas`` (d, bucket, n) per batch, when a sketch is kept
+``sketch_spec``   (depth, width, seed, hash) of each batch's sketch
 ``positions``     (log_partition, log_offset) counted per batch
 ``commits``       (batch_id, committed_at)
 ``cube``          consolidated versions ``version=K`` of the cube
@@ -37,6 +38,7 @@ CELLS_SCHEMA = "cell STRING, batch_id BIGINT"
 SKETCH_SCHEMA = "d INT, bucket BIGINT, n BIGINT, batch_id BIGINT"
 POSITIONS_SCHEMA = "log_partition INT, log_offset BIGINT, batch_id BIGINT"
 COMMITS_SCHEMA = "committed_at TIMESTAMP, batch_id BIGINT"
+SPEC_SCHEMA = "depth INT, width INT, seed BIGINT, hash STRING, batch_id BIGINT"
 CUBE_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, day DATE, version BIGINT"
 CUBE_COMMITS_SCHEMA = "merged_batch BIGINT, version BIGINT"
 
@@ -88,11 +90,27 @@ class CountStore:
             pos = pos.filter(F.col("batch_id") < before)
         return pos.select("log_partition", "log_offset")
 
-    def sketch(self, spec: SketchSpec) -> DataFrame:
-        """The sketch of everything committed: counters summed over batches."""
+    def write_spec(self, spec: SketchSpec, batch_id: int) -> None:
+        row = self.spark.createDataFrame([(spec.depth, spec.width, spec.seed, spec.hash)],
+                                         "depth INT, width INT, seed BIGINT, hash STRING")
+        self.write_part(row, "sketch_spec", "batch_id", batch_id)
+
+    def sketch_spec(self) -> SketchSpec:
+        """The parameters every committed sketch batch was built with; unlike batches are refused."""
+        specs = self.committed("sketch_spec", SPEC_SCHEMA).select("depth", "width", "seed", "hash").distinct().collect()
+        if len(specs) != 1:
+            raise ValueError(f"the store holds {len(specs)} different sketch parameter sets")
+        r = specs[0]
+        return SketchSpec(depth=r["depth"], width=r["width"], seed=r["seed"], hash=r["hash"])
+
+    def sketch(self, spec: SketchSpec | None = None) -> DataFrame:
+        """The sketch of everything committed: counters summed over batches, with its parameters."""
+        stored = self.sketch_spec()
+        if spec is not None and spec != stored:
+            raise ValueError(f"the stored sketch has parameters {stored}, not {spec}")
         deltas = self.committed("sketch_deltas", SKETCH_SCHEMA)
         merged = deltas.groupBy("d", "bucket").agg(F.sum("n").cast("long").alias("n"))
-        return with_spec(merged, spec)
+        return with_spec(merged, stored)
 
     # consolidated cube
     def cube_versions(self) -> DataFrame:

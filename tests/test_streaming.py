@@ -53,7 +53,10 @@ def test_ingest_equals_batch_across_splits_replays_and_restart(spark, messages,
     assert rows_of(store.read_cube()) == rows_of(expected)
     assert rows_of(store.registry()) == rows_of(message_cells(messages))
     assert rows_of(store.quarantine()) == rows_of(quarantine_messages(dedupe_replayed_messages(messages)))
-    assert rows_of(store.sketch(spec)) == rows_of(build_sketch(expected, spec))
+    assert rows_of(store.sketch()) == rows_of(build_sketch(expected, spec))
+    assert SketchSpec.of(store.sketch()) == store.sketch_spec() == spec
+    with pytest.raises(ValueError):
+        store.sketch(SketchSpec.for_error(seed=9))
 
 
 def test_replayed_batch_and_compaction_are_idempotent(spark, messages, tmp_path):
