@@ -41,8 +41,9 @@ def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: Sketch
     if dedupe:
         batch = dedupe_replayed_messages(batch).persist()
         held.append(batch)
-        seen = store.positions(before=batch_id).filter(_position_filter(batch))
-        batch = batch.join(seen, POSITION, "left_anti")
+        if batch_id > 0:  # batch 0 has no earlier batch whose positions it could repeat
+            seen = store.positions(before=batch_id).filter(_position_filter(batch))
+            batch = batch.join(seen, POSITION, "left_anti")
     classified = geotag(classify_messages(batch), precision=precision).persist()
     held.append(classified)
     try:

@@ -14,12 +14,14 @@ Tables under the store root:
 ``sketch_spec``   (depth, width, seed, hash) of each batch's sketch
 ``positions``     (log_partition, log_offset) counted per batch
 ``commits``       (batch_id, committed_at)
-``cube``          consolidated versions ``version=K`` of the cube
+``cube``          consolidated cube, one folder ``day=D/version=V`` per day and compaction
+``cube_days``     (day, day_version) per committed version: the folder holding each day
 ``cube_commits``  (version, merged batch_id) for every committed version
 
-Compaction merges committed deltas into a new consolidated version together
-with the list of batches it holds, then commits that version; merging again
-finds nothing new, and a merge interrupted before its commit is redone.
+Compaction merges committed deltas into a new consolidated version, rewriting
+only the days the deltas touch, then commits the version's day list and the
+list of batches it holds; merging again finds nothing new, and a merge
+interrupted before its commit is redone.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ COMMITS_SCHEMA = "committed_at TIMESTAMP, batch_id BIGINT"
 SPEC_SCHEMA = "depth INT, width INT, seed BIGINT, hash STRING, batch_id BIGINT"
 CUBE_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, day DATE, version BIGINT"
 CUBE_COMMITS_SCHEMA = "merged_batch BIGINT, version BIGINT"
+CUBE_DAYS_SCHEMA = "day DATE, day_version BIGINT, version BIGINT"
 
 
 class CountStore:
@@ -120,23 +123,36 @@ class CountStore:
         row = self.cube_versions().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def cube_days(self, version: int | None) -> DataFrame:
+        """(day, day_version): which file version holds each day in a committed cube version."""
+        days = self._read("cube_days", CUBE_DAYS_SCHEMA)
+        if version is None:
+            return days.filter(F.lit(False)).select("day", "day_version")
+        return days.filter(F.col("version") == version).select("day", "day_version")
+
+    def _window(self, df: DataFrame, start, end) -> DataFrame:
+        if start is None or end is None:
+            return df
+        s, e = minute_floor(start), minute_floor(end)
+        return df.filter(F.col("day").between(F.lit(s.date()), F.lit(e.date()))
+                         & F.col("minute").between(ts_literal(s), ts_literal(e)))
+
     def consolidated(self, version: int | None = None, start=None, end=None) -> DataFrame:
         """A committed version of the consolidated cube (the latest by default).
 
-        With ``start`` and ``end`` only the days they span are read: the day is
-        the table's partition column, so the predicate prunes whole folders.
+        Each day lives in the folder ``day=D/version=V`` of the compaction that
+        last touched it; the version's day list picks those folders (day and
+        version are partition columns, so the semi-join prunes whole folders).
+        With ``start`` and ``end`` only the days they span are read.
         """
         if version is None:
             version = self.latest_version()
-        cube = self._read("cube", CUBE_SCHEMA)
-        if version is None:
-            return cube.filter(F.lit(False)).select(*CUBE_KEY, "n")
-        cube = cube.filter(F.col("version") == version)
+        days = self.cube_days(version).select("day", F.col("day_version").alias("version"))
         if start is not None and end is not None:
             s, e = minute_floor(start), minute_floor(end)
-            cube = cube.filter(F.col("day").between(F.lit(s.date()), F.lit(e.date()))
-                               & F.col("minute").between(ts_literal(s), ts_literal(e)))
-        return cube.select(*CUBE_KEY, "n")
+            days = days.filter(F.col("day").between(F.lit(s.date()), F.lit(e.date())))
+        cube = self._window(self._read("cube", CUBE_SCHEMA), start, end)
+        return cube.join(days, ["day", "version"], "left_semi").select(*CUBE_KEY, "n")
 
     def unmerged_deltas(self, version: int | None) -> DataFrame:
         deltas = self.cube_deltas()
@@ -162,9 +178,12 @@ class CountStore:
     def compact(self) -> int | None:
         """Merge committed deltas into a new consolidated version; returns the current version.
 
-        The new version is written partitioned by day and sorted by word, so
-        word and minute predicates prune files and row groups.  Its list of
-        merged batches is written before the version counts as committed.
+        Only days that have unmerged deltas are rewritten (late messages touch
+        their own old day): each becomes folder ``day=D/version=new``, sorted by
+        word so word predicates skip row groups; untouched days keep their
+        folders.  The new day list and then the list of merged batches are
+        written last; a merge interrupted before them is invisible and redone,
+        and merging again with nothing new changes nothing.
         """
         version = self.latest_version()
         fresh = self.unmerged_deltas(version)
@@ -172,10 +191,17 @@ class CountStore:
         if new_batches.isEmpty():
             return version
         target = 0 if version is None else version + 1
-        merged = self.consolidated(version).unionByName(fresh.select(*CUBE_KEY, "n")).groupBy(*CUBE_KEY).agg(
-            F.sum("n").cast("long").alias("n"))
-        out = merged.withColumn("day", F.to_date("minute")).repartition("day").sortWithinPartitions("word", "minute")
-        out.write.mode("overwrite").partitionBy("day").parquet(f"{self.path('cube')}/version={target}")
+        touched = fresh.select(F.to_date("minute").alias("day")).distinct()
+        old = self.consolidated(version).withColumn("day", F.to_date("minute")).join(touched, "day", "left_semi")
+        merged = (old.select(*CUBE_KEY, "n").unionByName(fresh.select(*CUBE_KEY, "n"))
+                  .groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")))
+        out = (merged.withColumn("day", F.to_date("minute")).withColumn("version", F.lit(target).cast("long"))
+               .repartition("day").sortWithinPartitions("word", "minute"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "version").parquet(self.path("cube")))
+        kept = self.cube_days(version).join(touched, "day", "left_anti")
+        days = kept.unionByName(touched.select("day", F.lit(target).cast("long").alias("day_version")))
+        self.write_part(days, "cube_days", "version", target)
         previous = (self.spark.createDataFrame([], "merged_batch BIGINT") if version is None else
                     self.cube_versions().filter(F.col("version") == version).select("merged_batch"))
         listed = previous.unionByName(new_batches.select(F.col("batch_id").alias("merged_batch"))).distinct()

@@ -118,3 +118,28 @@ def test_file_ingest_reads_each_file_once(spark, messages, tmp_path):
     assert store.commits().count() == 2
     assert rows_of(store.read_cube()) == rows_of(message_word_cube(messages))
     assert store.quarantine().count() == quarantine_messages(values).count()
+
+
+def test_compaction_rewrites_only_touched_days(spark, messages, tmp_path):
+    import os
+    store = CountStore(spark, str(tmp_path / "store"))
+    early = messages.filter(F.col("arrived") < F.lit("2025-06-14 00:00:00").cast("timestamp"))
+    write_batch(store, early, 0)
+    assert store.compact() == 0
+    days_v0 = {r.day: r.day_version for r in store.cube_days(0).collect()}
+    # a made-up late message for the first day arrives in a later batch
+    late = spark.createDataFrame([(9, 0, dt.datetime(2025, 6, 14, 9, 0),
+                                   '{"id": "1", "timestamp": "2025-06-13 21:00:05+00:00", "coordinates": '
+                                   '" { \'type\': \'Point\', \'coordinates\': [47.39681, 8.477766]}", "text": "late words"}')],
+                                 "log_partition int, log_offset long, arrived timestamp, value string")
+    write_batch(store, late, 1)
+    assert store.compact() == 1
+    days_v1 = {r.day: r.day_version for r in store.cube_days(1).collect()}
+    touched = {d for d, v in days_v1.items() if v == 1}
+    assert touched == {dt.date(2025, 6, 13)}
+    assert all(days_v1[d] == v for d, v in days_v0.items() if d not in touched)
+    folders = {p for p in os.listdir(store.path("cube")) if p.startswith("day=")}
+    assert {f"day={d}" for d in days_v1} <= folders
+    expected = rows_of(message_word_cube(early.unionByName(late)))
+    assert rows_of(store.consolidated()) == expected == rows_of(store.read_cube())
+    assert store.compact() == 1
