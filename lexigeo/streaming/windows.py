@@ -18,6 +18,8 @@ from lexigeo.functions.text import normalise_word
 from lexigeo.functions.timefmt import minute_of
 from lexigeo.operators.geo import geotag
 from lexigeo.operators.messages import POSITION, classify_messages, valid_messages
+from lexigeo.operators.cube import count_key_col
+from lexigeo.operators.sketch import SketchSpec, sketch_bucket
 from lexigeo.operators.words import explode_words
 from lexigeo.streaming.store import CountStore
 
@@ -49,6 +51,25 @@ def stream_word_timeline(messages: DataFrame, word: str, watermark: str | None =
     return counts.select(F.col("w.start").alias("minute"), F.col("n").cast("long").alias("n"))
 
 
+def stream_sketch(messages: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Count-Min counters over the message stream as a running aggregate of (d, bucket).
+
+    Counters are aggregated straight from word occurrences (Spark allows one
+    streaming aggregation), each log position once; the state is at most
+    depth x width rows, whatever the length of the stream.
+    """
+    tagged = geotag(_valid_stream(messages, None))
+    tokens = explode_words(tagged.withColumn("minute", minute_of(F.col("ts"))), text="text", keep=("cell", "minute"))
+    keyed = tokens.select(count_key_col().alias("__key"), F.explode(F.sequence(F.lit(0), F.lit(spec.depth - 1))).alias("d"))
+    counters = keyed.select(F.col("d").cast("int").alias("d"), sketch_bucket(F.col("__key"), F.col("d"), spec).alias("bucket"))
+    return counters.groupBy("d", "bucket").agg(F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def stream_cells(messages: DataFrame) -> DataFrame:
+    """The running set of cells of valid messages (messages without words included)."""
+    return geotag(_valid_stream(messages, None)).select("cell").dropDuplicates(["cell"])
+
+
 def start_updates(counts: DataFrame, store_root: str, checkpoint: str, output_mode: str = "update",
                   trigger: str = "5 seconds", available_now: bool = False) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``updates/batch_id=N`` and commit the batch."""

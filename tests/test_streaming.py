@@ -143,3 +143,18 @@ def test_compaction_rewrites_only_touched_days(spark, messages, tmp_path):
     expected = rows_of(message_word_cube(early.unionByName(late)))
     assert rows_of(store.consolidated()) == expected == rows_of(store.read_cube())
     assert store.compact() == 1
+
+
+def test_streaming_sketch_and_cells_equal_batch(spark, messages, tmp_path):
+    root = str(tmp_path)
+    land(messages, f"{root}/log", (0.0, 0.5))
+    land(messages, f"{root}/log", (0.5, 1.01))
+    spec = SketchSpec.for_error()
+    counters = WN.stream_sketch(read_message_log(spark, f"{root}/log", max_files_per_trigger=1), spec)
+    finish(WN.start_updates(counters, f"{root}/sk", f"{root}/sk-ckpt", available_now=True))
+    got = WN.latest_values(CountStore(spark, f"{root}/sk"), ["d", "bucket"], "d INT, bucket BIGINT, n BIGINT")
+    assert rows_of(got) == rows_of(build_sketch(message_word_cube(messages), spec))
+    cells = WN.stream_cells(read_message_log(spark, f"{root}/log", max_files_per_trigger=1))
+    finish(WN.start_updates(cells, f"{root}/cells", f"{root}/cells-ckpt", output_mode="append", available_now=True))
+    seen = CountStore(spark, f"{root}/cells").committed("updates", "cell STRING, batch_id BIGINT").select("cell")
+    assert rows_of(seen.distinct()) == rows_of(message_cells(messages)) and seen.count() == seen.distinct().count()
