@@ -23,7 +23,7 @@ from lexigeo.operators.geo import cell_centres, check_coordinates, geotag, valid
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.points_csv import write_points
 from lexigeo.sources.message_log import write_messages
-from lexigeo.sources.tables import read_table
+from lexigeo.sources.tables import read_table, spread_small_scan
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,11 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _spread_posts(spark, data_dir) -> DataFrame:
+    """Posts for jobs with heavy per-row work before their first shuffle."""
+    return spread_small_scan(_t(spark, data_dir, "posts"))
+
+
 def _distinct_posts(spark, data_dir) -> DataFrame:
     return _t(spark, data_dir, "posts").dropDuplicates(["post_id"])
 
@@ -114,12 +119,12 @@ def fill_missing_locations(spark, data_dir):
 
 
 def encode_posts(spark, data_dir):
-    return PO.encode_posts(_t(spark, data_dir, "posts"))
+    return PO.encode_posts(_spread_posts(spark, data_dir))
 
 
 def produce_messages(spark, data_dir):
     """Messages for posts without coordinates, published as lines to a new folder."""
-    messages = PO.produce_messages(_t(spark, data_dir, "posts"), _t(spark, data_dir, "places"))
+    messages = PO.produce_messages(_spread_posts(spark, data_dir), _t(spark, data_dir, "places"))
     out = new_work_dir(spark, "produced-messages")
     write_messages(messages, out, format="text")
     return messages
@@ -140,7 +145,7 @@ def cell_centres_job(spark, data_dir):
 
 
 def validate_cell_strings_job(spark, data_dir):
-    posts = _t(spark, data_dir, "posts")
+    posts = _spread_posts(spark, data_dir)
     pieces = posts.select(F.explode(F.split(F.col("text"), r"[ \t\n]+")).alias("candidate"))
     candidates = pieces.filter(F.length("candidate") > 0).distinct()
     return validate_cell_strings(candidates)
@@ -159,12 +164,12 @@ def post_words(spark, data_dir):
 
 
 def distinct_post_cells(spark, data_dir):
-    posts = _t(spark, data_dir, "posts").select("post_id", "lat", "lon")
+    posts = _spread_posts(spark, data_dir).select("post_id", "lat", "lon")
     return C.distinct_cells(C.located_posts(posts, _t(spark, data_dir, "places")))
 
 
 def post_word_cube(spark, data_dir):
-    return C.post_word_cube(_t(spark, data_dir, "posts"), _t(spark, data_dir, "places"))
+    return C.post_word_cube(_spread_posts(spark, data_dir), _t(spark, data_dir, "places"))
 
 
 def build_sketch(spark, data_dir):

@@ -45,3 +45,17 @@ def test_window_predicates_reach_the_stored_cube(spark, tiny, tmp_path):
     full = word_timeline(store.read_cube(), "the", "2025-06-13 23:45", "2025-06-14 00:15").collect()
     narrowed = q.collect()
     assert full == narrowed
+
+
+def test_small_scan_is_spread_over_the_cores(spark, tiny):
+    from lexigeo.sources.tables import spread_small_scan
+    posts = read_table(spark, tiny, "posts")
+    cores = spark.sparkContext.defaultParallelism
+    assert posts.rdd.getNumPartitions() < cores
+    spread = spread_small_scan(posts)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, posts.collect()))
+    pruned = plan(spread.select("post_id").filter("post_id > 5"))
+    assert "ReadSchema: struct<post_id:bigint>" in pruned and "GreaterThan(post_id,5)" in pruned
+    many = posts.repartition(cores + 1)
+    assert spread_small_scan(many) is many
