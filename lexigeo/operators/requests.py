@@ -22,6 +22,9 @@ from lexigeo.operators.sketch import SketchSpec, estimate_counts
 TIMELINE_PATH = r"^/search/([^/]*)/([^/]*)/([^/]*)\z"
 MAP_PATH = r"^/search1/([^/]*)/([^/]*)\z"
 
+# Timeline request ranges are expanded one day of minutes at a time.
+RANGE_CHUNK_MINUTES = 1440
+
 # Registries up to this many cells are probed by sketch-backed request answers.
 MAX_PROBED_CELLS = 50_000
 
@@ -55,10 +58,22 @@ def _valid(parsed: DataFrame, kind: str) -> DataFrame:
 
 
 def request_minutes(parsed: DataFrame) -> DataFrame:
-    """(req_id, word, minute) for every minute of every valid timeline request."""
+    """(req_id, word, minute) for every minute of every valid timeline request.
+
+    A range is first cut into day-long chunks, which are spread over tasks and
+    only then expanded minute by minute, so a request spanning years never
+    becomes one huge array inside a single task.
+    """
     req = _valid(parsed, "timeline").filter(F.col("start") <= F.col("end"))
-    return req.select("req_id", "word", F.explode(
-        F.sequence("start", "end", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    span = F.floor((F.unix_seconds("end") - F.unix_seconds("start")) / 60)
+    chunks = req.select("req_id", "word", "start", "end", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.floor(span / RANGE_CHUNK_MINUTES).cast("long"))).alias("__chunk"))
+    width = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(width, "req_id", "__chunk")
+    first = F.timestamp_seconds(F.unix_seconds("start") + F.col("__chunk") * (RANGE_CHUNK_MINUTES * 60))
+    last = F.least(F.col("end"), first + F.expr(f"INTERVAL {RANGE_CHUNK_MINUTES - 1} MINUTES"))
+    return chunks.select("req_id", "word", F.explode(
+        F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
 
 
 def _word_minute_counts(cube: DataFrame, words: DataFrame) -> DataFrame:

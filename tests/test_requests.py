@@ -1,7 +1,8 @@
 import datetime as dt
 
 from lexigeo.operators.requests import (answer_map_requests, answer_timeline_requests, heat_map_requests,
-                                        parse_request_paths, rejected_requests, timeline_replies)
+                                        parse_request_paths, rejected_requests, request_minutes,
+                                        timeline_replies)
 
 CUBE = "word string, cell string, minute timestamp, n long"
 A = "u10j72zc7ds5"
@@ -62,3 +63,17 @@ def test_answers(spark):
     assert replies[3].total == 0 and replies[3].labels == [] and replies[3].counts == []
     heat = heat_map_requests(parsed, cube).collect()
     assert {r.req_id: r.weight for r in heat} == {4: 6.0, 5: 1.0}
+
+
+def test_long_ranges_expand_to_every_minute_once(spark):
+    base = dt.datetime(2024, 12, 30, 22, 17)
+    spans = {1: 0, 2: 1439, 3: 1440, 4: 1441, 5: 3 * 1440 + 5, 6: 2 * 1440 - 1}
+    label = "%Y-%m-%d-%H-%M"
+    paths = [(i, base, f"/search/{base:{label}}/{base + dt.timedelta(minutes=m):{label}}/the")
+             for i, m in spans.items()]
+    df = spark.createDataFrame(paths, "req_id long, asked_at timestamp, path string")
+    got = {}
+    for r in request_minutes(parse_request_paths(df)).collect():
+        got.setdefault(r.req_id, []).append(r.minute)
+    for i, m in spans.items():
+        assert sorted(got[i]) == [base + dt.timedelta(minutes=k) for k in range(m + 1)], i
