@@ -68,8 +68,9 @@ def test_encode_posts_round_trip(spark, data_root, tiny):
         posts = read_table(spark, folder, "posts")
         encoded = batch.encode_posts(spark, folder)
         assert encoded.count() == posts.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).count()
+        # Offsets are assigned once and stored, so both sides of the join below see the same ones.
         log = encoded.select(F.lit(0).alias("log_partition"), F.monotonically_increasing_id().alias("log_offset"),
-                             "post_id", "value")
+                             "post_id", "value").checkpoint()
         back = parse_messages(log).join(log.select("log_offset", "post_id"), "log_offset")
         ok = posts.filter((F.abs("lat") <= 90) & (F.abs("lon") <= 180)).dropDuplicates(["post_id"])
         got = {(r.post_id, r.ts, r.lat, r.lon, r.text) for r in back.collect()}
@@ -80,8 +81,9 @@ def test_encode_posts_round_trip(spark, data_root, tiny):
 def test_produced_messages_parse_back(spark, tiny):
     produced = batch.produce_messages(spark, tiny)
     places = {r.slot: (r.lat, r.lon) for r in read_table(spark, tiny, "places").collect()}
+    # Offsets are assigned once and stored, so both sides of the join below see the same ones.
     log = produced.select(F.lit(0).alias("log_partition"), F.monotonically_increasing_id().alias("log_offset"),
-                          "post_id", "slot", "value")
+                          "post_id", "slot", "value").checkpoint()
     back = parse_messages(log).join(log.select("log_offset", "post_id", "slot"), "log_offset").collect()
     assert len(back) == produced.count() == batch.posts_missing_location(spark, tiny).count()
     texts = {r.post_id: (r.ts, r.text) for r in read_table(spark, tiny, "posts").collect()}
