@@ -121,13 +121,15 @@ def word_map(cube: DataFrame, word: str, minute, normalize: bool = True) -> Data
 def expand_points(weighted: DataFrame, n: str = "n") -> DataFrame:
     """Repeat each (lat, lon) n times, as a points export needs.
 
-    A large count is first split into chunks that are spread over tasks, so a
-    hot cell never expands inside a single task or a single huge array.
+    A large count is first split into chunks that are spread over a fixed
+    number of tasks (which adaptive execution does not coalesce), so a hot
+    cell never expands inside a single task or a single huge array.
     """
     pos = weighted.filter(F.col(n) > 0).select("lat", "lon", F.col(n).cast("long").alias("__n"))
     chunks = pos.select("lat", "lon", "__n", F.explode(
         F.sequence(F.lit(0).cast("long"), F.floor((F.col("__n") - 1) / EXPAND_CHUNK).cast("long"))).alias("__chunk"))
-    chunks = chunks.repartition("lat", "lon", "__chunk")
+    width = int(weighted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(width, "lat", "lon", "__chunk")
     size = F.least(F.lit(EXPAND_CHUNK).cast("long"), F.col("__n") - F.col("__chunk") * EXPAND_CHUNK)
     return chunks.select("lat", "lon", F.explode(F.array_repeat(F.lit(1), size.cast("int"))).alias("__one")) \
                  .select("lat", "lon")
