@@ -2,7 +2,7 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  Documents meet on shared rare shingles; among those that meet, count
-vectors (how many of a set's shingles fall into each of 256 hash groups) bound
+vectors (how many of a set's shingles fall into each of 1024 hash groups) bound
 the overlap by summed coordinate minima, packed in an R-tree where a meeting
 place is crowded, and exact set comparison decides what the bounds leave.
 """
@@ -19,11 +19,12 @@ from lexigeo.llm.distribute import by_group, connected_components, pair_tiles, s
 from lexigeo.llm.wordhash import hash_words, mix, shingle_sets, text_slices
 from lexigeo.sources.tables import read_table
 
-GROUPS = 256
+GROUPS = 1024
 BLOCK_ROWS = 1024
 FAN_OUT = 16
 #: A shingle in more than one of so many documents is matched last; this decides speed, never results.
-FREQUENT_ONE_IN = 400
+FREQUENT_ONE_IN = 2000
+COUNTED_AT_ONCE = 4_000_000
 
 
 def required_overlap(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -37,25 +38,38 @@ def _slices(batch: pa.RecordBatch, size: int):
         yield at, rows, row, shingle, np.bincount(row, minlength=rows)
 
 
+def _set_ids(shingle: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A fingerprint of each set: equal for equal sets, whatever text they come from."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingle.astype(np.uint64)), dtype=np.uint64)])
+    ends = np.cumsum(n)
+    return mix(total[ends] - total[ends - n] + n.astype(np.uint64)).view(np.int64)
+
+
+def _repeated(seen: list[np.ndarray]) -> pa.RecordBatch:
+    values, count = np.unique(np.concatenate(seen), return_counts=True)
+    values, count = values[count > 2], count[count > 2]
+    none = pa.nulls(len(values), pa.int64())
+    return pa.record_batch({"doc_id": none, "n": none, "set_id": none, "shingle": values, "seen": count})
+
+
 def _describe(size: int):
-    """Size and fingerprint of every document's set, and the shingles that repeat within a slice."""
+    """Size and fingerprint of every document's set, and the shingles that repeat among neighbouring documents."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = [], 0
         for batch in batches:
-            for at, rows, row, shingle, n in _slices(batch, size):
-                total = np.concatenate([[0], np.cumsum(mix(shingle.astype(np.uint64)))]).astype(np.uint64)
-                ends = np.cumsum(n)
-                set_id = mix(total[ends] - total[ends - n] + n.astype(np.uint64)).view(np.int64)
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(at, rows), "n": pa.array(n),
-                    "set_id": pa.array(set_id, mask=n == 0),
-                    "shingle": pa.nulls(rows, pa.int64()), "seen": pa.nulls(rows, pa.int64())})
-                values, count = np.unique(shingle, return_counts=True)
-                values, count = values[count > 1], count[count > 1]
-                if len(values):
-                    none = pa.nulls(len(values), pa.int64())
-                    yield pa.record_batch({"doc_id": none, "n": none, "set_id": none,
-                                           "shingle": pa.array(values), "seen": pa.array(count)})
+            for at, rows, _, shingle, n in _slices(batch, size):
+                none = pa.nulls(rows, pa.int64())
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, rows), "n": n,
+                                       "set_id": pa.array(_set_ids(shingle, n), mask=n == 0),
+                                       "shingle": none, "seen": none})
+                seen.append(shingle)
+                held += len(shingle)
+                if held > COUNTED_AT_ONCE:
+                    yield _repeated(seen)
+                    seen, held = [], 0
+        if seen:
+            yield _repeated(seen)
 
     return run
 
@@ -69,9 +83,7 @@ def _prefixes(size: int, percent: int, frequent):
             for _, _, row, shingle, n in _slices(batch, size):
                 if not len(row):
                     continue
-                total = np.concatenate([[0], np.cumsum(mix(shingle.astype(np.uint64)))]).astype(np.uint64)
-                ends = np.cumsum(n)
-                set_id = mix(total[ends] - total[ends - n] + n.astype(np.uint64)).view(np.int64)
+                set_id, ends = _set_ids(shingle, n), np.cumsum(n)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
                     order = np.argsort(row * (len(known) + 1) + np.where(known[at] == shingle, rank[at], 0),
@@ -88,7 +100,7 @@ def _count_vectors(size: int):
         for batch in batches:
             for at, rows, row, shingle, n in _slices(batch, size):
                 counts = np.bincount(row * GROUPS + shingle % GROUPS, minlength=rows * GROUPS).reshape(rows, GROUPS)
-                blobs = [c.astype("<u2" if c.max() < 1 << 16 else "<u4").tobytes() for c in counts]
+                blobs = [c.astype("u1" if c.max() < 256 else "<u4").tobytes() for c in counts]
                 yield pa.record_batch({"set_id": batch.column("set_id").slice(at, rows), "n": pa.array(n),
                                        "counts": pa.array(blobs, pa.binary()),
                                        "text": batch.column("text").slice(at, rows)})
@@ -97,7 +109,7 @@ def _count_vectors(size: int):
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.stack([np.frombuffer(b, "<u2" if len(b) == 2 * GROUPS else "<u4").astype(np.int32)
+    return np.stack([np.frombuffer(b, "u1" if len(b) == GROUPS else "<u4").astype(np.int32)
                      for b in column.to_pylist()])
 
 
@@ -106,8 +118,8 @@ def _bounded(percent: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                b = batch.slice(at, 4096)
+            for at in range(0, batch.num_rows, 2048):
+                b = batch.slice(at, 2048)
                 n, m = b.column("a_n").to_numpy(), b.column("b_n").to_numpy()
                 most = np.minimum(_matrix(b.column("a_counts")), _matrix(b.column("b_counts"))).sum(axis=1)
                 near = pa.array(most >= required_overlap(n, m, percent))
@@ -167,7 +179,7 @@ class CountTree:
 
 def _tree_pairs(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in stream_groups(batches, ["shingle", "tile_i", "tile_j"]):
+        for tile in stream_groups(batches, ["low", "tile_i", "tile_j"]):
             block, ids = tile["block"].to_numpy(), tile["set_id"].to_numpy()
             n, label, counts = tile["n"].to_numpy(), tile["label"].to_numpy(), _matrix(tile["counts"])
             i, j = tile["tile_i"][0].as_py(), tile["tile_j"][0].as_py()
@@ -210,7 +222,7 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     Equal sets are one class.  Classes first meet the smallest and the largest class
     on each shared rare shingle, which joins large groups of copies without
     listing their pairs; only where a shingle still holds classes of different groups
-    are all of them searched.
+    are all of them searched, in tiles of bounded size.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -236,22 +248,20 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
         F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
     links = stored(_verify(stars, sets, size, percent), "links")
 
-    # Two hops along verified links to smaller sets name a group that its members certainly share.
-    hop = links.groupBy(F.col("b").alias("set_id")).agg(F.min("a").alias("up"))
-    label = hop.join(hop.select(F.col("set_id").alias("up"), F.col("up").alias("top")), "up", "left").select(
-        "set_id", F.coalesce("top", "up").alias("label"))
-    meets = meets.select("shingle", "set_id").join(label, "set_id", "left").withColumn(
+    label = connected_components(links, "a", "b").select(F.col("id").alias("set_id"), F.col("component").alias("label"))
+    meets = meets.select("shingle", "set_id", "low").join(label, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
     crowded = (meets.groupBy("shingle")
-               .agg(F.count(F.lit(1)).alias("members"), F.min("label").alias("x"), F.max("label").alias("y"),
-                    F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("who"))
-               .where("members > 3 and x < y").groupBy("members", "who").agg(F.min("shingle").alias("shingle")))
-    tiles = pair_tiles(meets.join(crowded.select("shingle"), "shingle"), ["shingle"], "set_id", BLOCK_ROWS)
-    tiles = tiles.join(sets.select("set_id", "n", "counts"), "set_id")
-    pairs = by_group(tiles, ["shingle", "tile_i", "tile_j"]).mapInArrow(_tree_pairs(percent), "a long, b long")
+               .agg(F.count(F.lit(1)).alias("members"), F.min("label").alias("x"), F.max("label").alias("y"))
+               .where("members > 3 and x < y").select("shingle"))
+    # Sets that share a shingle also share its smallest set, so one place per smallest set serves many shingles.
+    places = meets.join(crowded, "shingle").select("low", "set_id", "label").distinct()
+    tiles = pair_tiles(places, ["low"], "set_id", BLOCK_ROWS).join(sets.select("set_id", "n", "counts"), "set_id")
+    pairs = by_group(tiles, ["low", "tile_i", "tile_j"]).mapInArrow(_tree_pairs(percent), "a long, b long")
     more = _verify(stored(pairs.distinct().join(stars, ["a", "b"], "left_anti"), "candidates"), sets, size, percent)
 
-    parts = connected_components(links.union(more), "a", "b").withColumnRenamed("id", "set_id")
+    links = label.where("set_id <> label").select(F.col("set_id").alias("a"), F.col("label").alias("b")).union(more)
+    parts = connected_components(links, "a", "b").withColumnRenamed("id", "set_id")
     placed = known.join(parts, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
     first = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "part", "left").select(
