@@ -48,7 +48,7 @@ def sentence_runs(words: Words, run_words: int) -> tuple[np.ndarray, np.ndarray,
     first word, end word and hash of each run.
     """
     start = sentence_starts(words)
-    end = np.append(start[1:], len(words.start)).astype(np.int64)
+    end = np.append(start, len(words.start)).astype(np.int64)[1:]
     k = np.arange(len(start))
     last = np.searchsorted(end, start + run_words)
     first = np.searchsorted(start, end - run_words, side="right") - 1
