@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigeo.functions.timefmt import minute_label, minute_of
-from lexigeo.functions.geohash import geohash
+from lexigeo.functions.geohash import compute_once, geohash
 from lexigeo.operators.geo import check_coordinates, geotag
 from lexigeo.operators.messages import (POSITION, classify_messages, dedupe_replayed_messages,
                                         valid_messages)
 from lexigeo.operators.posts import fill_missing_locations
 from lexigeo.operators.words import explode_words
-from lexigeo.functions.text import compat_word_array
+from lexigeo.functions.text import compat_word_array, post_word_array
 
 CUBE_KEY = ["word", "cell", "minute"]
 
@@ -36,9 +36,20 @@ def message_tokens(parsed: DataFrame, precision: int = 12) -> DataFrame:
 
 
 def message_word_cube(messages: DataFrame, precision: int = 12) -> DataFrame:
-    """The exact cube of a message log: each log position once, valid messages only."""
-    parsed = valid_messages(classify_messages(dedupe_replayed_messages(messages)))
-    return word_cube(message_tokens(parsed, precision))
+    """The exact cube of a message log: each log position once, valid messages only.
+
+    Messages are parsed where they are read.  What crosses the shuffle is one small row per message and
+    different word, with its count, so a filter on words or minutes applies before
+    anything moves, and replayed deliveries are removed among those rows.
+    """
+    parsed = valid_messages(classify_messages(messages))
+    tagged = geotag(parsed, precision=precision).withColumn("minute", minute_of(F.col("ts")))
+    words = compute_once(tagged.select(*POSITION, "cell", "minute", "text"), "words", post_word_array(F.col("text")))
+    counted = F.transform(F.array_distinct("words"), lambda w: F.struct(
+        w.alias("word"), F.size(F.filter("words", lambda x: x == w)).alias("n")))
+    uses = words.select(*POSITION, "cell", "minute", F.explode(counted).alias("use"))
+    once = uses.select(*POSITION, "cell", "minute", "use.word", "use.n").distinct()
+    return once.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
 
 
 def compat_word_cube(messages: DataFrame, precision: int = 12) -> DataFrame:
@@ -78,8 +89,8 @@ def distinct_cells(located: DataFrame, cell: str = "cell") -> DataFrame:
 
 
 def message_cells(messages: DataFrame, precision: int = 12) -> DataFrame:
-    """The cell registry of a message log: the cell of every valid message."""
-    parsed = valid_messages(classify_messages(dedupe_replayed_messages(messages)))
+    """The cell registry of a message log: the cell of every valid message (a replayed one adds none)."""
+    parsed = valid_messages(classify_messages(messages))
     return distinct_cells(geotag(parsed.select("lat", "lon"), precision=precision))
 
 

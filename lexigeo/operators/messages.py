@@ -21,14 +21,7 @@ POSITION = ["log_partition", "log_offset"]
 # Reasons a message is set aside, in the order the checks run.
 REASONS = ("not_json", "bad_timestamp", "bad_coordinates", "missing_text")
 
-POINT_SCHEMA = "type STRING, coordinates ARRAY<DOUBLE>"
-
-_OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*\z"
-
-
-def message_values(log: DataFrame) -> DataFrame:
-    """Keep only each delivered message's payload, as text."""
-    return log.select(F.col("value").cast("string").alias("value"))
+POINTS_SCHEMA = "ARRAY<STRUCT<type: STRING, coordinates: ARRAY<DOUBLE>>>"
 
 
 def dedupe_replayed_messages(log: DataFrame) -> DataFrame:
@@ -53,15 +46,22 @@ _PAIR_OK = ("coalesce(size(`__pt`) = 2 AND abs(get(`__pt`, 0)) < double('inf') "
 
 
 def _parsed_payload(messages: DataFrame) -> DataFrame:
-    """The payload parsed once per row, as generator output ``__v`` (null unless it looks like an object)."""
-    v = F.when(F.col("value").rlike(_OBJECT_SHAPE), F.try_parse_json(F.col("value")))
-    return compute_once(messages, "__v", v)
+    """The payload parsed once per row, as generator output ``__v``; null unless the whole text is one JSON value.
+
+    The parser stops after the first value it finds, so the text is read as a list, which must have one element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    values = F.try_variant_get(listed, "$", "array<variant>")
+    return compute_once(compute_once(messages, "__values", values), "__v",
+                        F.when(F.size("__values") == 1, F.get("__values", 0))).drop("__values")
 
 
 def _parsed_point(df: DataFrame, raw: str) -> DataFrame:
-    """The point text's coordinates list parsed once per row, as generator output ``__pt``."""
-    pt = F.from_json(F.col(raw), POINT_SCHEMA, {"allowSingleQuotes": "true"})["coordinates"]
-    return compute_once(df, "__pt", pt)
+    """The coordinates of a text that is one point object and nothing else, parsed once, as generator output ``__pt``."""
+    points = F.from_json(F.concat(F.lit("["), F.col(raw), F.lit("]")), POINTS_SCHEMA, {"allowSingleQuotes": "true"})
+    one = (F.size("__points") == 1) & (F.get("__points", 0)["type"] == "Point")
+    return compute_once(compute_once(df, "__points", points), "__pt",
+                        F.when(one, F.get("__points", 0)["coordinates"])).drop("__points")
 
 
 def message_fields(messages: DataFrame) -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from lexigeo.functions.timefmt import ts_literal
 
-# A places list larger than this is joined by shuffle instead of broadcast.
-BROADCAST_PLACES_LIMIT = 100_000
-
 POINT_PREFIX = " { 'type': 'Point', 'coordinates': ["
 POINT_SUFFIX = "]}"
 TIMESTAMP_OUT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -39,10 +36,9 @@ def place_slot(post_id: Column, n_places: int) -> Column:
     return F.pmod(h, F.lit(n_places)).cast("long")
 
 
-def _places_side(places: DataFrame, n_places: int, carry=()) -> DataFrame:
-    side = places.select(F.col("slot").cast("long").alias("__slot"), F.col("lat").alias("__plat"),
+def _places_side(places: DataFrame, carry=()) -> DataFrame:
+    return places.select(F.col("slot").cast("long").alias("__slot"), F.col("lat").alias("__plat"),
                          F.col("lon").alias("__plon"), *carry)
-    return F.broadcast(side) if n_places <= BROADCAST_PLACES_LIMIT else side
 
 
 def fill_missing_locations(posts: DataFrame, places: DataFrame, n_places: int | None = None,
@@ -60,7 +56,9 @@ def fill_missing_locations(posts: DataFrame, places: DataFrame, n_places: int |
         raise ValueError("the places list is empty")
     missing = F.col("lat").isNull() | F.col("lon").isNull()
     tagged = posts.withColumn("slot", F.when(missing, place_slot(F.col("post_id"), n_places)))
-    joined = tagged.join(_places_side(places, n_places, carry), F.col("slot") == F.col("__slot"), "left")
+    # Posts with a place of their own get keys that match none, so a shuffle spreads them.
+    key = F.coalesce("slot", -1 - F.pmod(F.xxhash64("post_id"), F.lit(1 << 20)))
+    joined = tagged.join(_places_side(places, carry), key == F.col("__slot"), "left")
     return (joined.withColumn("imputed", F.col("slot").isNotNull())
             .withColumn("lat", F.when(F.col("imputed"), F.col("__plat")).otherwise(F.col("lat")))
             .withColumn("lon", F.when(F.col("imputed"), F.col("__plon")).otherwise(F.col("lon")))

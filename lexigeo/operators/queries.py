@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexigeo.functions.text import normalise_word
@@ -118,6 +118,16 @@ def word_map(cube: DataFrame, word: str, minute, normalize: bool = True) -> Data
     return cell_centres(counts).select("cell", "lat", "lon", "n")
 
 
+def top_cells(cube: DataFrame, word: str, start, end, normalize: bool = True) -> DataFrame:
+    """Cells with uses of the word in [start, end], numbered by count, equal counts by cell.
+
+    The numbering ranks one row per cell that used the word.
+    """
+    used = _in_range(cube, query_word(word, normalize), start, end).groupBy("cell").agg(F.sum("n").cast("long").alias("n"))
+    place = F.row_number().over(Window.orderBy(F.desc("n"), "cell")).cast("long")
+    return cell_centres(used.withColumn("place_no", place)).select("place_no", "cell", "lat", "lon", "n")
+
+
 def expand_points(weighted: DataFrame, n: str = "n") -> DataFrame:
     """Repeat each (lat, lon) n times, as a points export needs.
 

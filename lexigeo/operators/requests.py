@@ -10,14 +10,14 @@ request log is answered as one job: every valid request is expanded into the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexigeo.functions.text import normalise_word
 from lexigeo.functions.timefmt import minute_label, parse_request_minute
 from lexigeo.operators.geo import cell_centres
 from lexigeo.operators.heat import heat_grid, heat_intensity, project_points
-from lexigeo.operators.sketch import SketchSpec, estimate_counts
+from lexigeo.operators.sketch import cells_in_sketch, estimate_counts
 
 TIMELINE_PATH = r"^/search/([^/]*)/([^/]*)/([^/]*)\z"
 MAP_PATH = r"^/search1/([^/]*)/([^/]*)\z"
@@ -25,11 +25,8 @@ MAP_PATH = r"^/search1/([^/]*)/([^/]*)\z"
 # Timeline request ranges are expanded one day of minutes at a time.
 RANGE_CHUNK_MINUTES = 1440
 
-# Registries up to this many cells are probed by sketch-backed request answers.
-MAX_PROBED_CELLS = 50_000
 
-
-def parse_request_paths(requests: DataFrame) -> DataFrame:
+def parse_request_paths(requests: DataFrame, keep=()) -> DataFrame:
     """Typed requests: kind, normalised word, start and end minute, and validity."""
     p = F.col("path")
     is_tl, is_map = p.rlike(TIMELINE_PATH), p.rlike(MAP_PATH)
@@ -38,7 +35,7 @@ def parse_request_paths(requests: DataFrame) -> DataFrame:
     raw_start = F.when(is_tl, F.regexp_extract(p, TIMELINE_PATH, 1)).when(is_map, F.regexp_extract(p, MAP_PATH, 1))
     raw_end = F.when(is_tl, F.regexp_extract(p, TIMELINE_PATH, 2)).when(is_map, F.regexp_extract(p, MAP_PATH, 1))
     parsed = requests.select(
-        "req_id", kind.alias("kind"),
+        *keep, "req_id", kind.alias("kind"),
         normalise_word(F.try_url_decode(raw_word)).alias("word"),
         parse_request_minute(raw_start).alias("start"),
         parse_request_minute(raw_end).alias("end"))
@@ -49,8 +46,7 @@ def parse_request_paths(requests: DataFrame) -> DataFrame:
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
     """Requests that cannot be answered, with their id and raw path."""
-    parsed = parse_request_paths(requests).select("req_id", "valid")
-    return requests.join(parsed.filter(~F.col("valid")), "req_id", "left_semi").select("req_id", "path")
+    return parse_request_paths(requests, keep=("path",)).filter(~F.col("valid")).select("req_id", "path")
 
 
 def _valid(parsed: DataFrame, kind: str) -> DataFrame:
@@ -123,60 +119,32 @@ def timeline_replies(parsed: DataFrame, answers: DataFrame) -> DataFrame:
 def heat_map_requests(parsed: DataFrame, cube: DataFrame, zoom: int = 10, radius: int = 100, blur: int = 15,
                       max_zoom: int = 19, cap: float = 1.0, min_opacity: float = 0.05) -> DataFrame:
     """Heat-map bins of every valid map request, weighting each cell centre by its count."""
-    answers = answer_map_requests(parsed, cube)
+    return heat_maps(answer_map_requests(parsed, cube), zoom, radius, blur, max_zoom, cap, min_opacity)
+
+
+def heat_maps(answers: DataFrame, zoom: int = 10, radius: int = 100, blur: int = 15, max_zoom: int = 19,
+              cap: float = 1.0, min_opacity: float = 0.05) -> DataFrame:
+    """Heat-map bins of answered map requests."""
     points = project_points(answers, zoom=zoom, keep=("req_id", "n"))
     grid = heat_grid(points, radius=radius, blur=blur, weight="n", keys=("req_id",))
     return heat_intensity(grid, zoom=zoom, max_zoom=max_zoom, cap=cap, min_opacity=min_opacity, keys=("req_id",))
 
 
-def _registry_cells(registry: DataFrame) -> list[str]:
-    """The registry's cells as a list, refusing registries too large to probe per request."""
-    cells = registry.select("cell").filter(F.col("cell").isNotNull()).distinct()
-    listed = [r["cell"] for r in cells.limit(MAX_PROBED_CELLS + 1).collect()]
-    if len(listed) > MAX_PROBED_CELLS:
-        raise ValueError(f"the cell registry holds more than {MAX_PROBED_CELLS} cells; answer these requests "
-                         "from the exact cube instead")
-    return sorted(listed)
-
-
-def _cells_column(cells: list[str]) -> Column:
-    return F.array(*[F.lit(c) for c in cells]) if cells else F.array().cast("array<string>")
-
-
-def _spread_probes(parsed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Distinct (word, minute) probes, hash-partitioned to the configured shuffle width.
-
-    Each probe is about to be multiplied by registry cells and sketch rows; an
-    explicit partition count keeps adaptive execution from coalescing the small
-    distinct set into a single task ahead of that expansion.
-    """
-    width = int(parsed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(width, "word", "minute").dropDuplicates(["word", "minute"])
-
-
-def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: DataFrame,
-                                    spec: SketchSpec | None = None) -> DataFrame:
-    """Timeline answers summing the sketch estimates of every registry cell.
+def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame) -> DataFrame:
+    """Timeline answers from a sketch that also counts areas (see :func:`lexigeo.operators.sketch.with_areas`).
 
-    Distinct (word, minute) probes are estimated once however many requests
-    share them.
+    Every distinct (word, minute) is looked up once, for the whole world, however many
+    requests share it and however many cells there are.
     """
     minutes = request_minutes(parsed)
-    cells = _cells_column(_registry_cells(registry))
-    probes = _spread_probes(parsed, minutes.select("word", "minute")).select(
-        "word", "minute", F.explode(cells).alias("cell"))
-    est = estimate_counts(probes, sketch, spec).groupBy("word", "minute").agg(F.sum("n").alias("__n"))
-    return minutes.join(est, ["word", "minute"], "left").select(
+    asked = minutes.select("word", F.lit("").alias("cell"), "minute").distinct()
+    found = estimate_counts(asked, sketch).select("word", "minute", F.col("n").alias("__n"))
+    return minutes.join(found, ["word", "minute"], "left").select(
         "req_id", "word", "minute", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n"))
 
 
-def answer_map_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: DataFrame,
-                               spec: SketchSpec | None = None) -> DataFrame:
-    """Map answers from the sketch: every registry cell with a positive estimate."""
+def answer_map_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Map answers from such a sketch: registry cells with a positive estimate, found area by area."""
     req = map_requests(parsed)
-    cells = _cells_column(_registry_cells(registry))
-    probes = _spread_probes(parsed, req.select("word", "minute")).select(
-        "word", "minute", F.explode(cells).alias("cell"))
-    est = estimate_counts(probes, sketch, spec).filter(F.col("n") > 0)
-    hits = req.join(est, ["word", "minute"], "inner")
-    return cell_centres(hits).select("req_id", "word", "cell", "lat", "lon", "n")
+    found = cells_in_sketch(req.select("word", "minute").distinct(), sketch, registry)
+    return cell_centres(req.join(found, ["word", "minute"])).select("req_id", "word", "cell", "lat", "lon", "n")

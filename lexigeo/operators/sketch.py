@@ -28,6 +28,10 @@ HASHES = ("md5", "xxhash64")
 # Sketches up to this many counters are broadcast to probe joins.
 BROADCAST_COUNTERS_LIMIT = 4_000_000
 SPEC_KEY = "count_min_sketch"
+#: Geohash lengths of the areas that a sketch can count besides cells; the empty one is the whole world.
+AREA_LENGTHS = (0, 2, 4, 6, 8)
+#: Width of sketches that answer questions: wide enough for small counts.
+QUERY_WIDTH = 262_144
 
 
 @dataclass(frozen=True)
@@ -124,6 +128,32 @@ def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None
     return joined.groupBy(*key_cols).agg(F.min(F.coalesce(F.col("__c"), F.lit(0))).cast("long").alias("n"))
 
 
+def with_areas(cube: DataFrame) -> DataFrame:
+    """The cube's counts for every cell and for the areas around it, up to the whole world.
+
+    A sketch of this answers a question about a word and minute without trying
+    every cell: an area without uses holds no cell with any.
+    """
+    areas = F.array_distinct(F.array(*[F.substring("cell", 1, n) for n in AREA_LENGTHS], F.col("cell")))
+    every = cube.select("word", F.explode(areas).alias("cell"), "minute", "n")
+    return every.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+
+
+def cells_in_sketch(asked: DataFrame, sketch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry cells in which the sketch has uses of each asked (word, minute), with the estimates.
+
+    Starts from the whole world and looks into the parts of an area only where the
+    area's own estimate is positive.
+    """
+    found = estimate_counts(asked.withColumn("cell", F.lit("")), sketch).filter("n > 0")
+    for above, below in zip(AREA_LENGTHS, (*AREA_LENGTHS[1:], None)):
+        part = F.col("cell") if below is None else F.substring("cell", 1, below)
+        parts = registry.select(F.substring("cell", 1, above).alias("area"), part.alias("cell")).distinct()
+        inside = found.select("word", "minute", F.col("cell").alias("area")).join(parts, "area")
+        found = estimate_counts(inside, sketch).filter("n > 0")
+    return found
+
+
 def merge_sketches(*sketches: DataFrame) -> DataFrame:
     """Counter-wise sum of sketches of the same depth, width, seed and hash."""
     if not sketches:

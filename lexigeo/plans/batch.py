@@ -23,7 +23,7 @@ from lexigeo.operators.geo import cell_centres, check_coordinates, geotag, valid
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.points_csv import write_points
 from lexigeo.sources.message_log import write_messages
-from lexigeo.sources.tables import read_table, spread_small_scan
+from lexigeo.sources.tables import read_table
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,15 +31,23 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _spread_posts(spark, data_dir) -> DataFrame:
-    """Posts for jobs with heavy per-row work before their first shuffle."""
-    return spread_small_scan(_t(spark, data_dir, "posts"))
-
-
 def _distinct_posts(spark, data_dir) -> DataFrame:
     return _t(spark, data_dir, "posts").dropDuplicates(["post_id"])
 
 
+def _located_posts(spark, data_dir) -> DataFrame:
+    """Id and coordinates of posts that have them, each post once."""
+    posts = _t(spark, data_dir, "posts").filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return posts.select("post_id", "lat", "lon").dropDuplicates(["post_id"])
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the work folder and return what was written."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def message_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.message_word_cube(_t(spark, data_dir, "messages"))
 
@@ -68,11 +76,13 @@ def parse_messages(spark, data_dir):
 
 
 def quarantine_messages(spark, data_dir):
-    return M.quarantine_messages(M.dedupe_replayed_messages(_t(spark, data_dir, "messages")))
+    """Messages that cannot be counted, written to a table of their own."""
+    return _published(M.quarantine_messages(_t(spark, data_dir, "messages")).distinct(), "quarantined-messages")
 
 
 def quarantine_summary(spark, data_dir):
-    return M.quarantine_summary(quarantine_messages(spark, data_dir))
+    invalid = M.classify_messages(_t(spark, data_dir, "messages")).filter(F.col("reason").isNotNull())
+    return M.quarantine_summary(invalid.select(*M.POSITION, "reason").distinct())
 
 
 def parse_event_times(spark, data_dir):
@@ -119,24 +129,23 @@ def fill_missing_locations(spark, data_dir):
 
 
 def encode_posts(spark, data_dir):
-    return PO.encode_posts(_spread_posts(spark, data_dir))
+    return PO.encode_posts(_t(spark, data_dir, "posts"))
 
 
 def produce_messages(spark, data_dir):
     """Messages for posts without coordinates, published as lines to a new folder."""
-    messages = PO.produce_messages(_spread_posts(spark, data_dir), _t(spark, data_dir, "places"))
-    out = new_work_dir(spark, "produced-messages")
-    write_messages(messages, out, format="text")
+    messages = PO.produce_messages(_t(spark, data_dir, "posts"), _t(spark, data_dir, "places"))
+    messages = _published(messages, "assigned-messages")
+    write_messages(messages, new_work_dir(spark, "produced-messages"), format="text")
     return messages
 
 
 def check_coordinates_job(spark, data_dir):
-    located = _distinct_posts(spark, data_dir).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return check_coordinates(located.select("post_id", "lat", "lon"), on_invalid="flag")
+    return check_coordinates(_located_posts(spark, data_dir), on_invalid="flag")
 
 
 def geotag_posts(spark, data_dir):
-    ok = check_coordinates(_distinct_posts(spark, data_dir).select("post_id", "lat", "lon"), on_invalid="drop")
+    ok = check_coordinates(_located_posts(spark, data_dir), on_invalid="drop")
     return geotag(ok).select("post_id", "cell")
 
 
@@ -145,7 +154,7 @@ def cell_centres_job(spark, data_dir):
 
 
 def validate_cell_strings_job(spark, data_dir):
-    posts = _spread_posts(spark, data_dir)
+    posts = _t(spark, data_dir, "posts")
     pieces = posts.select(F.explode(F.split(F.col("text"), r"[ \t\n]+")).alias("candidate"))
     candidates = pieces.filter(F.length("candidate") > 0).distinct()
     return validate_cell_strings(candidates)
@@ -164,12 +173,12 @@ def post_words(spark, data_dir):
 
 
 def distinct_post_cells(spark, data_dir):
-    posts = _spread_posts(spark, data_dir).select("post_id", "lat", "lon")
+    posts = _t(spark, data_dir, "posts").select("post_id", "lat", "lon")
     return C.distinct_cells(C.located_posts(posts, _t(spark, data_dir, "places")))
 
 
 def post_word_cube(spark, data_dir):
-    return C.post_word_cube(_spread_posts(spark, data_dir), _t(spark, data_dir, "places"))
+    return C.post_word_cube(_t(spark, data_dir, "posts"), _t(spark, data_dir, "places"))
 
 
 def build_sketch(spark, data_dir):
@@ -177,7 +186,7 @@ def build_sketch(spark, data_dir):
 
 
 def project_points_job(spark, data_dir):
-    ok = check_coordinates(_distinct_posts(spark, data_dir).select("post_id", "lat", "lon"), on_invalid="drop")
+    ok = check_coordinates(_located_posts(spark, data_dir), on_invalid="drop")
     return H.project_points(ok, zoom=P.ZOOM, keep=("post_id",)).select(
         "post_id", F.col("px").cast("long").alias("px"), F.col("py").cast("long").alias("py"))
 
@@ -190,6 +199,11 @@ def heat_intensity_job(spark, data_dir):
     return H.heat_intensity(heat_grid_job(spark, data_dir), zoom=P.ZOOM, keep_weight=False)
 
 
+def word_cell_minute_top_cells(spark, data_dir):
+    """Every cell that used the word in the range, numbered from the largest count: the legend of its map."""
+    return Q.top_cells(message_cube(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
+
+
 # queries over the exact cube ----------------------------------------------
 
 def word_timeline(spark, data_dir):
@@ -255,11 +269,18 @@ def rejected_requests(spark, data_dir):
     return R.rejected_requests(_t(spark, data_dir, "request_log"))
 
 
+def _report_rejects(spark, data_dir) -> None:
+    """Write the requests that cannot be answered beside the answers."""
+    _published(rejected_requests(spark, data_dir), "rejected-requests")
+
+
 def answer_timeline_requests(spark, data_dir):
+    _report_rejects(spark, data_dir)
     return R.answer_timeline_requests(_parsed_requests(spark, data_dir), message_cube(spark, data_dir))
 
 
 def answer_map_requests(spark, data_dir):
+    _report_rejects(spark, data_dir)
     return R.answer_map_requests(_parsed_requests(spark, data_dir), message_cube(spark, data_dir))
 
 
@@ -285,43 +306,53 @@ def sketch_error_report(spark, data_dir):
     return S.sketch_error_report(cube, S.estimate_counts(cube.select(*C.CUBE_KEY), S.build_sketch(cube)))
 
 
-def _sketch_timeline(spark, data_dir) -> DataFrame:
-    grid = Q.probe_grid(message_registry(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
-    est = S.estimate_counts(grid.select(*C.CUBE_KEY), message_sketch(spark, data_dir))
-    per_minute = est.groupBy("minute").agg(F.sum("n").alias("__n"))
-    return (Q.minute_spine(spark, P.RANGE_START, P.RANGE_END).join(per_minute, "minute", "left")
-            .select("minute", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n")))
+def _query_sketch(spark, data_dir) -> DataFrame:
+    """The sketch that questions are answered from: wide, and counting areas as well as cells."""
+    spec = S.SketchSpec.for_error(width=S.QUERY_WIDTH)
+    return _published(S.build_sketch(S.with_areas(message_cube(spark, data_dir)), spec), "query-sketch")
 
 
 def word_timeline_sketch(spark, data_dir):
-    return _sketch_timeline(spark, data_dir).orderBy("minute")
+    minutes = Q.minute_spine(spark, P.RANGE_START, P.RANGE_END)
+    asked = minutes.select(Q.query_word(P.WORD).alias("word"), F.lit("").alias("cell"), "minute")
+    return S.estimate_counts(asked, _query_sketch(spark, data_dir)).select("minute", "n").orderBy("minute")
 
 
 def word_total_sketch(spark, data_dir):
-    return _sketch_timeline(spark, data_dir).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")).select(
-        Q.query_word(P.WORD).alias("word"), "n")
+    total = F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")
+    return word_timeline_sketch(spark, data_dir).agg(total).select(Q.query_word(P.WORD).alias("word"), "n")
 
 
 def word_cell_counts_sketch(spark, data_dir):
     grid = Q.probe_grid(message_registry(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
-    est = S.estimate_counts(grid.select(*C.CUBE_KEY), message_sketch(spark, data_dir))
+    est = S.estimate_counts(grid.select(*C.CUBE_KEY), _query_sketch(spark, data_dir))
     return cell_centres(est).select("cell", "lat", "lon", "minute", "n")
 
 
 def word_map_sketch(spark, data_dir):
-    grid = Q.probe_grid(message_registry(spark, data_dir), P.WORD, P.MAP_MINUTE, P.MAP_MINUTE)
-    est = S.estimate_counts(grid.select(*C.CUBE_KEY), message_sketch(spark, data_dir)).filter(F.col("n") > 0)
-    return cell_centres(est).select("cell", "lat", "lon", "n")
+    minute = Q.minute_spine(spark, P.MAP_MINUTE, P.MAP_MINUTE)
+    asked = minute.select(Q.query_word(P.WORD).alias("word"), "minute")
+    found = S.cells_in_sketch(asked, _query_sketch(spark, data_dir), _published(message_registry(spark, data_dir), "cells"))
+    return cell_centres(found).select("cell", "lat", "lon", "n")
 
 
 def answer_timeline_requests_sketch(spark, data_dir):
-    return R.answer_timeline_requests_sketch(_parsed_requests(spark, data_dir), message_sketch(spark, data_dir),
-                                             message_registry(spark, data_dir))
+    return R.answer_timeline_requests_sketch(_parsed_requests(spark, data_dir), _query_sketch(spark, data_dir))
 
 
 def answer_map_requests_sketch(spark, data_dir):
-    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), message_sketch(spark, data_dir),
-                                        message_registry(spark, data_dir))
+    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _query_sketch(spark, data_dir),
+                                        _published(message_registry(spark, data_dir), "cells"))
+
+
+def timeline_request_replies_sketch(spark, data_dir):
+    """Chart replies for every timeline request, with counts from the sketch."""
+    return R.timeline_replies(_parsed_requests(spark, data_dir), answer_timeline_requests_sketch(spark, data_dir))
+
+
+def heat_map_requests_sketch(spark, data_dir):
+    """Heat-map bins for every map request, weighted by the sketch's estimates."""
+    return R.heat_maps(answer_map_requests_sketch(spark, data_dir), zoom=P.ZOOM)
 
 
 def merge_sketches(spark, data_dir):

@@ -9,14 +9,16 @@ trigger against the live log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexigeo.plans import params as P
+from lexigeo.functions.timefmt import ts_literal
+from lexigeo.operators.queries import word_timeline
 from lexigeo.operators.sketch import SketchSpec
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.message_log import MESSAGE_LOG_SCHEMA, read_message_files, read_message_log
-from lexigeo.sources.tables import read_table
+from lexigeo.sources.tables import read_table, stream_path
 from lexigeo.streaming.ingest import start_ingest
 from lexigeo.streaming.producer import start_producer
 from lexigeo.streaming.store import CountStore
@@ -24,6 +26,9 @@ from lexigeo.streaming import windows as WN
 
 POSTS_SCHEMA = "post_id BIGINT, user_id BIGINT, ts TIMESTAMP, lang STRING, text STRING, lat DOUBLE, lon DOUBLE"
 
+#: A backlog is read as micro-batches of at most so many files.
+FILES_PER_TRIGGER = 256
+
 
 def finish(query: StreamingQuery) -> None:
     """Wait for an availableNow query and surface its failure, if any."""
@@ -42,7 +47,7 @@ def ingest_log(spark: SparkSession, log: DataFrame, name: str, spec: SketchSpec
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_message_log(spark, data_dir, glob="messages.parquet")
+    return read_message_log(spark, stream_path(data_dir, "messages"), max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def ingest_word_cube(spark, data_dir):
@@ -58,6 +63,27 @@ def ingest_cell_registry(spark, data_dir):
     return ingest_log(spark, _message_stream(spark, data_dir), "ingest-cell-registry").registry()
 
 
+def kept_store_timeline(spark, data_dir):
+    """A word's timeline from the kept cube, before and after the messages of the second day arrive.
+
+    The log grows between the two runs of one ingest, which continues from its
+    checkpoint and counts only what is new.  Both answers come from the store, whose days
+    and minutes are narrowed before anything is summed.
+    """
+    use_utc(spark)
+    root = new_work_dir(spark, "kept-store")
+    log = read_table(spark, data_dir, "messages")
+    for stage, arrived in enumerate((F.col("arrived") < ts_literal(P.SECOND_DAY),
+                                     F.col("arrived") >= ts_literal(P.SECOND_DAY)), 1):
+        log.where(arrived).write.mode("append").parquet(f"{root}/log")
+        stream = read_message_log(spark, f"{root}/log", max_files_per_trigger=FILES_PER_TRIGGER)
+        finish(start_ingest(stream, f"{root}/store", f"{root}/checkpoint", available_now=True))
+        cube = CountStore(spark, f"{root}/store").read_cube(P.KEPT_START, P.KEPT_END)
+        answer = word_timeline(cube, P.WORD, P.KEPT_START, P.KEPT_END)
+        answer.select(F.lit(stage).alias("stage"), "minute", "n").write.mode("append").parquet(f"{root}/answers")
+    return spark.read.schema("stage INT, minute TIMESTAMP, n BIGINT").parquet(f"{root}/answers")
+
+
 def compact_cube_store(spark, data_dir):
     store = ingest_log(spark, _message_stream(spark, data_dir), "compact-cube-store")
     store.compact()
@@ -82,7 +108,7 @@ def ingest_message_files(spark: SparkSession, folder: str, root: str,
 def read_message_log_job(spark, data_dir):
     use_utc(spark)
     root = new_work_dir(spark, "read-message-log")
-    values = read_message_log(spark, data_dir, glob="messages.parquet").select("value")
+    values = _message_stream(spark, data_dir).select("value")
     q = (values.writeStream.format("parquet").option("path", f"{root}/values")
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     finish(q)
@@ -107,7 +133,7 @@ def stream_word_cube(spark, data_dir):
 def stream_word_cube_watermarked(spark, data_dir):
     counts = WN.stream_word_cube(_message_stream(spark, data_dir), watermark=P.LATENESS)
     return _updates(spark, data_dir, "stream-word-cube-watermarked", counts, ["window_start", "word", "cell"],
-                    WINDOW_SCHEMA, output_mode="append")
+                    WINDOW_SCHEMA)
 
 
 def stream_word_timeline(spark, data_dir):
@@ -118,7 +144,8 @@ def stream_word_timeline(spark, data_dir):
 def publish_posts_continuously(spark, data_dir):
     use_utc(spark)
     root = new_work_dir(spark, "publish-posts")
-    posts = spark.readStream.schema(POSTS_SCHEMA).option("pathGlobFilter", "posts.parquet").parquet(data_dir)
+    posts = (spark.readStream.schema(POSTS_SCHEMA).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+             .parquet(stream_path(data_dir, "posts")))
     finish(start_producer(posts, read_table(spark, data_dir, "places"), f"{root}/published",
                           f"{root}/checkpoint", available_now=True))
     return spark.read.schema("post_id BIGINT, slot BIGINT, value STRING").parquet(f"{root}/published")

@@ -14,18 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """The scan's rows spread over the session's cores when the scan yields fewer splits than that.
-
-    A table written as a few large row groups scans as a few tasks however many
-    cores there are, and every per-row step before the first shuffle (text
-    cleaning, geohashing, exploding words, the partial aggregate) runs inside
-    them.  Spreading costs one shuffle of the scanned columns, so it happens only
-    when the scan has fewer splits than the session has cores; a large table,
-    already read as many splits, is returned unchanged.  Filters and column
-    pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def stream_path(folder: str, name: str) -> str:
+    """A path that a file stream reads whole, whether the table is one file or a folder of part files."""
+    return table_path(folder, name)[:-1] + "[t]"

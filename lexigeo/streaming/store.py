@@ -34,6 +34,9 @@ from lexigeo.functions.timefmt import minute_floor, ts_literal
 from lexigeo.operators.cube import CUBE_KEY
 from lexigeo.operators.sketch import SketchSpec, with_spec
 
+#: Tasks and files that a compaction splits each day into, by word.
+FILES_PER_DAY = 16
+
 CUBE_DELTA_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, batch_id BIGINT"
 QUARANTINE_SCHEMA = "log_partition INT, log_offset BIGINT, value STRING, reason STRING, batch_id BIGINT"
 CELLS_SCHEMA = "cell STRING, batch_id BIGINT"
@@ -57,7 +60,9 @@ class CountStore:
     def _read(self, table: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def write_part(self, df: DataFrame, table: str, key: str, value: int, sort=None) -> None:
@@ -71,7 +76,12 @@ class CountStore:
         return self._read("commits", COMMITS_SCHEMA).select("batch_id").distinct()
 
     def committed(self, table: str, schema: str) -> DataFrame:
-        return self._read(table, schema).join(self.commits(), "batch_id", "left_semi")
+        """A table's rows of committed batches.
+
+        The commits are listed before the table's files: a batch that commits in between is left out whole.
+        """
+        commits = self.commits()
+        return self._read(table, schema).join(commits, "batch_id", "left_semi")
 
     def commit_batch(self, batch_id: int) -> None:
         row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
@@ -196,7 +206,7 @@ class CountStore:
         merged = (old.select(*CUBE_KEY, "n").unionByName(fresh.select(*CUBE_KEY, "n"))
                   .groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")))
         out = (merged.withColumn("day", F.to_date("minute")).withColumn("version", F.lit(target).cast("long"))
-               .repartition("day").sortWithinPartitions("word", "minute"))
+               .repartition("day", F.pmod(F.xxhash64("word"), F.lit(FILES_PER_DAY))).sortWithinPartitions("word", "minute"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "version").parquet(self.path("cube")))
         kept = self.cube_days(version).join(touched, "day", "left_anti")

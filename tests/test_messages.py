@@ -50,6 +50,14 @@ CASES = [
      "bad_coordinates"),
     (msg(id="7", timestamp="2022-12-20 14:05:33+00:00", coordinates=POINT), "missing_text"),
     (msg(id="7", timestamp="2022-12-20 14:05:33+00:00", coordinates=POINT, text=5), "missing_text"),
+    (GOOD + GOOD, "not_json"),
+    (GOOD + ", " + GOOD, "not_json"),
+    (GOOD + " oops }", "not_json"),
+    (msg(id="7", timestamp="2022-12-20 14:05:33+00:00", coordinates=POINT.replace("Point", "Polygon"), text="x"),
+     "bad_coordinates"),
+    (msg(id="7", timestamp="2022-12-20 14:05:33+00:00", coordinates="{'coordinates': [51.5, 0.15]}", text="x"),
+     "bad_coordinates"),
+    (msg(id="7", timestamp="2022-12-20 14:05:33+00:00", coordinates=POINT + " more", text="x"), "bad_coordinates"),
 ]
 
 

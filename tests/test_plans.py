@@ -47,15 +47,9 @@ def test_window_predicates_reach_the_stored_cube(spark, tiny, tmp_path):
     assert full == narrowed
 
 
-def test_small_scan_is_spread_over_the_cores(spark, tiny):
-    from lexigeo.sources.tables import spread_small_scan
-    posts = read_table(spark, tiny, "posts")
-    cores = spark.sparkContext.defaultParallelism
-    assert posts.rdd.getNumPartitions() < cores
-    spread = spread_small_scan(posts)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(map(repr, spread.collect())) == sorted(map(repr, posts.collect()))
-    pruned = plan(spread.select("post_id").filter("post_id > 5"))
-    assert "ReadSchema: struct<post_id:bigint>" in pruned and "GreaterThan(post_id,5)" in pruned
-    many = posts.repartition(cores + 1)
-    assert spread_small_scan(many) is many
+def test_only_counted_words_are_shuffled(spark, tiny):
+    """No payload or text crosses an exchange of a question about one word."""
+    lines = plan(batch.word_timeline(spark, tiny)).splitlines()
+    first = next(i for i, line in enumerate(lines) if "Scan parquet" in line or "FileScan parquet" in line)
+    above = [line for line in lines[:first] if "Exchange" in line or "HashAggregate" in line]
+    assert above and not any("value#" in line or "text#" in line for line in above)
