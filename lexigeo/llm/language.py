@@ -14,7 +14,7 @@ from lexigeo.llm.wordhash import text_slices
 from lexigeo.sources.tables import read_table
 
 CELLS = 1 << 16
-#: Most labelled documents that the text model is fitted on.
+#: How many labelled documents the text model is fitted on, or all if there are fewer.
 SAMPLE = 4000
 #: Neighbouring trigrams overlap, so a text counts as at most so many independent ones.
 MOST_EVIDENCE = 60
@@ -60,12 +60,13 @@ def _trigram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def fit_text_model(labelled: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
     """Log probability of each trigram cell (rows) in each language (columns).
 
-    Fitted on at most ``sample`` rows of ``language, text``, chosen by a hash of the
-    text.  The column ``und`` stands for text in none of the languages: any cell
-    is as likely as any other.
+    Fitted on about ``sample`` rows of ``id, language, text``: those with the smallest hashes
+    of their ids, so that only hashes are ranked and the texts stay where they are.  The column
+    ``und`` stands for text in none of the languages: any cell is as likely as any other.
     """
-    rows = labelled.where("language is not null and length(text) > 0")
-    rows = rows.orderBy(F.xxhash64("text", "language")).limit(sample)
+    rows = labelled.where("language is not null and length(text) > 0").withColumn("place", F.xxhash64("id"))
+    last = rows.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    rows = rows.where(F.col("place") <= F.lit(last).cast("long"))
     counts = rows.select("language", "text").mapInArrow(_trigram_counts, "language string, cell long, n long")
     counts = counts.groupBy("language", "cell").agg(F.sum("n").alias("n")).toPandas()
     table = counts.pivot(index="cell", columns="language", values="n").reindex(range(CELLS)).fillna(0.0) + 0.05
@@ -147,7 +148,7 @@ def document_languages(documents: DataFrame) -> DataFrame:
     The text model is fitted on a bounded sample of the same documents.  ``kept`` is false
     for text in none of the languages.
     """
-    model = fit_text_model(documents.select(F.col("lang").alias("language"), "text"))
+    model = fit_text_model(documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("language"), "text"))
     found = identify_languages(documents.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")), model)
     return found.select(F.col("id").alias("doc_id"), "language", "probability", (F.col("language") != OTHER).alias("kept"))
@@ -164,7 +165,7 @@ def languages_of_pages(spark, data_dir):
     The text model is fitted on the labelled documents.
     """
     documents = read_table(spark, data_dir, "documents")
-    model = fit_text_model(documents.select(F.col("lang").alias("language"), "text"))
+    model = fit_text_model(documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("language"), "text"))
     pages = read_table(spark, data_dir, "pages").select(
         F.col("page_id").alias("id"),
         F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ").alias("text"),

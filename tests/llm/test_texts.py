@@ -83,7 +83,7 @@ def test_runs_merge_in_order():
 
 def test_languages_on_held_out_documents(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet")).select("doc_id", "text", "lang")
-    model = fit_text_model(docs.where("doc_id % 2 = 0").select(F.col("lang").alias("language"), "text"))
+    model = fit_text_model(docs.where("doc_id % 2 = 0").select(F.col("doc_id").alias("id"), F.col("lang").alias("language"), "text"))
     blind = docs.where("doc_id % 2 = 1").select(
         F.col("doc_id").alias("id"), "text", F.lit(None).cast("string").alias("declared"), F.lit("h").alias("host"))
     found = identify_languages(blind, model).join(docs.withColumnRenamed("doc_id", "id"), "id")
