@@ -165,15 +165,41 @@ def cell_from_indices_sql(qx: str, qy: str, precision: int = 12) -> str:
     return f"concat({', '.join(chars)})"
 
 
+def _with_long_geohash(df: DataFrame, lat: str, lon: str, precision: int, out: str) -> DataFrame:
+    """Add a cell of any length, made of pieces of up to 12 characters."""
+    x, y = f"CAST(`{lon}` AS DOUBLE)", f"CAST(`{lat}` AS DOUBLE)"
+    x_low, x_high, y_low, y_high = LON_LOW, LON_HIGH, LAT_LOW, LAT_HIGH
+    ok = f"abs({y}) <= {LAT_HIGH} AND abs({x}) <= {LON_HIGH}"
+    pieces, made = [], []
+    for at in range(0, precision, MAX_PRECISION):
+        size = min(MAX_PRECISION, precision - at)
+        x_bits, y_bits = axis_bits(size)
+        q, rest = f"__{out}_q{at}", f"__{out}_rest{at}"
+        df = compute_once(df, q, F.expr(f"CASE WHEN {ok} THEN named_struct('x', {_index_sql(x, x_low, x_high, x_bits)}, "
+                                        f"'y', {_index_sql(y, y_low, y_high, y_bits)}) END"))
+        pieces.append(cell_from_indices_sql(f"`{q}`.x", f"`{q}`.y", size))
+        x_step, y_step = (x_high - x_low) / (1 << x_bits), (y_high - y_low) / (1 << y_bits)
+        df = compute_once(df, rest, F.expr(f"named_struct('x', {x} - (({x_low}) + `{q}`.x * double('{x_step!r}')), "
+                                           f"'y', {y} - (({y_low}) + `{q}`.y * double('{y_step!r}')))"))
+        made += [q, rest]
+        x, y, ok = f"`{rest}`.x", f"`{rest}`.y", f"`{rest}`.x IS NOT NULL"
+        x_low, x_high, y_low, y_high = 0.0, x_step, 0.0, y_step
+    return df.withColumn(out, F.expr(f"concat({', '.join(pieces)})")).drop(*made)
+
+
 def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", precision: int = 12,
                  out: str = "cell") -> DataFrame:
     """Add the geohash cell of (lat, lon); null for invalid points.
 
     The two axis indices are computed once per row as generator output; the
     cell string is then plain bit arithmetic on them, inside whole-stage codegen.
+    A cell of more than 12 characters is continued from the point's place within
+    its 12-character cell, and so on.
     """
-    if not 1 <= precision <= MAX_PRECISION:
-        raise ValueError(f"geohash precision must be in 1..{MAX_PRECISION}, got {precision}")
+    if precision < 1:
+        raise ValueError(f"geohash precision must be at least 1, got {precision}")
+    if precision > MAX_PRECISION:
+        return _with_long_geohash(df, lat, lon, precision, out)
     lon_bits, lat_bits = axis_bits(precision)
     la, lo = f"`{lat}`", f"`{lon}`"
     ok = f"abs({la}) <= {LAT_HIGH} AND abs({lo}) <= {LON_HIGH}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lexigeo.plans import params as P
 from lexigeo.operators import cube as C
 from lexigeo.operators import heat as H
+from lexigeo.operators import insights as I
 from lexigeo.operators import messages as M
 from lexigeo.operators import posts as PO
 from lexigeo.operators import queries as Q
@@ -149,6 +150,12 @@ def geotag_posts(spark, data_dir):
     return geotag(ok).select("post_id", "cell")
 
 
+def geotag_posts_fine(spark, data_dir):
+    """Each located post's cell at a precision beyond the usual 12 characters."""
+    ok = check_coordinates(_located_posts(spark, data_dir), on_invalid="drop")
+    return geotag(ok, precision=P.FINE_PRECISION).select("post_id", "cell")
+
+
 def cell_centres_job(spark, data_dir):
     return cell_centres(geotag_posts(spark, data_dir).select("cell").distinct()).select("cell", "lat", "lon")
 
@@ -358,3 +365,37 @@ def heat_map_requests_sketch(spark, data_dir):
 def merge_sketches(spark, data_dir):
     spec = S.SketchSpec.for_error()
     return S.merge_sketches(build_sketch(spark, data_dir), message_sketch(spark, data_dir, spec))
+
+
+# reports on word use --------------------------------------------------------
+
+def local_words(spark, data_dir):
+    """The words most typical of each part of the city, from posts whose place is real."""
+    counts = _published(I.area_word_counts(_t(spark, data_dir, "posts")), "area-words")
+    everywhere = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return I.most_typical(counts, everywhere, "area", "word", "word_no")
+
+
+def related_words(spark, data_dir):
+    """For every word asked for, the words found with it most often: suggestions for further searches."""
+    sets = _published(I.post_word_sets(_t(spark, data_dir, "posts")), "post-words")
+    asked = _published(_parsed_requests(spark, data_dir).where("valid").select("word").distinct(), "asked-words")
+    together = _published(I.companion_counts(sets, asked), "companion-words")
+    alone = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return I.most_typical(together.withColumnRenamed("other", "related"), alone, "word", "related", "related_no")
+
+
+def trending_words(spark, data_dir):
+    """The words that rose most each hour, by how many different people use them."""
+    return I.trending_words(_published(I.hourly_word_users(_t(spark, data_dir, "posts")), "hourly-words"))
+
+
+def late_message_report(spark, data_dir):
+    """What each lateness limit of a streamed count would lose."""
+    return I.late_message_report(_published(I.message_arrivals(_t(spark, data_dir, "messages")), "arrivals"))
+
+
+def outdated_request_answers(spark, data_dir):
+    """Every request's count when it was asked, against the count now that late messages are in."""
+    parsed = R.parse_request_paths(_t(spark, data_dir, "request_log"), keep=("asked_at",))
+    return I.outdated_request_answers(parsed, _t(spark, data_dir, "messages"))

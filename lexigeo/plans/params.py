@@ -12,6 +12,7 @@ SEARCH_LANG = "en"
 SEARCH_SINCE = "2025-06-13 22:00:00"
 VENUE_SLOTS = (3, 7)              # place slots whose cells narrow a timeline
 COARSE_PRECISION = 6
+FINE_PRECISION = 16
 ZOOM = 10
 LATENESS = "3 hours"              # lateness limit of the watermarked window counts; messages are up to 2 hours late
 SECOND_DAY = "2025-06-14 00:00:00"  # when the second part of the log arrives

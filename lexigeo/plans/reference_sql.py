@@ -347,7 +347,75 @@ probes AS (SELECT word, cell, minute, d, ('0x' || substr(md5('1:' || d::VARCHAR
 SELECT p.word, p.cell, p.minute, min(coalesce(s.n, 0))::BIGINT AS n FROM probes p
 LEFT JOIN sk s ON s.d = p.d AND s.bucket = p.bucket GROUP BY p.word, p.cell, p.minute"""
 
+# Reports on word use ---------------------------------------------------------
+
+def _most_typical(group: str, word: str, number: str) -> str:
+    """The ten words with the highest log-likelihood score per group, from CTEs ``pairs``, ``sizes``, ``totals`` and ``everything``."""
+    cells = (("n", "a", "w"), ("a - n", "a", "p - w"), ("w - n", "p - a", "w"), ("p - a - w + n", "p - a", "p - w"))
+    parts = " + ".join(f"CASE WHEN {o} > 0 THEN ({o}) * ln(({o}) * p / (({x})::DOUBLE * ({y}))) ELSE 0 END" for o, x, y in cells)
+    return f"""
+scored AS (SELECT {group}, {word}, n, 2 * ({parts}) AS score
+           FROM pairs JOIN sizes USING ({group}) JOIN totals USING ({word}), everything WHERE n::HUGEINT * p > w::HUGEINT * a),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY round(score, 6) DESC, {word})::INTEGER AS {number} FROM scored)
+SELECT {group}, {number}, {word}, n, score FROM ranked WHERE {number} <= 10"""
+
+
+GEOTAG_POSTS_FINE_SQL = f"""WITH {_POSTS},
+ok AS (SELECT post_id, lat, lon FROM dp WHERE isfinite(lat) AND isfinite(lon) AND abs(lat) <= 90 AND abs(lon) <= 180)
+SELECT post_id, cell FROM {_geotag_select('ok', 16)}"""
+
+LOCAL_WORDS_SQL = f"""WITH {_POSTS},
+ok AS (SELECT post_id, text, lat, lon FROM dp WHERE isfinite(lat) AND isfinite(lon) AND abs(lat) <= 90 AND abs(lon) <= 180),
+located AS (SELECT post_id, text, substr(cell, 1, 5) AS area FROM {_geotag_select('ok')}),
+uses AS (SELECT DISTINCT post_id, area, unnest({_words('text')}) AS word FROM located),
+pairs AS (SELECT area, word, count(*) AS n FROM uses GROUP BY ALL),
+sizes AS (SELECT area, count(*) AS a FROM located GROUP BY ALL),
+totals AS (SELECT word, count(*) AS w FROM uses GROUP BY ALL),
+everything AS (SELECT count(*) AS p FROM located),{_most_typical('area', 'word', 'word_no')}"""
+
+RELATED_WORDS_SQL = f"""WITH {_POSTS}, {_REQUESTS},
+uses AS (SELECT DISTINCT post_id, unnest({_words('text')}) AS word FROM dp),
+asked AS (SELECT DISTINCT word FROM parsed_requests WHERE valid),
+pairs AS (SELECT a.word, b.word AS related, count(*) AS n FROM asked JOIN uses a USING (word)
+          JOIN uses b ON a.post_id = b.post_id AND a.word <> b.word GROUP BY ALL),
+sizes AS (SELECT word, count(*) AS a FROM uses GROUP BY ALL),
+totals AS (SELECT word AS related, count(*) AS w FROM uses GROUP BY ALL),
+everything AS (SELECT count(*) AS p FROM dp),{_most_typical('word', 'related', 'related_no')}"""
+
+TRENDING_WORDS_SQL = f"""WITH {_POSTS},
+said AS (SELECT date_trunc('hour', ts) AS hour, user_id, {_words('text')} AS words FROM dp),
+everyone AS (SELECT hour, count(DISTINCT user_id) AS people FROM said GROUP BY ALL),
+uses AS (SELECT hour, user_id, unnest(words) AS word FROM said),
+shares AS (SELECT hour, word, count(DISTINCT user_id) AS users, count(DISTINCT user_id) / any_value(people) AS share
+           FROM uses JOIN everyone USING (hour) GROUP BY hour, word),
+rises AS (SELECT s.hour, s.word, s.users, s.share - coalesce(b.share, 0) AS rise FROM shares s
+          JOIN everyone e ON e.hour = s.hour - INTERVAL 1 HOUR
+          LEFT JOIN shares b ON b.hour = e.hour AND b.word = s.word),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY round(rise, 12) DESC, word)::INTEGER AS trend_no
+           FROM rises WHERE rise > 0)
+SELECT hour, trend_no, word, users, rise FROM ranked WHERE trend_no <= 20"""
+
+LATE_MESSAGE_REPORT_SQL = f"""WITH {_MESSAGES},
+valid AS (SELECT arrived, ts, len({_words('text')}) AS words FROM classified WHERE reason IS NULL),
+seen AS (SELECT ts, words, max(ts) OVER (ORDER BY arrived RANGE BETWEEN UNBOUNDED PRECEDING
+                                         AND INTERVAL 1 MICROSECOND PRECEDING) AS latest FROM valid)
+SELECT m::INTEGER AS limit_minutes, (count(*) FILTER (latest - ts > to_minutes(m)))::BIGINT AS late_messages,
+       coalesce(sum(words) FILTER (latest - ts > to_minutes(m)), 0)::BIGINT AS late_words
+FROM (SELECT unnest([1, 5, 10, 30, 60, 120, 180]) AS m) LEFT JOIN seen ON true GROUP BY m"""
+
+OUTDATED_REQUEST_ANSWERS_SQL = f"""WITH {_MESSAGES}, {_REQUESTS},
+uses AS (SELECT arrived, date_trunc('minute', ts) AS minute, unnest({_words('text')}) AS word FROM classified WHERE reason IS NULL)
+SELECT p.req_id, p.kind, p.word, count(*) FILTER (u.arrived <= {_TS.format(c='r.asked_at')}) AS shown, count(u.word) AS complete
+FROM parsed_requests p JOIN request_log r USING (req_id)
+LEFT JOIN uses u ON u.word = p.word AND u.minute BETWEEN p.start AND p."end" WHERE p.valid GROUP BY ALL"""
+
 REFERENCE_QUERIES = {
+    "geotag_posts_fine": GEOTAG_POSTS_FINE_SQL,
+    "local_words": LOCAL_WORDS_SQL,
+    "related_words": RELATED_WORDS_SQL,
+    "trending_words": TRENDING_WORDS_SQL,
+    "late_message_report": LATE_MESSAGE_REPORT_SQL,
+    "outdated_request_answers": OUTDATED_REQUEST_ANSWERS_SQL,
     "ingest_word_cube": INGEST_WORD_CUBE_SQL,
     "compact_cube_store": INGEST_WORD_CUBE_SQL,
     "dedupe_replayed_messages": DEDUPE_REPLAYED_MESSAGES_SQL,

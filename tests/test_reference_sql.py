@@ -55,10 +55,17 @@ JOBS = {
     "answer_map_requests": batch.answer_map_requests,
     "heat_map_requests": batch.heat_map_requests,
     "rejected_requests": batch.rejected_requests,
+    "geotag_posts_fine": batch.geotag_posts_fine,
+    "local_words": batch.local_words,
+    "related_words": batch.related_words,
+    "trending_words": batch.trending_words,
+    "late_message_report": batch.late_message_report,
+    "outdated_request_answers": batch.outdated_request_answers,
 }
 
 ODD_SUBSET = ["parse_messages", "quarantine_messages", "fill_missing_locations", "post_word_cube",
-              "answer_timeline_requests", "word_cell_counts", "check_coordinates"]
+              "answer_timeline_requests", "word_cell_counts", "check_coordinates", "local_words", "related_words",
+              "trending_words", "late_message_report", "outdated_request_answers", "geotag_posts_fine"]
 
 
 def duck(folder):
