@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lexigeo.llm.distribute import stored
 from lexigeo.llm.wordhash import Words, hash_words, mix, text_slices
 from lexigeo.sources.tables import read_table
 
@@ -124,6 +125,8 @@ def cut_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS, *, i
         _runs(run_words), "run long, doc_id long, place long, again boolean")
     shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
                                      F.max("again").alias("twice")).where("keeper < last or twice")
+    # Read back from a table, the repeated runs no longer tie the join to one task a run: a hot run can be split.
+    shared = stored(shared.select("run", "keeper"), "repeated-runs")
     gone = (runs.join(shared, "run").where("doc_id > keeper or again").groupBy("doc_id")
             .agg(F.collect_list("place").alias("gone")))
     marked = docs.join(gone, "doc_id", "left").select("row", "text", "gone")
