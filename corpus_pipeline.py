@@ -26,8 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; those without an id stay."""
-    copies = group_similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id stay.  Rows that repeat an id go only if all of them are copies.
+    """
+    copies = group_similar_documents(docs).groupBy("doc_id").agg(
+        F.every(F.col("doc_id") > F.col("component_id")).alias("copy")).where("copy")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

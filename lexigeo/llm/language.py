@@ -132,7 +132,7 @@ def identify_languages(rows: DataFrame, model: pd.DataFrame) -> DataFrame:
 
     known = F.array(*[F.lit(x) for x in languages])
     declared = F.substring("declared", 1, 2)
-    right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / (len(languages) - 1))
+    right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
     said = F.when(F.array_contains(known, declared), F.transform(
         known, lambda x: F.when(x == declared, right).otherwise(wrong)))
     scores = F.transform("evidence", lambda e, i: e + F.coalesce(F.get(said, i), F.lit(0.0))
@@ -146,12 +146,12 @@ def document_languages(documents: DataFrame) -> DataFrame:
     """Language of each document: its source stands for the host, its ``lang`` for the declaration.
 
     The text model is fitted on a bounded sample of the same documents.  ``kept`` is false
-    for text in none of the languages.
+    for text in none of the languages; if no document declares one, all are kept.
     """
     model = fit_text_model(documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("language"), "text"))
     found = identify_languages(documents.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")), model)
-    return found.select(F.col("id").alias("doc_id"), "language", "probability", (F.col("language") != OTHER).alias("kept"))
+    return found.select(F.col("id").alias("doc_id"), "language", "probability", ((F.col("language") != OTHER) | F.lit(len(model.columns) == 1)).alias("kept"))
 
 
 def languages_of_documents(spark, data_dir):

@@ -49,7 +49,7 @@ def _repeated(seen: list[np.ndarray]) -> pa.RecordBatch:
     values, count = np.unique(np.concatenate(seen), return_counts=True)
     values, count = values[count > 2], count[count > 2]
     none = pa.nulls(len(values), pa.int64())
-    return pa.record_batch({"doc_id": none, "n": none, "set_id": none, "shingle": values, "seen": count})
+    return pa.record_batch({"doc_id": none, "row_id": none, "n": none, "set_id": none, "shingle": values, "seen": count})
 
 
 def _describe(size: int):
@@ -60,7 +60,8 @@ def _describe(size: int):
         for batch in batches:
             for at, rows, _, shingle, n in _slices(batch, size):
                 none = pa.nulls(rows, pa.int64())
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, rows), "n": n,
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(at, rows),
+                                       "row_id": batch.column("row_id").slice(at, rows), "n": n,
                                        "set_id": pa.array(_set_ids(shingle, n), mask=n == 0),
                                        "shingle": none, "seen": none})
                 seen.append(shingle)
@@ -217,7 +218,8 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     fewer words than ``size`` has its whole sequence as one shingle.  Returns one
     row per input row: the id, ``n_shingles`` and ``component_id``, the smallest id
     in its group.  A document without words (null, empty or blank text) links with
-    nothing, and a null id never names a group of several.
+    nothing.  One without an id links like any other but names no group, and rows that
+    repeat an id are documents of their own.
 
     Equal sets are one class.  Classes first meet the smallest and the largest class
     on each shared rare shingle, which joins large groups of copies without
@@ -226,9 +228,10 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     """
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = stored(docs.mapInArrow(_describe(size), "doc_id long, n long, set_id long, shingle long, seen long"),
+    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    found = stored(docs.mapInArrow(_describe(size), "doc_id long, row_id long, n long, set_id long, shingle long, seen long"),
                    "shingle-sets")
-    known = found.where("n is not null").select("doc_id", "n", "set_id")
+    known = found.where("n is not null").select("doc_id", "row_id", "n", "set_id")
 
     often = found.where("seen is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
     often = often.where(F.col("seen") >= max(8, known.count() // FREQUENT_ONE_IN)).toPandas()
@@ -240,8 +243,8 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     meets = stored(rare.join(shared, "shingle").distinct(), "shared-shingles")
 
     one_each = known.join(meets.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.join(one_each, "doc_id").select("set_id", "text").mapInArrow(
+        F.min("row_id").alias("row_id"))
+    sets = stored(docs.join(one_each, "row_id").dropDuplicates(["row_id"]).select("set_id", "text").mapInArrow(
         _count_vectors(size), "set_id long, n long, counts binary, text string"), "meeting-sets")
 
     stars = meets.select("set_id", F.explode(F.array("low", "high")).alias("hub")).where("set_id <> hub").select(

@@ -104,12 +104,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, *, id_col:
     tiles of bounded blocks; each tile hands on at most ``k`` rows per query, and
     the last ranking is over those.  Returns ``query_id, rank, vec_id, score``,
     ties to the smaller id; fewer rows when there are fewer candidates.  Vectors
-    that are null, empty or hold null or non-finite components take no part, and
-    vectors of different lengths are not compared.
+    that are null, empty or hold null or non-finite components take no part, nor do
+    those without an id, and vectors of different lengths are not compared.  A query row that
+    repeats asks once; every row of another id is a candidate.
     """
     v = F.col(vector_col)
     usable = (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(usable).select(F.col(id_col).alias("id"), v.alias("vector"), F.size(v).alias("length"),
+    rows = vectors.where(usable & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), v.alias("vector"), F.size(v).alias("length"),
                                         is_query.alias("asks"))
     counts = rows.groupBy("length").agg(
         F.ceil(F.count_if("asks") / QUERY_BLOCK).cast("int").alias("q_blocks"),
@@ -117,7 +118,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, *, id_col:
     rows = rows.join(counts, "length")
     spread = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asked = rows.where("asks").withColumn("q_block", spread("q_blocks", 3)).withColumn("c_block", every("c_blocks"))
+    asked = rows.where("asks").distinct().withColumn("q_block", spread("q_blocks", 3)).withColumn("c_block", every("c_blocks"))
     offered = (rows.withColumn("asks", F.lit(False)).withColumn("c_block", spread("c_blocks", 5))
                .withColumn("q_block", every("q_blocks")))
     cols = ["length", "q_block", "c_block", "asks", "id", "vector"]

@@ -81,6 +81,7 @@ def _runs(run_words: int):
                 base = words.row_start[row]
                 yield pa.record_batch({
                     "run": h.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(row + at)),
+                    "version": batch.column("version").take(pa.array(row + at)),
                     "place": ((s - base) << 32) | (e - base), "again": again})
 
     return run
@@ -117,19 +118,20 @@ def cut_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS, *, i
 
     Returns ``row`` (the input row as a struct), the remaining ``text`` and the number of
     ``removed`` words.  A null text stays null.  A document without an id is left as it is;
-    rows that repeat an id are the same document and lose nothing to each other.
+    rows that repeat an id are versions of one document and lose nothing to each other.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                            F.hash(text_col).alias("version"),
                             F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text_col]).alias("row"))
-    runs = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _runs(run_words), "run long, doc_id long, place long, again boolean")
+    runs = docs.where("doc_id is not null").select("doc_id", "version", "text").mapInArrow(
+        _runs(run_words), "run long, doc_id long, version int, place long, again boolean")
     shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"),
                                      F.max("again").alias("twice")).where("keeper < last or twice")
     # Read back from a table, the repeated runs no longer tie the join to one task a run: a hot run can be split.
     shared = stored(shared.select("run", "keeper"), "repeated-runs")
-    gone = (runs.join(shared, "run").where("doc_id > keeper or again").groupBy("doc_id")
+    gone = (runs.join(shared, "run").where("doc_id > keeper or again").groupBy("doc_id", "version")
             .agg(F.collect_list("place").alias("gone")))
-    marked = docs.join(gone, "doc_id", "left").select("row", "text", "gone")
+    marked = docs.join(gone, ["doc_id", "version"], "left").select("row", "text", "gone")
     return marked.mapInArrow(_without, StructType([marked.schema["row"], marked.schema["text"],
                                                    StructField("removed", LongType())]))
 

@@ -103,7 +103,9 @@ def link_near_duplicates(vectors: DataFrame, threshold: float = 0.93, block_rows
     directly), ``component_id`` (smallest id reachable over links, itself
     included) and ``kept`` (whether it is that smallest one).  A vector that is
     null, empty, zero or holds null or non-finite components, and one without
-    a label, links with nothing; so do vectors of different lengths.
+    a label, links with nothing; so do vectors of different lengths.  Rows that repeat
+    an id are vectors of their own.  One without an id links like any other but names no
+    group, and is kept only if its group has no id at all.
     """
     v = F.col(vector_col)
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -112,20 +114,22 @@ def link_near_duplicates(vectors: DataFrame, threshold: float = 0.93, block_rows
                           F.when(usable, v).alias("vector"))
     classes = stored(
         rows.where("vector is not null").groupBy("label", "vector")
-        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("group", F.xxhash64("label", F.size("vector"))), "vector-classes")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("rep", F.monotonically_increasing_id()).withColumn("group", F.xxhash64("label", F.size("vector"))), "vector-classes")
     tiles = pair_tiles(classes.select("group", "rep", "copies", "vector"), ["group"], "rep", block_rows)
     found = stored(by_group(tiles, ["group", "tile_i", "tile_j"])
                    .mapInArrow(_tile_links(threshold), "rep long, n_links long, peer long"), "vector-links")
     parts = connected_components(found, "rep", "peer").withColumnRenamed("id", "rep")
+    parts = parts.join(classes.select("rep", "first"), "rep")
+    names = parts.groupBy("component").agg(F.min("first").alias("name"))
+    names = parts.join(names, "component").select("rep", "name")
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("n_links"))
-    known = classes.join(counts, "rep", "left").join(parts, "rep", "left").select(
+    known = classes.join(counts, "rep", "left").join(names, "rep", "left").select(
         "label", "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "rep").alias("component"))
+        F.coalesce("name", "first").alias("name"))
     return rows.join(known, ["label", "vector"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+        F.coalesce("name", "id").alias("component_id"), F.coalesce("name", "id").eqNullSafe(F.col("id")).alias("kept"))
 
 
 def near_duplicate_embeddings(spark, data_dir):

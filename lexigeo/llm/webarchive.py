@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,14 +30,15 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
     largest id is stored as a response and the others as revisits of it.  A record
     ends with two line ends, which is the separator between lines of Spark's text
     writer, so archives go to any file system that Spark can write.  A null payload is
-    empty; white space in a URL is percent-encoded, a null URL left out.
+    empty; white space in a URL is percent-encoded, a null URL left out.  A page without
+    an id is always a response, and so is each row that repeats the response's id.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     large = rows.where(F.octet_length("html") >= LEAST_REVISITED).select("id", "digest")
     first = large.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = large.join(first, "digest").where("id <> refers_to").select("id", "refers_to").distinct()
+    revisits = large.join(first, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct()
     url = F.regexp_replace("url", r"\s", "%20")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(CRLF * 2))
@@ -57,7 +59,7 @@ def write_archives(pages: DataFrame, path: str, *, id_col: str = "page_id", url_
         F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")),
     ]
     record = F.concat(F.concat_ws(CRLF, *headers), F.lit(CRLF * 2), block)
-    (rows.join(revisits, "id", "left").select(record.alias("value")).write
+    (rows.join(revisits, ["id", "digest"], "left").select(record.alias("value")).write
      .option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
@@ -67,16 +69,15 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + slash + path
 
 
-def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an archive's unzipped bytes."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8").split(CRLF)[1:]
-        headers = dict(line.split(": ", 1) for line in lines)
-        stop = end + 4 + int(headers["Content-Length"])
-        yield headers, data[end + 4 : stop]
-        at = stop + 4
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record of an unzipped archive, one record in memory at a time."""
+    while archive.readline():
+        headers = {}
+        while line := archive.readline().decode("utf-8").removesuffix(CRLF):
+            name, value = line.split(": ", 1)
+            headers[name] = value
+        yield headers, archive.read(int(headers["Content-Length"]))
+        archive.read(len(CRLF) * 2)
 
 
 def _capture_id(name: str | None) -> int | None:
@@ -89,7 +90,7 @@ def _run_of_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             rows = []
-            for headers, block in records(zlib.decompress(content.as_buffer(), wbits=47)):
+            for headers, block in records(gzip.open(pa.BufferReader(content.as_buffer()))):
                 payload = block[block.index(b"\r\n\r\n") + 4 :]
                 revisit = headers["WARC-Type"] == "revisit"
                 digest = hashlib.sha1(payload).hexdigest()
@@ -166,9 +167,9 @@ def read_capture_index(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     runs = stored(files.mapInArrow(_run_of_file, INDEX), "capture-runs")
-    sizes = runs.where("record_type = 'response'").groupBy(F.col("id").alias("refers_to")).agg(
+    sizes = runs.where("record_type = 'response'").groupBy(F.col("id").alias("refers_to"), "payload_digest").agg(
         F.max("payload_bytes").alias("_bytes"))
-    found = runs.where("refers_to is not null").join(sizes, "refers_to").select(
+    found = runs.where("refers_to is not null").join(sizes, ["refers_to", "payload_digest"]).select(
         "url_key", "captured", "id", "run", "record_type", F.col("_bytes").alias("payload_bytes"), "payload_digest", "refers_to")
     whole = runs.where("refers_to is null").unionByName(found)
     order = ["url_key", "captured", "id"]
