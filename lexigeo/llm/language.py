@@ -14,7 +14,7 @@ from lexigeo.llm.wordhash import text_slices
 from lexigeo.sources.tables import read_table
 
 CELLS = 1 << 16
-#: How many labelled documents the text model is fitted on, or all if there are fewer.
+#: On about how many labelled documents of each language the text model is fitted, or all if there are fewer.
 SAMPLE = 4000
 #: Neighbouring trigrams overlap, so a text counts as at most so many independent ones.
 MOST_EVIDENCE = 60
@@ -57,16 +57,25 @@ def _trigram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                        "cell": seen, "n": count[seen]})
 
 
+def _main_language(tag: str) -> Column:
+    """The language of a tag without script or region: ``en`` for ``en-US``, null if it names none."""
+    return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]+)", 1), F.lit(""))
+
+
 def fit_text_model(labelled: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
     """Log probability of each trigram cell (rows) in each language (columns).
 
-    Fitted on about ``sample`` rows of ``id, language, text``: those with the smallest hashes
-    of their ids, so that only hashes are ranked and the texts stay where they are.  The column
-    ``und`` stands for text in none of the languages: any cell is as likely as any other.
+    Every language that a row of ``id, language, text`` declares has a column, however rare
+    it is.  It is fitted on about ``sample`` of its rows: those whose hashes lie below the share
+    of all hashes that gives so many, and at least the smallest.  The column ``und`` stands
+    for text in none of the languages: any cell is as likely as any other.
     """
-    rows = labelled.where("language is not null and length(text) > 0").withColumn("place", F.xxhash64("id"))
-    last = rows.select("place").orderBy("place").limit(sample).agg(F.max("place")).first()[0]
-    rows = rows.where(F.col("place") <= F.lit(last).cast("long"))
+    rows = labelled.withColumn("language", _main_language("language")).where(
+        "language is not null and length(text) > 0").withColumn("place", F.xxhash64("id", "text"))
+    share = F.lit(float(sample)) / F.col("n")
+    bounds = rows.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("least")).select(
+        "language", F.when(share < 1, F.greatest("least", ((share - 0.5) * 2.0**64).cast("long"))).alias("last"))
+    rows = rows.join(F.broadcast(bounds), "language").where("last is null or place <= last")
     counts = rows.select("language", "text").mapInArrow(_trigram_counts, "language string, cell long, n long")
     counts = counts.groupBy("language", "cell").agg(F.sum("n").alias("n")).toPandas()
     table = counts.pivot(index="cell", columns="language", values="n").reindex(range(CELLS)).fillna(0.0) + 0.05
@@ -113,7 +122,7 @@ def identify_languages(rows: DataFrame, model: pd.DataFrame) -> DataFrame:
     """
     languages = list(model.columns)
     table = rows.sparkSession.sparkContext.broadcast(model.to_numpy(np.float32))
-    seen = stored(rows.select("id", "text", F.lower("declared").alias("declared"), F.lower("host").alias("host")).mapInArrow(
+    seen = stored(rows.select("id", "text", _main_language("declared").alias("declared"), F.lower("host").alias("host")).mapInArrow(
         _text_evidence(table), "id long, declared string, host string, evidence array<double>"), "text-evidence")
 
     votes = seen.where(F.array_max("evidence") < 0).groupBy("host", _best(F.col("evidence"), languages).alias("language")).agg(
@@ -131,10 +140,9 @@ def identify_languages(rows: DataFrame, model: pd.DataFrame) -> DataFrame:
     prior = by_host.join(by_suffix, "suffix").select("host", share(F.col("own"), F.col("above")).alias("prior"))
 
     known = F.array(*[F.lit(x) for x in languages])
-    declared = F.substring("declared", 1, 2)
     right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
-    said = F.when(F.array_contains(known, declared), F.transform(
-        known, lambda x: F.when(x == declared, right).otherwise(wrong)))
+    said = F.when(F.array_contains(known, F.col("declared")), F.transform(
+        known, lambda x: F.when(x == F.col("declared"), right).otherwise(wrong)))
     scores = F.transform("evidence", lambda e, i: e + F.coalesce(F.get(said, i), F.lit(0.0))
                          + F.log(F.coalesce(F.get("prior", i), F.lit(1.0))))
     odds = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s - F.array_max("scores")))
@@ -145,7 +153,7 @@ def identify_languages(rows: DataFrame, model: pd.DataFrame) -> DataFrame:
 def document_languages(documents: DataFrame) -> DataFrame:
     """Language of each document: its source stands for the host, its ``lang`` for the declaration.
 
-    The text model is fitted on a bounded sample of the same documents.  ``kept`` is false
+    The text model is fitted on a bounded sample of the same documents in each declared language.  ``kept`` is false
     for text in none of the languages; if no document declares one, all are kept.
     """
     model = fit_text_model(documents.select(F.col("doc_id").alias("id"), F.col("lang").alias("language"), "text"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexigeo.llm import webarchive
 from lexigeo.llm.bpe import PATTERN, RANK_FILE, Encoder, encode_documents, read_ranks
-from lexigeo.llm.language import fit_text_model, identify_languages
+from lexigeo.llm.language import document_languages, fit_text_model, identify_languages
 from lexigeo.llm.mixture import mix_documents, take_mixture
 from lexigeo.llm.pagetext import extract_text, page_text
 from lexigeo.llm.urlrules import judge_urls, rule_table
@@ -96,6 +96,19 @@ def test_languages_on_held_out_documents(spark, small):
     assert all(0 < r.probability <= 1 for r in got.values())
 
 
+def test_rare_languages_are_known(spark):
+    # Made up: many documents in one language, a few in others, one of them with a region and one with a longer code.
+    rng = random.Random(6)
+    text = lambda words: " ".join(rng.choice(words.split()) for _ in range(60))
+    rows = [(i, text("the quick brown fox jumps over a lazy dog and runs home"), "en", "web") for i in range(9000)]
+    rare = {"ka": "ერთი ორი სამი ოთხი ხუთი ექვსი შვიდი", "el-GR": "ένα δύο τρία τέσσερα πέντε έξι επτά",
+            "chr": "ᏌᏊ ᏔᎵ ᏦᎢ ᏅᎩ ᎯᏍᎩ ᏑᏓᎵ"}
+    rows += [(9000 + i, text(words), lang, "web") for i, (lang, words) in enumerate(rare.items())]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: (r.language, r.kept) for r in document_languages(frame).where("doc_id >= 8999").collect()}
+    assert got == {8999: ("en", True), 9000: ("ka", True), 9001: ("el", True), 9002: ("chr", True)}
+
+
 def test_url_rules(spark):
     cases = {"https://www.Example.org/en/12?q": ("example.org/en/1", "block"), "http://example.org/es/a": ("example.org/es/", "block"),
              "http://example.org/es": ("org/", "allow"), "http://org/": ("org/", "allow"), "http://xorg/": (None, "allow"),
