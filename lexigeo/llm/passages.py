@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, by hashed runs of consecutive sentences."""
+"""Removal of passages that repeat across documents, by hashed runs of consecutive pieces of sentences."""
 
 from __future__ import annotations
 
@@ -14,18 +14,20 @@ from lexigeo.llm.wordhash import Words, hash_words, mix, text_slices
 from lexigeo.sources.tables import read_table
 
 RUN_WORDS = 30
-LONG_SENTENCE = 32
+#: Of so many words in a row within a sentence, one ends a piece.
+PIECE_WORDS = 10
 _STOPS = np.frombuffer(b".!?", dtype=np.uint8)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def sentence_starts(words: Words) -> np.ndarray:
-    """Word numbers at which a sentence begins.
+def piece_starts(words: Words) -> np.ndarray:
+    """Word numbers at which a sentence or a piece of one begins.
 
     A sentence ends at a full stop, exclamation or question mark, a line break or
-    the end of its text.  Longer runs without any, such as word lists, are cut
-    after words chosen by their hash, so equal passages are cut alike wherever they stand.
+    the end of its text.  Within it, a piece ends after the word with the smallest hash of every
+    ``PIECE_WORDS`` in a row, the last one of equals.  So no piece is longer, and equal passages
+    are cut alike from their first ``PIECE_WORDS`` words to their last, wherever they stand.
     """
     n = len(words.start)
     if not n:
@@ -37,18 +39,24 @@ def sentence_starts(words: Words) -> np.ndarray:
     first[words.row_start] = True
     first[1:] |= ends
     start = np.flatnonzero(first[:n])
-    length = np.diff(np.append(start, n))
-    first[1:] |= np.repeat(length > LONG_SENTENCE, length) & (words.hash & np.uint64(7) == 0)
+    left = np.repeat(np.append(start[1:], n), np.diff(np.append(start, n))) - np.arange(n)
+    at = np.flatnonzero(left >= PIECE_WORDS)
+    least, lowest = at.copy(), words.hash[at]
+    for k in range(1, PIECE_WORDS):
+        value = words.hash[at + k]
+        lower = value <= lowest
+        least[lower], lowest[lower] = at[lower] + k, value[lower]
+    first[least + 1] = True
     return np.flatnonzero(first[:n])
 
 
-def sentence_runs(words: Words, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every shortest run of consecutive sentences with at least ``run_words`` words.
+def piece_runs(words: Words, run_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every shortest run of consecutive pieces with at least ``run_words`` words.
 
-    For each sentence, one run begins and one ends there.  Returns text number,
+    For each piece, one run begins and one ends there.  Returns text number,
     first word, end word and hash of each run.
     """
-    start = sentence_starts(words)
+    start = piece_starts(words)
     end = np.append(start, len(words.start)).astype(np.int64)[1:]
     k = np.arange(len(start))
     last = np.searchsorted(end, start + run_words)
@@ -74,7 +82,7 @@ def _runs(run_words: int):
         for batch in batches:
             for at, _, data, offsets in text_slices(batch.column("text")):
                 words = hash_words(data, offsets)
-                row, s, e, h = sentence_runs(words, run_words)
+                row, s, e, h = piece_runs(words, run_words)
                 key = mix(h + row.astype(np.uint64))
                 again = np.ones(len(row), dtype=bool)
                 again[np.unique(key, return_index=True)[1]] = False
@@ -112,9 +120,11 @@ def cut_repeated_passages(documents: DataFrame, run_words: int = RUN_WORDS, *, i
                           text_col: str = "text") -> DataFrame:
     """Each document without the passages that an earlier document, or the same one further up, already has.
 
-    Runs of consecutive sentences of at least ``run_words`` words are hashed and joined
+    Runs of consecutive pieces of sentences of at least ``run_words`` words are hashed and joined
     over all documents.  The document with the smallest id keeps a run, and all
-    others lose the sentences it covers.  Shorter repeats, such as common lines, stay.
+    others lose the words it covers.  Any repeat of at least ``run_words + 2 * PIECE_WORDS - 1``
+    words holds such a run, wherever it begins and ends; at most ``PIECE_WORDS`` of its words stay at
+    its start and as many at its end.  Repeats of fewer than ``run_words`` words, such as common lines, stay.
 
     Returns ``row`` (the input row as a struct), the remaining ``text`` and the number of
     ``removed`` words.  A null text stays null.  A document without an id is left as it is;

@@ -135,3 +135,17 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[20].text is None and got[21].text == "" and got[5].gone == "a"
     removed = {r.row.doc_id: r.removed for r in cut_repeated_passages(frame).collect()}
     assert removed[9] == len(passage.split()) and removed[2] == 0
+
+
+def test_repeats_within_sentences_go(spark):
+    rng = random.Random(10)
+    text = lambda n: " ".join(f"v{rng.randrange(10**6)}" + "." * (rng.random() < stops) for _ in range(n))
+    rows, size = [], {}
+    for i in range(200):
+        stops = rng.choice([0, 0.03, 0.1])
+        size[1000 + i] = rng.randint(51, 90)
+        passage = text(size[1000 + i])
+        rows += [(i, f"{text(40)} {passage} {text(40)}"), (1000 + i, f"{text(25)} {passage} {text(25)}")]
+    removed = {r.row.doc_id: r.removed for r in cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(size[i] - 19 <= removed[i] <= size[i] for i in size)
+    assert not any(removed[i] for i in range(200))
