@@ -14,7 +14,7 @@ from lexigeo.llm.bpe import RANK_FILE, encode_documents
 from lexigeo.llm.distribute import stored
 from lexigeo.llm.language import document_languages
 from lexigeo.llm.mixture import take_mixture
-from lexigeo.llm.neardup import group_similar_documents
+from lexigeo.llm.neardup import keep_one_of_each_group
 from lexigeo.llm.passages import remove_repeated_passages
 from lexigeo.sources.tables import read_table
 
@@ -26,13 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Documents without an id stay.  Rows that repeat an id go only if all of them are copies.
-    """
-    copies = group_similar_documents(docs).groupBy("doc_id").agg(
-        F.every(F.col("doc_id") > F.col("component_id")).alias("copy")).where("copy")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and one of equal rows."""
+    return keep_one_of_each_group(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

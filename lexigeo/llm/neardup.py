@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lexigeo.llm.distribute import by_group, connected_components, pair_tiles, stored, stream_groups
 from lexigeo.llm.wordhash import hash_words, mix, shingle_sets, text_slices
@@ -210,6 +210,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataF
             .mapInArrow(_confirmed(size, percent), "a long, b long"))
 
 
+def _row_id(id_col: str, text_col: str) -> Column:
+    """Names a document by its id and text; only rows that are equal in both share it."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col))
+
+
 def group_similar_documents(documents: DataFrame, percent: int = 80, size: int = 5, *, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
     """Connected groups of documents whose ``size``-word shingle sets reach a Jaccard similarity of ``percent``.
@@ -226,9 +231,38 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     listing their pairs; only where a shingle still holds classes of different groups
     are all of them searched, in tiles of bounded size.
     """
+    placed = _placed_documents(documents, percent, size, id_col, text_col)
+    first = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("first"))
+    return placed.join(first, "part", "left").select(
+        F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each_group(documents: DataFrame, percent: int = 80, size: int = 5, *, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """One document of each group that :func:`group_similar_documents` finds, with all its columns.
+
+    The one with the smallest id stays; one without an id stays only if no other in its group
+    has one.  Documents without words are in no group and stay.  Of rows with equal id and text, one stays.
+    """
+    placed = _placed_documents(documents, percent, size, id_col, text_col)
+    rows = stored(placed.groupBy("row_id").agg(F.first("doc_id").alias("doc_id"), F.first("part").alias("part"),
+                                               F.count(F.lit(1)).alias("copies")), "distinct-documents")
+    best = rows.where("part is not null").groupBy("part").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")).select("best.row_id")
+    losers = rows.where("part is not null").select("row_id").join(best, "row_id", "left_anti")
+    repeated = rows.where("copies > 1").select("row_id").join(losers, "row_id", "left_anti")
+    named = documents.withColumn("_row_id", _row_id(id_col, text_col))
+    once = named.join(losers.union(repeated).withColumnRenamed("row_id", "_row_id"), "_row_id", "left_anti")
+    one_each = named.join(repeated.withColumnRenamed("row_id", "_row_id"), "_row_id", "left_semi").dropDuplicates(["_row_id"])
+    return once.unionByName(one_each).select(documents.columns)
+
+
+def _placed_documents(documents: DataFrame, percent: int, size: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id, row_id, n`` of every document and the ``part`` that names its group, null without words."""
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    docs = docs.withColumn("row_id", _row_id("doc_id", "text"))
     found = stored(docs.mapInArrow(_describe(size), "doc_id long, row_id long, n long, set_id long, shingle long, seen long"),
                    "shingle-sets")
     known = found.where("n is not null").select("doc_id", "row_id", "n", "set_id")
@@ -265,11 +299,7 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
 
     links = label.where("set_id <> label").select(F.col("set_id").alias("a"), F.col("label").alias("b")).union(more)
     parts = connected_components(links, "a", "b").withColumnRenamed("id", "set_id")
-    placed = known.join(parts, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
-    first = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("first"))
-    return placed.join(first, "part", "left").select(
-        F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("first", "doc_id").alias("component_id"))
+    return known.join(parts, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
 
 
 def similar_documents(spark, data_dir):

@@ -36,9 +36,16 @@ def test_similar_documents(spark):
                           (0, 92, 0), (None, 92, 0), (5, 56, 2), (5, 1, 5), (None, 0, None)], key=str)
 
 
-def test_only_copies_leave(spark):
-    left = corpus_pipeline.keep_one_of_similar(spark, made_documents(spark), "")
-    assert left.count() == 12 and left.where("doc_id = 3").count() == 0
+def test_one_of_each_group_stays(spark):
+    a, b, own, passage = made_texts()
+    c = " ".join(reversed(a.split()))
+    more = spark.createDataFrame([(None, c, "en", None, 1)] * 3 + [(None, f"{c} x", "en", None, 1), (8, "", "en", None, 0),
+                                                                  (8, "", "en", None, 0), (9, "", "en", None, 0)], DOCUMENT)
+    left = corpus_pipeline.keep_one_of_similar(spark, made_documents(spark).union(more), "").collect()
+    got = [(r.doc_id, r.text) for r in left]
+    assert len(got) == 9
+    assert set(got) - {(None, c), (None, f"{c} x")} == {(1, f"{a} y"), (2, b), (2, f"{own} {passage}"), (0, passage), (5, "short"),
+                                                        (None, None), (8, ""), (9, "")}
 
 
 def test_repeated_passages(spark):
