@@ -21,6 +21,8 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+#: Elements that may stand in a head; any other, or text, ends a head without an end tag.
+IN_HEAD = frozenset("title meta link style script base basefont bgsound template noscript noframes".split())
 #: Elements of which a page shows nothing.
 UNSEEN = frozenset("head script style template title noembed noframes iframe object audio video canvas svg datalist".split())
 #: Elements on lines of their own; those of SPACED also stand apart by an empty line.
@@ -58,12 +60,21 @@ def build_tree(html: str) -> Node:
             open_tags[node.tag] -= 1
         del stack[depth:]
 
+    def end_head() -> None:
+        """Close the head if what follows would stand directly in it or in a noscript of it."""
+        depth = len(stack) - 1 - (stack[-1].tag == "noscript")
+        if stack[depth].tag == "head":
+            close(depth)
+
     at, n = 0, len(html)
     while at < n:
         found = _MARKUP.search(html, at)
         text = html[at : found.start() if found else n]
         if text:
-            stack[-1].children.append(unescape(text) if "&" in text else text)
+            text = unescape(text) if "&" in text else text
+            if open_tags.get("head") and _SPACE.sub("", text):
+                end_head()
+            stack[-1].children.append(text)
         if not found:
             break
         at = found.end()
@@ -76,6 +87,8 @@ def build_tree(html: str) -> Node:
         if not tag:
             continue
         tag = tag.lower()
+        if open_tags.get("head") and tag not in IN_HEAD:
+            end_head()
         ends, within = IMPLIED_END.get(tag, ((), ()))
         if any(open_tags.get(x) for x in ends):
             cut = None

@@ -50,6 +50,13 @@ def test_page_layout():
                                "Name       N\nlong name  1\n\na\n   b\n\nend")
 
 
+def test_page_without_head_end():
+    assert page_text("<head><title>t</title><h1>Hi</h1><p>Text") == "Hi\n\nText"
+    assert page_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\nplain <b>text</b>") == "plain text"
+    assert page_text("<head><template><p>no</p></template><noscript><link href=x></noscript><title>t</title></head>yes") == "yes"
+    assert page_text("<head><noscript><img src=x></noscript><title>t</title><script>no</script></head><body>yes") == "yes"
+
+
 def test_page_odd_markup(spark):
     pages = ["", "plain", "<", "<p", "a < b", "</div>x", "<div>" * 20_000 + "deep", "<td>lone", "<!--", "<ol start=x><li>q",
              "<script>never closed", "<table><table><tr><td>in</table>", "&#0;&bogus;&amp"]
