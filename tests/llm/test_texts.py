@@ -57,6 +57,13 @@ def test_page_without_head_end():
     assert page_text("<head><noscript><img src=x></noscript><title>t</title><script>no</script></head><body>yes") == "yes"
 
 
+def test_page_stray_quotes():
+    assert page_text("""<p title="5" wide">One</p><p class="x">Two</p>""") == "One\n\nTwo"
+    assert page_text("""<p title=don't>One</p><p class='x'>Two</p><p id='a''>Three</p><p id='b'>Four""") == "One\n\nTwo\n\nThree\n\nFour"
+    assert page_text("""<p title = "a > b" alt='>'>One<p title="never closed>Two""") == "One\n\nTwo"
+    assert page_text("""<p title="a" b"hidden">One<p title="hidden">Two<p class="x"hidden>no""") == "One\n\nTwo"
+
+
 def test_page_odd_markup(spark):
     pages = ["", "plain", "<", "<p", "a < b", "</div>x", "<div>" * 20_000 + "deep", "<td>lone", "<!--", "<ol start=x><li>q",
              "<script>never closed", "<table><table><tr><td>in</table>", "&#0;&bogus;&amp"]
