@@ -16,10 +16,10 @@ _PAIRS_AT_ONCE = 1 << 16
 _DIMS_AT_ONCE = 1024  # 127 * 127 * 1024 < 2 ** 24: float32 products of int8 values stay exact
 
 
-def list_matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A list column without nulls and with equal lengths as a float64 matrix."""
+def list_matrix(column: pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """A list column without nulls and with equal lengths as a matrix, of float64 unless asked otherwise."""
     flat = pa.chunked_array([c.flatten() for c in column.chunks])
-    return flat.to_numpy().astype(np.float64).reshape(len(column), -1)
+    return flat.to_numpy().astype(kind).reshape(len(column), -1)
 
 
 def quantise(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
