@@ -19,7 +19,7 @@ from lexigeo.operators.messages import (POSITION, classify_messages, dedupe_repl
                                         valid_messages)
 from lexigeo.operators.posts import fill_missing_locations
 from lexigeo.operators.words import explode_words
-from lexigeo.functions.text import compat_word_array, post_word_array
+from lexigeo.functions.text import compat_word_array
 
 CUBE_KEY = ["word", "cell", "minute"]
 
@@ -38,18 +38,33 @@ def message_tokens(parsed: DataFrame, precision: int = 12) -> DataFrame:
 def message_word_cube(messages: DataFrame, precision: int = 12) -> DataFrame:
     """The exact cube of a message log: each log position once, valid messages only.
 
-    Messages are parsed where they are read.  What crosses the shuffle is one small row per message and
-    different word, with its count, so a filter on words or minutes applies before
-    anything moves, and replayed deliveries are removed among those rows.
+    Every delivery is counted, and what replayed ones add is taken off again.  Uses are thus summed in the
+    tasks that read them; besides those sums, only log positions cross the shuffle, and only replayed
+    messages are read twice.  A question about few words is answered sooner by :func:`message_word_uses`.
+    """
+    copies = messages.groupBy(*[F.col(c).alias(f"__{c}") for c in POSITION]).agg((1 - F.count(F.lit(1))).alias("weight"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in POSITION]
+    replayed = messages.join(copies.where("weight < 0"), same).select(*messages.columns, "weight").distinct()
+    weighted = messages.withColumn("weight", F.lit(1).cast("long")).unionByName(replayed)
+    parsed = classify_messages(weighted).where("reason is null").select("lat", "lon", "ts", "text", "weight")
+    tagged = geotag(parsed, precision=precision).withColumn("minute", minute_of(F.col("ts")))
+    uses = explode_words(tagged, text="text", keep=("cell", "minute", "weight"))
+    return uses.groupBy(*CUBE_KEY).agg(F.sum("weight").alias("n")).where("n > 0")
+
+
+def message_word_uses(messages: DataFrame, asked: DataFrame | None = None, precision: int = 12) -> DataFrame:
+    """The same counts, for questions about few words: those of ``asked``, or those that a later filter keeps.
+
+    ``asked`` holds words, or words with minutes.
+    Filters on words and minutes apply where messages are read.  What crosses the shuffle is one small row per
+    remaining use, among which replayed deliveries are removed.
     """
     parsed = valid_messages(classify_messages(messages))
     tagged = geotag(parsed, precision=precision).withColumn("minute", minute_of(F.col("ts")))
-    words = compute_once(tagged.select(*POSITION, "cell", "minute", "text"), "words", post_word_array(F.col("text")))
-    counted = F.transform(F.array_distinct("words"), lambda w: F.struct(
-        w.alias("word"), F.size(F.filter("words", lambda x: x == w)).alias("n")))
-    uses = words.select(*POSITION, "cell", "minute", F.explode(counted).alias("use"))
-    once = uses.select(*POSITION, "cell", "minute", "use.word", "use.n").distinct()
-    return once.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+    uses = explode_words(tagged, text="text", keep=(*POSITION, "cell", "minute"), with_place=True)
+    if asked is not None:
+        uses = uses.join(asked.distinct(), asked.columns, "left_semi")
+    return word_cube(uses.distinct())
 
 
 def compat_word_cube(messages: DataFrame, precision: int = 12) -> DataFrame:
@@ -109,6 +124,6 @@ def coarse_cell_counts(cube: DataFrame, precision: int = 6) -> DataFrame:
             .groupBy("word", "area", "minute").agg(F.sum("n").cast("long").alias("n")))
 
 
-__all__ = ["CUBE_KEY", "POSITION", "word_cube", "message_tokens", "message_word_cube", "compat_word_cube",
+__all__ = ["CUBE_KEY", "POSITION", "word_cube", "message_tokens", "message_word_cube", "message_word_uses", "compat_word_cube",
            "located_posts", "post_word_cube", "distinct_cells", "message_cells", "count_keys",
            "coarse_cell_counts", "count_key_col"]

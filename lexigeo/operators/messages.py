@@ -48,20 +48,27 @@ _PAIR_OK = ("coalesce(size(`__pt`) = 2 AND abs(get(`__pt`, 0)) < double('inf') "
 def _parsed_payload(messages: DataFrame) -> DataFrame:
     """The payload parsed once per row, as generator output ``__v``; null unless the whole text is one JSON value.
 
-    The parser stops after the first value it finds, so the text is read as a list, which must have one element.
+    The parser stops at the end of the first value it finds.  The text is therefore read as a list that goes on with
+    the text's own hash: text after the payload would have to contain that hash to pass.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    seal = F.xxhash64("value")
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), seal.cast("string"), F.lit("]")))
     values = F.try_variant_get(listed, "$", "array<variant>")
-    return compute_once(compute_once(messages, "__values", values), "__v",
-                        F.when(F.size("__values") == 1, F.get("__values", 0))).drop("__values")
+    whole = (F.size("__values") == 2) & F.try_variant_get(F.get("__values", 1), "$", "bigint").eqNullSafe(seal)
+    return compute_once(compute_once(messages, "__values", values), "__v", F.when(whole, F.get("__values", 0))).drop("__values")
 
 
 def _parsed_point(df: DataFrame, raw: str) -> DataFrame:
-    """The coordinates of a text that is one point object and nothing else, parsed once, as generator output ``__pt``."""
-    points = F.from_json(F.concat(F.lit("["), F.col(raw), F.lit("]")), POINTS_SCHEMA, {"allowSingleQuotes": "true"})
-    one = (F.size("__points") == 1) & (F.get("__points", 0)["type"] == "Point")
+    """The coordinates of a text that is one point object and nothing else, parsed once, as generator output ``__pt``.
+
+    What follows the object is found as in :func:`_parsed_payload`.
+    """
+    seal = F.xxhash64(raw).cast("string")
+    points = F.from_json(F.concat(F.lit("["), F.col(raw), F.lit(",{'type':'"), seal, F.lit("'}]")), POINTS_SCHEMA,
+                         {"allowSingleQuotes": "true"})
+    whole = (F.size("__points") == 2) & (F.get("__points", 0)["type"] == "Point") & (F.get("__points", 1)["type"] == seal)
     return compute_once(compute_once(df, "__points", points), "__pt",
-                        F.when(one, F.get("__points", 0)["coordinates"])).drop("__points")
+                        F.when(whole, F.get("__points", 0)["coordinates"])).drop("__points")
 
 
 def message_fields(messages: DataFrame) -> DataFrame:

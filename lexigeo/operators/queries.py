@@ -13,13 +13,14 @@ from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigeo.functions.text import normalise_word
 from lexigeo.functions.timefmt import minute_floor, minute_label, ts_literal
 from lexigeo.operators.cube import count_key_col
 from lexigeo.operators.geo import cell_centres, require_cells
+from lexigeo.operators.ordering import number_rows
 
 # Rows generated per chunk when a count is expanded into repeated points.
 EXPAND_CHUNK = 4096
@@ -121,11 +122,10 @@ def word_map(cube: DataFrame, word: str, minute, normalize: bool = True) -> Data
 def top_cells(cube: DataFrame, word: str, start, end, normalize: bool = True) -> DataFrame:
     """Cells with uses of the word in [start, end], numbered by count, equal counts by cell.
 
-    The numbering ranks one row per cell that used the word.
+    However many cells there are, no task numbers them all.
     """
     used = _in_range(cube, query_word(word, normalize), start, end).groupBy("cell").agg(F.sum("n").cast("long").alias("n"))
-    place = F.row_number().over(Window.orderBy(F.desc("n"), "cell")).cast("long")
-    return cell_centres(used.withColumn("place_no", place)).select("place_no", "cell", "lat", "lon", "n")
+    return cell_centres(number_rows(used, [F.desc("n"), F.asc("cell")], "place_no")).select("place_no", "cell", "lat", "lon", "n")
 
 
 def expand_points(weighted: DataFrame, n: str = "n") -> DataFrame:

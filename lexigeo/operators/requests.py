@@ -17,6 +17,7 @@ from lexigeo.functions.text import normalise_word
 from lexigeo.functions.timefmt import minute_label, parse_request_minute
 from lexigeo.operators.geo import cell_centres
 from lexigeo.operators.heat import heat_grid, heat_intensity, project_points
+from lexigeo.operators.ordering import accumulate
 from lexigeo.operators.sketch import cells_in_sketch, estimate_counts
 
 TIMELINE_PATH = r"^/search/([^/]*)/([^/]*)/([^/]*)\z"
@@ -49,7 +50,8 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return parse_request_paths(requests, keep=("path",)).filter(~F.col("valid")).select("req_id", "path")
 
 
-def _valid(parsed: DataFrame, kind: str) -> DataFrame:
+def valid_requests(parsed: DataFrame, kind: str) -> DataFrame:
+    """Parsed requests of one kind that can be answered."""
     return parsed.filter(F.col("valid") & (F.col("kind") == F.lit(kind)))
 
 
@@ -60,7 +62,7 @@ def request_minutes(parsed: DataFrame) -> DataFrame:
     only then expanded minute by minute, so a request spanning years never
     becomes one huge array inside a single task.
     """
-    req = _valid(parsed, "timeline").filter(F.col("start") <= F.col("end"))
+    req = valid_requests(parsed, "timeline").filter(F.col("start") <= F.col("end"))
     span = F.floor((F.unix_seconds("end") - F.unix_seconds("start")) / 60)
     chunks = req.select("req_id", "word", "start", "end", F.explode(
         F.sequence(F.lit(0).cast("long"), F.floor(span / RANGE_CHUNK_MINUTES).cast("long"))).alias("__chunk"))
@@ -72,21 +74,39 @@ def request_minutes(parsed: DataFrame) -> DataFrame:
         F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
 
 
-def _word_minute_counts(cube: DataFrame, words: DataFrame) -> DataFrame:
-    needed = cube.join(words.select("word").distinct(), "word", "left_semi")
-    return needed.groupBy("word", "minute").agg(F.sum("n").alias("__n"))
-
-
 def answer_timeline_requests(parsed: DataFrame, cube: DataFrame) -> DataFrame:
     """One row per valid timeline request and minute of its range, zeros included."""
     minutes = request_minutes(parsed)
-    counts = _word_minute_counts(cube, minutes)
+    counts = cube.groupBy("word", "minute").agg(F.sum("n").alias("__n"))
     return minutes.join(counts, ["word", "minute"], "left").select(
         "req_id", "word", "minute", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n"))
 
 
+def answer_total_requests(parsed: DataFrame, cube: DataFrame) -> DataFrame:
+    """The total of every valid timeline request, without a row for each minute of its range.
+
+    Uses of a word are added up in order of time; a range's total is the difference of two points of that sum.  A
+    reversed range has total 0.
+    """
+    requests = valid_requests(parsed, "timeline")
+    bounds = F.array(F.struct(F.col("end").alias("minute"), F.lit(1).alias("sign")),
+                     F.struct((F.col("start") - F.expr("INTERVAL 1 MINUTE")).alias("minute"), F.lit(-1).alias("sign")))
+    asked = requests.where("start <= end").select("req_id", "word", F.inline(bounds))
+    counts = cube.groupBy("word", "minute").agg(F.sum("n").alias("n"))
+    running = accumulate(counts.unionByName(asked, allowMissingColumns=True), ["word"], "minute", "n", "total")
+    totals = running.where("req_id IS NOT NULL").groupBy("req_id").agg(F.sum(F.col("sign") * F.col("total")).alias("total"))
+    return requests.join(totals, "req_id", "left").select(
+        "req_id", "word", "start", "end", F.coalesce("total", F.lit(0)).cast("long").alias("n"))
+
+
+def asked_days(parsed: DataFrame, kind: str) -> DataFrame:
+    """(word, day) for every day that valid requests of a kind ask about."""
+    requests = valid_requests(parsed, kind).where("start <= end")
+    return requests.select("word", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day")).distinct()
+
+
 def map_requests(parsed: DataFrame) -> DataFrame:
-    return _valid(parsed, "map").select("req_id", "word", F.col("start").alias("minute"))
+    return valid_requests(parsed, "map").select("req_id", "word", F.col("start").alias("minute"))
 
 
 def answer_map_requests(parsed: DataFrame, cube: DataFrame) -> DataFrame:
@@ -103,7 +123,7 @@ def timeline_replies(parsed: DataFrame, answers: DataFrame) -> DataFrame:
     A reversed range gives a reply with total 0 and empty lists.  Each reply
     collects one element per minute of its own range.
     """
-    req = _valid(parsed, "timeline").select("req_id", "word", "start", "end")
+    req = valid_requests(parsed, "timeline").select("req_id", "word", "start", "end")
     agg = answers.groupBy("req_id").agg(F.sort_array(F.collect_list(F.struct("minute", "n"))).alias("__pts"))
     pts = F.coalesce(F.col("__pts"), F.array().cast("array<struct<minute:timestamp,n:bigint>>"))
     return req.join(agg, "req_id", "left").select(

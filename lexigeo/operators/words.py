@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexigeo.functions.text import (MIN_WORD_LENGTH, clean_text, compat_word_array, kept_words,
-                                    strip_affixes)
+from lexigeo.functions.text import (MIN_WORD_LENGTH, WHITESPACE_CLASS, clean_text, compat_word_array,
+                                    post_word_array, strip_affixes)
 
 
 def clean_post_text(posts: DataFrame, key: Sequence[str] = ("post_id",), text: str = "text") -> DataFrame:
@@ -22,22 +22,21 @@ def strip_word_affixes(cleaned: DataFrame, key: Sequence[str] = ("post_id",), co
 
 
 def explode_words(df: DataFrame, text: str = "text", keep: Sequence[str] = (),
-                  min_length: int = MIN_WORD_LENGTH, with_pos: bool = False) -> DataFrame:
+                  min_length: int = MIN_WORD_LENGTH, with_place: bool = False) -> DataFrame:
     """One row per kept word occurrence of ``text``, carrying the ``keep`` columns.
 
-    Repeats count and there is no stop-word list.  ``pos`` numbers the kept
-    words from 1 in text order.
+    Repeats count and there is no stop-word list.  ``place`` tells occurrences of one text apart.  Short
+    pieces are dropped after the text is split, which Spark compiles, unlike a filter on the list.
     """
-    words = kept_words(strip_affixes(clean_text(F.col(text))), min_length)
-    if with_pos:
-        return df.select(*keep, F.posexplode(words).alias("pos", "word")).withColumn(
-            "pos", (F.col("pos") + 1).cast("int"))
-    return df.select(*keep, F.explode(words).alias("word"))
+    pieces = F.split(strip_affixes(clean_text(F.col(text))), WHITESPACE_CLASS + "+")
+    words = F.posexplode(pieces).alias("place", "word") if with_place else F.explode(pieces).alias("word")
+    return df.select(*keep, words).where(F.length("word") >= min_length)
 
 
 def post_words(posts: DataFrame, key: Sequence[str] = ("post_id",), text: str = "text") -> DataFrame:
-    """(key, pos, word) for every kept word of every post."""
-    return explode_words(posts, text=text, keep=key, with_pos=True).select(*key, "pos", "word")
+    """(key, pos, word) for every kept word of every post, numbered from 1 in text order."""
+    words = F.posexplode(post_word_array(F.col(text))).alias("pos", "word")
+    return posts.select(*key, words).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
 def compat_message_words(messages: DataFrame) -> DataFrame:

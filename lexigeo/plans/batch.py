@@ -24,7 +24,7 @@ from lexigeo.operators.geo import cell_centres, check_coordinates, geotag, valid
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.points_csv import write_points
 from lexigeo.sources.message_log import write_messages
-from lexigeo.sources.tables import read_table
+from lexigeo.sources.tables import read_table, written
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,17 +42,22 @@ def _located_posts(spark, data_dir) -> DataFrame:
     return posts.select("post_id", "lat", "lon").dropDuplicates(["post_id"])
 
 
-def _published(df: DataFrame, name: str) -> DataFrame:
-    """Write a table under the work folder and return what was written."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def message_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.message_word_cube(_t(spark, data_dir, "messages"))
 
 
+def word_uses(spark: SparkSession, data_dir: str, asked: DataFrame | None = None) -> DataFrame:
+    """The same cube, planned for questions about few words."""
+    return C.message_word_uses(_t(spark, data_dir, "messages"), asked)
+
+
+def _asked_uses(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The counts that valid requests of a kind ask for: of their words, and in the one minute of a map."""
+    parsed = _parsed_requests(spark, data_dir)
+    asked = R.map_requests(parsed).drop("req_id") if kind == "map" else R.valid_requests(parsed, kind).select("word")
+    return word_uses(spark, data_dir, asked)
+
+
 def message_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.message_cells(_t(spark, data_dir, "messages"))
 
@@ -78,7 +83,7 @@ def parse_messages(spark, data_dir):
 
 def quarantine_messages(spark, data_dir):
     """Messages that cannot be counted, written to a table of their own."""
-    return _published(M.quarantine_messages(_t(spark, data_dir, "messages")).distinct(), "quarantined-messages")
+    return written(M.quarantine_messages(_t(spark, data_dir, "messages")).distinct(), "quarantined-messages")
 
 
 def quarantine_summary(spark, data_dir):
@@ -136,7 +141,7 @@ def encode_posts(spark, data_dir):
 def produce_messages(spark, data_dir):
     """Messages for posts without coordinates, published as lines to a new folder."""
     messages = PO.produce_messages(_t(spark, data_dir, "posts"), _t(spark, data_dir, "places"))
-    messages = _published(messages, "assigned-messages")
+    messages = written(messages, "assigned-messages")
     write_messages(messages, new_work_dir(spark, "produced-messages"), format="text")
     return messages
 
@@ -208,32 +213,32 @@ def heat_intensity_job(spark, data_dir):
 
 def word_cell_minute_top_cells(spark, data_dir):
     """Every cell that used the word in the range, numbered from the largest count: the legend of its map."""
-    return Q.top_cells(message_cube(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
+    return Q.top_cells(word_uses(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
 
 
 # queries over the exact cube ----------------------------------------------
 
 def word_timeline(spark, data_dir):
-    return Q.word_timeline(message_cube(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
+    return Q.word_timeline(word_uses(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
 
 
 def word_total(spark, data_dir):
-    return Q.word_total(message_cube(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
+    return Q.word_total(word_uses(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
 
 
 def word_timeline_in_cells(spark, data_dir):
     places = _t(spark, data_dir, "places").filter(F.col("slot").isin(list(P.VENUE_SLOTS)))
     cells = geotag(places.select("lat", "lon")).select("cell")
-    return Q.word_timeline(message_cube(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END, cells=cells)
+    return Q.word_timeline(word_uses(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END, cells=cells)
 
 
 def word_cell_counts(spark, data_dir):
-    return Q.word_cell_counts(message_cube(spark, data_dir), message_registry(spark, data_dir), P.WORD,
+    return Q.word_cell_counts(word_uses(spark, data_dir), message_registry(spark, data_dir), P.WORD,
                               P.RANGE_START, P.RANGE_END)
 
 
 def word_map(spark, data_dir):
-    return Q.word_map(message_cube(spark, data_dir), P.WORD, P.MAP_MINUTE)
+    return Q.word_map(word_uses(spark, data_dir), P.WORD, P.MAP_MINUTE)
 
 
 def expand_points(spark, data_dir):
@@ -256,7 +261,7 @@ def probe_grid(spark, data_dir):
 
 
 def merge_results(spark, data_dir):
-    cube = message_cube(spark, data_dir)
+    cube = word_uses(spark, data_dir)
     first = Q.word_timeline(cube, P.WORD, P.RANGE_START, P.RANGE_END)
     second = Q.word_timeline(cube, P.SECOND_WORD, P.SECOND_START, P.SECOND_END)
     return Q.merge_results(first, second)
@@ -278,27 +283,32 @@ def rejected_requests(spark, data_dir):
 
 def _report_rejects(spark, data_dir) -> None:
     """Write the requests that cannot be answered beside the answers."""
-    _published(rejected_requests(spark, data_dir), "rejected-requests")
+    written(rejected_requests(spark, data_dir), "rejected-requests")
 
 
 def answer_timeline_requests(spark, data_dir):
     _report_rejects(spark, data_dir)
-    return R.answer_timeline_requests(_parsed_requests(spark, data_dir), message_cube(spark, data_dir))
+    return R.answer_timeline_requests(_parsed_requests(spark, data_dir), _asked_uses(spark, data_dir, "timeline"))
+
+
+def answer_total_requests(spark, data_dir):
+    """How often each timeline request's word was used in its whole range."""
+    return R.answer_total_requests(_parsed_requests(spark, data_dir), _asked_uses(spark, data_dir, "timeline"))
 
 
 def answer_map_requests(spark, data_dir):
     _report_rejects(spark, data_dir)
-    return R.answer_map_requests(_parsed_requests(spark, data_dir), message_cube(spark, data_dir))
+    return R.answer_map_requests(_parsed_requests(spark, data_dir), _asked_uses(spark, data_dir, "map"))
 
 
 def timeline_request_replies(spark, data_dir):
     parsed = _parsed_requests(spark, data_dir)
-    answers = R.answer_timeline_requests(parsed, message_cube(spark, data_dir))
+    answers = R.answer_timeline_requests(parsed, _asked_uses(spark, data_dir, "timeline"))
     return R.timeline_replies(parsed, answers)
 
 
 def heat_map_requests(spark, data_dir):
-    return R.heat_map_requests(_parsed_requests(spark, data_dir), message_cube(spark, data_dir), zoom=P.ZOOM)
+    return R.heat_map_requests(_parsed_requests(spark, data_dir), _asked_uses(spark, data_dir, "map"), zoom=P.ZOOM)
 
 
 # sketch-backed -------------------------------------------------------------
@@ -316,7 +326,7 @@ def sketch_error_report(spark, data_dir):
 def _query_sketch(spark, data_dir) -> DataFrame:
     """The sketch that questions are answered from: wide, and counting areas as well as cells."""
     spec = S.SketchSpec.for_error(width=S.QUERY_WIDTH)
-    return _published(S.build_sketch(S.with_areas(message_cube(spark, data_dir)), spec), "query-sketch")
+    return written(S.build_sketch(S.with_areas(message_cube(spark, data_dir)), spec), "query-sketch")
 
 
 def word_timeline_sketch(spark, data_dir):
@@ -339,7 +349,7 @@ def word_cell_counts_sketch(spark, data_dir):
 def word_map_sketch(spark, data_dir):
     minute = Q.minute_spine(spark, P.MAP_MINUTE, P.MAP_MINUTE)
     asked = minute.select(Q.query_word(P.WORD).alias("word"), "minute")
-    found = S.cells_in_sketch(asked, _query_sketch(spark, data_dir), _published(message_registry(spark, data_dir), "cells"))
+    found = S.cells_in_sketch(asked, _query_sketch(spark, data_dir), written(message_registry(spark, data_dir), "cells"))
     return cell_centres(found).select("cell", "lat", "lon", "n")
 
 
@@ -349,7 +359,7 @@ def answer_timeline_requests_sketch(spark, data_dir):
 
 def answer_map_requests_sketch(spark, data_dir):
     return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _query_sketch(spark, data_dir),
-                                        _published(message_registry(spark, data_dir), "cells"))
+                                        written(message_registry(spark, data_dir), "cells"))
 
 
 def timeline_request_replies_sketch(spark, data_dir):
@@ -371,28 +381,28 @@ def merge_sketches(spark, data_dir):
 
 def local_words(spark, data_dir):
     """The words most typical of each part of the city, from posts whose place is real."""
-    counts = _published(I.area_word_counts(_t(spark, data_dir, "posts")), "area-words")
+    counts = written(I.area_word_counts(_t(spark, data_dir, "posts")), "area-words")
     everywhere = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return I.most_typical(counts, everywhere, "area", "word", "word_no")
 
 
 def related_words(spark, data_dir):
     """For every word asked for, the words found with it most often: suggestions for further searches."""
-    sets = _published(I.post_word_sets(_t(spark, data_dir, "posts")), "post-words")
-    asked = _published(_parsed_requests(spark, data_dir).where("valid").select("word").distinct(), "asked-words")
-    together = _published(I.companion_counts(sets, asked), "companion-words")
+    sets = written(I.post_word_sets(_t(spark, data_dir, "posts")), "post-words")
+    asked = written(_parsed_requests(spark, data_dir).where("valid").select("word").distinct(), "asked-words")
+    together = written(I.companion_counts(sets, asked), "companion-words")
     alone = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return I.most_typical(together.withColumnRenamed("other", "related"), alone, "word", "related", "related_no")
 
 
 def trending_words(spark, data_dir):
     """The words that rose most each hour, by how many different people use them."""
-    return I.trending_words(_published(I.hourly_word_users(_t(spark, data_dir, "posts")), "hourly-words"))
+    return I.trending_words(written(I.hourly_word_users(_t(spark, data_dir, "posts")), "hourly-words"))
 
 
 def late_message_report(spark, data_dir):
     """What each lateness limit of a streamed count would lose."""
-    return I.late_message_report(_published(I.message_arrivals(_t(spark, data_dir, "messages")), "arrivals"))
+    return I.late_message_report(written(I.message_arrivals(_t(spark, data_dir, "messages")), "arrivals"))
 
 
 def outdated_request_answers(spark, data_dir):

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexigeo.plans import params as P
 from lexigeo.functions.timefmt import ts_literal
+from lexigeo.operators import requests as R
 from lexigeo.operators.queries import word_timeline
 from lexigeo.operators.sketch import SketchSpec
 from lexigeo.session import new_work_dir, use_utc
@@ -84,6 +85,24 @@ def kept_store_timeline(spark, data_dir):
     return spark.read.schema("stage INT, minute TIMESTAMP, n BIGINT").parquet(f"{root}/answers")
 
 
+def _kept_answers(spark, data_dir, kind, answer) -> DataFrame:
+    """Answer all requests of a kind from the compacted store, reading only the days and words they ask about."""
+    store = ingest_log(spark, _message_stream(spark, data_dir), f"kept-{kind}-answers")
+    store.compact()
+    parsed = R.parse_request_paths(read_table(spark, data_dir, "request_log"))
+    return answer(parsed, store.read_asked(R.asked_days(parsed, kind)))
+
+
+def kept_timeline_answers(spark, data_dir):
+    """The answers to all timeline requests, from the counts that the ingest keeps."""
+    return _kept_answers(spark, data_dir, "timeline", R.answer_timeline_requests)
+
+
+def kept_map_answers(spark, data_dir):
+    """The answers to all map requests, from the counts that the ingest keeps."""
+    return _kept_answers(spark, data_dir, "map", R.answer_map_requests)
+
+
 def compact_cube_store(spark, data_dir):
     store = ingest_log(spark, _message_stream(spark, data_dir), "compact-cube-store")
     store.compact()

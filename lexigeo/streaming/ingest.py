@@ -4,7 +4,7 @@ Every micro-batch is handled by :func:`write_batch`: it drops replayed
 deliveries (copies inside the batch, and positions already counted by an
 earlier committed batch), classifies and parses every message once, geotags
 valid ones once, and writes the batch's cube delta, quarantine, new cells,
-sketch counters and counted positions, then commits.  The batch is persisted
+sketch counters and the ranges of all positions counted so far, then commits.  The batch is persisted
 for those writes and released afterwards.
 """
 
@@ -17,23 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lexigeo.functions.timefmt import minute_of
 from lexigeo.operators.cube import word_cube
 from lexigeo.operators.geo import geotag
+from lexigeo.operators.intervals import merge_ranges, outside_ranges, position_ranges
 from lexigeo.operators.messages import POSITION, classify_messages, dedupe_replayed_messages
 from lexigeo.operators.sketch import SketchSpec, build_sketch
 from lexigeo.operators.words import explode_words
 from lexigeo.streaming.store import CountStore
 
 
-def _position_filter(batch: DataFrame):
-    """Offset ranges of the batch per log partition, as a predicate for the positions ledger."""
-    ranges = batch.groupBy("log_partition").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"))
-    cond = F.lit(False)
-    for r in ranges.collect():  # one row per log partition present in the batch
-        if r["log_partition"] is None:
-            continue
-        cond = cond | ((F.col("log_partition") == r["log_partition"]) & F.col("log_offset").between(r["lo"], r["hi"]))
-    return cond
-
-
 def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: SketchSpec | None = None,
                 dedupe: bool = True, precision: int = 12) -> None:
     """Count one micro-batch into the store and commit it; safe to run again for the same batch."""
@@ -42,8 +32,7 @@ def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: Sketch
         batch = dedupe_replayed_messages(batch).persist()
         held.append(batch)
         if batch_id > 0:  # batch 0 has no earlier batch whose positions it could repeat
-            seen = store.positions(before=batch_id).filter(_position_filter(batch))
-            batch = batch.join(seen, POSITION, "left_anti")
+            batch = outside_ranges(batch, store.counted_ranges(before=batch_id))
     classified = geotag(classify_messages(batch), precision=precision).persist()
     held.append(classified)
     try:
@@ -60,7 +49,10 @@ def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: Sketch
                              batch_id)
             store.write_spec(spec, batch_id)
         if dedupe:
-            store.write_part(classified.select(*POSITION), "positions", "batch_id", batch_id, sort=POSITION)
+            counted = position_ranges(classified)
+            if batch_id > 0:
+                counted = merge_ranges(counted.unionByName(store.counted_ranges(before=batch_id)))
+            store.write_part(counted, "positions", "batch_id", batch_id)
         store.commit_batch(batch_id)
     finally:
         for df in held:

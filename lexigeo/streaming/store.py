@@ -12,9 +12,9 @@ Tables under the store root:
 ``cells``         (cell) per batch: the registry, which only grows
 ``sketch_deltas`` (d, bucket, n) per batch, when a sketch is kept
 ``sketch_spec``   (depth, width, seed, hash) of each batch's sketch
-``positions``     (log_partition, log_offset) counted per batch
+``positions``     (log_partition, first_offset, last_offset) of all positions counted up to and including a batch
 ``commits``       (batch_id, committed_at)
-``cube``          consolidated cube, one folder ``day=D/version=V`` per day and compaction
+``cube``          consolidated cube, one folder ``day=D/version=V/part=P`` per day, compaction and hash of the word
 ``cube_days``     (day, day_version) per committed version: the folder holding each day
 ``cube_commits``  (version, merged batch_id) for every committed version
 
@@ -26,7 +26,7 @@ interrupted before its commit is redone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -34,21 +34,26 @@ from lexigeo.functions.timefmt import minute_floor, ts_literal
 from lexigeo.operators.cube import CUBE_KEY
 from lexigeo.operators.sketch import SketchSpec, with_spec
 
-#: Tasks and files that a compaction splits each day into, by word.
-FILES_PER_DAY = 16
+#: Parts, each a folder, that a compaction splits each day into, by word.
+PARTS_PER_DAY = 16
 
 CUBE_DELTA_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, batch_id BIGINT"
 QUARANTINE_SCHEMA = "log_partition INT, log_offset BIGINT, value STRING, reason STRING, batch_id BIGINT"
 CELLS_SCHEMA = "cell STRING, batch_id BIGINT"
 SKETCH_SCHEMA = "d INT, bucket BIGINT, n BIGINT, batch_id BIGINT"
-POSITIONS_SCHEMA = "log_partition INT, log_offset BIGINT, batch_id BIGINT"
+POSITIONS_SCHEMA = "log_partition INT, first_offset BIGINT, last_offset BIGINT"
 COMMITS_SCHEMA = "committed_at TIMESTAMP, batch_id BIGINT"
 SPEC_SCHEMA = "depth INT, width INT, seed BIGINT, hash STRING, batch_id BIGINT"
-CUBE_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, day DATE, version BIGINT"
+CUBE_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, day DATE, version BIGINT, part INT"
 CUBE_COMMITS_SCHEMA = "merged_batch BIGINT, version BIGINT"
 CUBE_DAYS_SCHEMA = "day DATE, day_version BIGINT, version BIGINT"
 
 
+def word_part(word: str = "word") -> Column:
+    """The part of a day's folder that holds a word."""
+    return F.pmod(F.xxhash64(word), F.lit(PARTS_PER_DAY)).cast("int")
+
+
 class CountStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -97,11 +102,13 @@ class CountStore:
         """Every cell seen in committed batches."""
         return self.committed("cells", CELLS_SCHEMA).select("cell").distinct()
 
-    def positions(self, before: int | None = None) -> DataFrame:
-        pos = self.committed("positions", POSITIONS_SCHEMA)
+    def counted_ranges(self, before: int | None = None) -> DataFrame:
+        """Ranges of all log positions counted so far, or before a batch; the last commit's folder holds them all."""
+        commits = self.commits()
         if before is not None:
-            pos = pos.filter(F.col("batch_id") < before)
-        return pos.select("log_partition", "log_offset")
+            commits = commits.where(F.col("batch_id") < before)
+        last = commits.agg(F.max("batch_id").alias("last")).first()["last"]
+        return self._read(f"positions/batch_id={last}", POSITIONS_SCHEMA)
 
     def write_spec(self, spec: SketchSpec, batch_id: int) -> None:
         row = self.spark.createDataFrame([(spec.depth, spec.width, spec.seed, spec.hash)],
@@ -185,6 +192,21 @@ class CountStore:
         both = self.consolidated(version, start, end).unionByName(deltas.select(*CUBE_KEY, "n"))
         return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
 
+    def read_asked(self, asked: DataFrame) -> DataFrame:
+        """The counts of the words and days in ``asked`` ``(word, day)``.
+
+        Which folders those are is found while the query runs: of the consolidated cube, only the days and word parts
+        asked for are opened.  Their list has at most one row per day and part, so it is broadcast.
+        """
+        version = self.latest_version()
+        places = asked.select("day", word_part().alias("part")).distinct()
+        days = self.cube_days(version).select("day", F.col("day_version").alias("version"))
+        cube = self._read("cube", CUBE_SCHEMA).join(F.broadcast(places), ["day", "part"], "left_semi")
+        kept = cube.join(days, ["day", "version"], "left_semi").select(*CUBE_KEY, "n")
+        both = kept.unionByName(self.unmerged_deltas(version).select(*CUBE_KEY, "n"))
+        both = both.join(asked.select("word").distinct(), "word", "left_semi")
+        return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+
     def compact(self) -> int | None:
         """Merge committed deltas into a new consolidated version; returns the current version.
 
@@ -206,9 +228,9 @@ class CountStore:
         merged = (old.select(*CUBE_KEY, "n").unionByName(fresh.select(*CUBE_KEY, "n"))
                   .groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")))
         out = (merged.withColumn("day", F.to_date("minute")).withColumn("version", F.lit(target).cast("long"))
-               .repartition("day", F.pmod(F.xxhash64("word"), F.lit(FILES_PER_DAY))).sortWithinPartitions("word", "minute"))
+               .withColumn("part", word_part()).repartition("day", "part").sortWithinPartitions("day", "part", "word", "minute"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "version").parquet(self.path("cube")))
+         .partitionBy("day", "version", "part").parquet(self.path("cube")))
         kept = self.cube_days(version).join(touched, "day", "left_anti")
         days = kept.unionByName(touched.select("day", F.lit(target).cast("long").alias("day_version")))
         self.write_part(days, "cube_days", "version", target)
