@@ -11,6 +11,8 @@ five bits indexes the base-32 alphabet.  A lower precision is a prefix.
 
 from __future__ import annotations
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,34 +68,8 @@ def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _axis_index(x: Column, low: float, high: float, bits: int) -> Column:
-    """Index of the bisection interval holding x, exactly as repeated halving gives it."""
-    cells = 1 << bits
-    step = (high - low) / cells  # a power-of-two fraction of the span, exact in binary
-    q0 = F.floor((x - F.lit(low)) / F.lit(step))
-    lower_edge = F.lit(low) + q0.cast("double") * F.lit(step)
-    upper_edge = F.lit(low) + (q0 + 1).cast("double") * F.lit(step)
-    q = (F.when(x < lower_edge, q0 - 1).when(x >= upper_edge, q0 + 1).otherwise(q0))
-    return F.least(F.greatest(q, F.lit(0)), F.lit(cells - 1)).cast("long")
-
-
-def _interleaved_digit(qx: Column, qy: Column, i: int, lon_bits: int, lat_bits: int) -> Column:
-    """Value of geohash character i: bits 5i..5i+4 of the interleaved stream, longitude first.
-
-    Stream bit k is longitude bit k/2 when k is even and latitude bit k/2 when
-    odd, both counted from the most significant bit.
-    """
-    value = F.lit(0).cast("long")
-    for j in range(5):
-        k = 5 * i + j
-        q, bits = (qx, lon_bits) if k % 2 == 0 else (qy, lat_bits)
-        bit = F.shiftright(q, bits - 1 - k // 2).bitwiseAND(F.lit(1))
-        value = value + F.shiftleft(bit, 4 - j)
-    return value
-
-
 def _index_sql(x: str, low: float, high: float, bits: int) -> str:
-    """SQL of the bisection index of x (see ``_axis_index``)."""
+    """SQL of the index of the bisection interval holding x, exactly as repeated halving gives it."""
     step = repr((high - low) / (1 << bits))
     q0 = f"floor(({x} - ({low})) / {step})"
     return (f"CAST(least(greatest(CASE WHEN {x} < ({low}) + {q0} * {step} THEN {q0} - 1 "
@@ -125,30 +101,9 @@ def geohash_sql(lat: str, lon: str, precision: int = 12) -> str:
             f"THEN get(transform(array({indices}), q -> concat({', '.join(chars)})), 0) END), 0)")
 
 
-def geohash(lat: Column | str, lon: Column | str, precision: int = 12) -> Column:
-    """The geohash cell of (lat, lon) at the given precision; null for invalid points.
-
-    Column names build the expression from SQL text in one call; Column
-    arguments build the same expression through the Column API.
-    """
-    if isinstance(lat, str) and isinstance(lon, str):
-        return F.expr(geohash_sql(f"`{lat}`", f"`{lon}`", precision))
-    if not 1 <= precision <= MAX_PRECISION:
-        raise ValueError(f"geohash precision must be in 1..{MAX_PRECISION}, got {precision}")
-    lat, lon = (F.col(c) if isinstance(c, str) else c for c in (lat, lon))
-    lon_bits, lat_bits = axis_bits(precision)
-
-    def from_indices(q: Column) -> Column:
-        return F.concat(*[F.substring(F.lit(GEOHASH_ALPHABET),
-                                      (_interleaved_digit(q["x"], q["y"], i, lon_bits, lat_bits) + 1).cast("int"), 1)
-                          for i in range(precision)])
-
-    def from_point(p: Column) -> Column:
-        indices = F.struct(_axis_index(p["lon"], LON_LOW, LON_HIGH, lon_bits).alias("x"),
-                           _axis_index(p["lat"], LAT_LOW, LAT_HIGH, lat_bits).alias("y"))
-        return F.when(valid_coordinates(p["lat"], p["lon"]), let(indices, from_indices))
-
-    return let(F.struct(lat.alias("lat"), lon.alias("lon")), from_point)
+def geohash(lat: str, lon: str, precision: int = 12) -> Column:
+    """The geohash cell of the columns (lat, lon) at the given precision; null for invalid points."""
+    return F.expr(geohash_sql(f"`{lat}`", f"`{lon}`", precision))
 
 
 def cell_from_indices_sql(qx: str, qy: str, precision: int = 12) -> str:
@@ -187,6 +142,29 @@ def _with_long_geohash(df: DataFrame, lat: str, lon: str, precision: int, out: s
     return df.withColumn(out, F.expr(f"concat({', '.join(pieces)})")).drop(*made)
 
 
+def cell_name(x: int, y: int, precision: int) -> str:
+    """The cell with these longitude and latitude indices."""
+    x_bits, y_bits = axis_bits(precision)
+    bits = "".join(a + b for a, b in zip_longest(f"{x:0{x_bits}b}", f"{y:0{y_bits}b}", fillvalue=""))
+    return "".join(GEOHASH_ALPHABET[int(bits[i : i + 5], 2)] for i in range(0, len(bits), 5))
+
+
+def cells_covering(south: float, west: float, north: float, east: float, at_most: int = 32) -> list[str]:
+    """The smallest cells of one length, no more than ``at_most`` (32 or more), that cover a rectangle.
+
+    Every cell inside the rectangle begins with one of them.
+    """
+    for precision in range(MAX_PRECISION, 0, -1):
+        spans = []
+        for low, high, first, last, bits in ((LON_LOW, LON_HIGH, west, east, axis_bits(precision)[0]),
+                                             (LAT_LOW, LAT_HIGH, south, north, axis_bits(precision)[1])):
+            index = lambda v: min(max(int((v - low) / (high - low) * (1 << bits)), 0), (1 << bits) - 1)
+            spans.append(range(index(first), index(last) + 1))
+        if len(spans[0]) * len(spans[1]) <= at_most:
+            break
+    return [cell_name(x, y, precision) for x in spans[0] for y in spans[1]]
+
+
 def with_geohash(df: DataFrame, lat: str = "lat", lon: str = "lon", precision: int = 12,
                  out: str = "cell") -> DataFrame:
     """Add the geohash cell of (lat, lon); null for invalid points.
@@ -228,14 +206,15 @@ def _fold_digit(acc: Column, d: Column) -> Column:
 
 
 def with_cell_centre(df: DataFrame, cell: str = "cell", lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add the centre (lat, lon) of each geohash cell; null for invalid or over-long cells.
+    """Add the centre (lat, lon) of each geohash cell, of any length; null for what is no cell.
 
     The characters are folded back into the longitude and latitude indices,
-    and each centre is ``low + (index + 0.5) * step``, which is exact in binary.
+    and each centre is ``low + (index + 0.5) * step``, which is exact in binary up to 21 characters.
+    Characters beyond the 24th move the centre by less than a double can hold.
     """
     c = F.col(cell)
-    usable = is_valid_cell(c) & (F.length(c) <= MAX_PRECISION)
-    digits = F.transform(F.split(c, ""), lambda ch: (F.instr(F.lit(GEOHASH_ALPHABET), ch) - 1).cast("long"))
+    usable = is_valid_cell(c)
+    digits = F.transform(F.split(F.substring(c, 1, 2 * MAX_PRECISION), ""), lambda ch: (F.instr(F.lit(GEOHASH_ALPHABET), ch) - 1).cast("long"))
     start = F.struct(F.lit(0).cast("long").alias("qx"), F.lit(0).cast("long").alias("qy"), F.lit(0).alias("k"))
     folded = f"__{cell}_axes"
     df = df.withColumn(folded, F.when(usable, F.aggregate(digits, start, _fold_digit)))

@@ -18,7 +18,7 @@ from lexigeo.functions.timefmt import minute_label, parse_request_minute
 from lexigeo.operators.geo import cell_centres
 from lexigeo.operators.heat import heat_grid, heat_intensity, project_points
 from lexigeo.operators.ordering import accumulate
-from lexigeo.operators.sketch import cells_in_sketch, estimate_counts
+from lexigeo.operators.sketch import cells_in_sketches, estimate_counts
 
 TIMELINE_PATH = r"^/search/([^/]*)/([^/]*)/([^/]*)\z"
 MAP_PATH = r"^/search1/([^/]*)/([^/]*)\z"
@@ -151,7 +151,7 @@ def heat_maps(answers: DataFrame, zoom: int = 10, radius: int = 100, blur: int =
 
 
 def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame) -> DataFrame:
-    """Timeline answers from a sketch that also counts areas (see :func:`lexigeo.operators.sketch.with_areas`).
+    """Timeline answers from a sketch of the whole world's counts (see :func:`lexigeo.operators.sketch.area_sketches`).
 
     Every distinct (word, minute) is looked up once, for the whole world, however many
     requests share it and however many cells there are.
@@ -163,8 +163,8 @@ def answer_timeline_requests_sketch(parsed: DataFrame, sketch: DataFrame) -> Dat
         "req_id", "word", "minute", F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("n"))
 
 
-def answer_map_requests_sketch(parsed: DataFrame, sketch: DataFrame, registry: DataFrame) -> DataFrame:
-    """Map answers from such a sketch: registry cells with a positive estimate, found area by area."""
+def answer_map_requests_sketch(parsed: DataFrame, sketches: dict[int, DataFrame], registry: DataFrame) -> DataFrame:
+    """Map answers from sketches of areas: registry cells with a positive estimate, found area by area."""
     req = map_requests(parsed)
-    found = cells_in_sketch(req.select("word", "minute").distinct(), sketch, registry)
+    found = cells_in_sketches(req.select("word", "minute").distinct(), sketches, registry)
     return cell_centres(req.join(found, ["word", "minute"])).select("req_id", "word", "cell", "lat", "lon", "n")

@@ -17,21 +17,24 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigeo.operators.cube import CUBE_KEY, count_key_col
+from lexigeo.sources.tables import written
 
 HASHES = ("md5", "xxhash64")
 # Sketches up to this many counters are broadcast to probe joins.
 BROADCAST_COUNTERS_LIMIT = 4_000_000
 SPEC_KEY = "count_min_sketch"
-#: Geohash lengths of the areas that a sketch can count besides cells; the empty one is the whole world.
-AREA_LENGTHS = (0, 2, 4, 6, 8)
-#: Width of sketches that answer questions: wide enough for small counts.
-QUERY_WIDTH = 262_144
+#: Geohash lengths of the areas that questions are answered from: the whole world, areas within it, and cells.
+WORLD, CELL = 0, 12
+AREA_LENGTHS = (WORLD, 2, 4, 6, 8, CELL)
+#: Counters in each row of a sketch for every key that it holds; a missing key then seldom meets seven others.
+COUNTERS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,11 @@ class SketchSpec:
         d = int(math.ceil(-math.log(1.0 - confidence) / math.log(2.0)))
         return cls(depth=d, width=max(w, width or 0), seed=seed, hash=hash)
 
+    @classmethod
+    def for_keys(cls, keys: int) -> "SketchSpec":
+        """A sketch of the usual error, but wide enough to tell so many different keys from missing ones."""
+        return cls.for_error(width=COUNTERS_PER_KEY * keys)
+
     def metadata(self) -> dict:
         return {SPEC_KEY: json.dumps(asdict(self), sort_keys=True)}
 
@@ -128,29 +136,29 @@ def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None
     return joined.groupBy(*key_cols).agg(F.min(F.coalesce(F.col("__c"), F.lit(0))).cast("long").alias("n"))
 
 
-def with_areas(cube: DataFrame) -> DataFrame:
-    """The cube's counts for every cell and for the areas around it, up to the whole world.
+def area_sketches(cube: DataFrame, lengths: Sequence[int] = AREA_LENGTHS) -> dict[int, DataFrame]:
+    """A sketch of the cube's counts for each length of area: the cells cut to so many characters.
 
-    A sketch of this answers a question about a word and minute without trying
-    every cell: an area without uses holds no cell with any.
+    Each is as wide as its estimated number of different keys asks for, so that small counts stand out at any
+    size of the cube.  With areas, a question about a word and minute need not try every cell.
     """
-    areas = F.array_distinct(F.array(*[F.substring("cell", 1, n) for n in AREA_LENGTHS], F.col("cell")))
-    every = cube.select("word", F.explode(areas).alias("cell"), "minute", "n")
-    return every.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+    part = {n: F.substring("cell", 1, n) for n in lengths}
+    sizes = cube.agg(*[F.approx_count_distinct(F.xxhash64("word", c, "minute")) for c in part.values()]).first()
+    return {n: written(build_sketch(cube.withColumn("cell", c), SketchSpec.for_keys(size)), f"sketch-{n}")
+            for (n, c), size in zip(part.items(), sizes)}
 
 
-def cells_in_sketch(asked: DataFrame, sketch: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registry cells in which the sketch has uses of each asked (word, minute), with the estimates.
+def cells_in_sketches(asked: DataFrame, sketches: dict[int, DataFrame], registry: DataFrame) -> DataFrame:
+    """Registry cells in which the sketches have uses of each asked (word, minute), with the estimates.
 
-    Starts from the whole world and looks into the parts of an area only where the
+    Starts from the largest areas and looks into the parts of an area only where the
     area's own estimate is positive.
     """
-    found = estimate_counts(asked.withColumn("cell", F.lit("")), sketch).filter("n > 0")
-    for above, below in zip(AREA_LENGTHS, (*AREA_LENGTHS[1:], None)):
-        part = F.col("cell") if below is None else F.substring("cell", 1, below)
-        parts = registry.select(F.substring("cell", 1, above).alias("area"), part.alias("cell")).distinct()
+    above, found = 0, asked.withColumn("cell", F.lit(""))
+    for length, sketch in sorted(sketches.items()):
+        parts = registry.select(F.substring("cell", 1, above).alias("area"), F.substring("cell", 1, length).alias("cell")).distinct()
         inside = found.select("word", "minute", F.col("cell").alias("area")).join(parts, "area")
-        found = estimate_counts(inside, sketch).filter("n > 0")
+        above, found = length, estimate_counts(inside, sketch).where("n > 0")
     return found
 
 

@@ -20,7 +20,7 @@ from lexigeo.operators import queries as Q
 from lexigeo.operators import requests as R
 from lexigeo.operators import sketch as S
 from lexigeo.operators import words as W
-from lexigeo.operators.geo import cell_centres, check_coordinates, geotag, validate_cell_strings
+from lexigeo.operators.geo import cell_centres, check_cells, check_coordinates, geotag, validate_cell_strings
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.points_csv import write_points
 from lexigeo.sources.message_log import write_messages
@@ -211,6 +211,29 @@ def heat_intensity_job(spark, data_dir):
     return H.heat_intensity(heat_grid_job(spark, data_dir), zoom=P.ZOOM, keep_weight=False)
 
 
+def heat_layers(spark, data_dir):
+    """The heat map of all located posts at every zoom level, ready for the map page to load."""
+    return H.heat_layers(check_coordinates(_located_posts(spark, data_dir), on_invalid="drop"))
+
+
+def heat_map_in_view(spark, data_dir):
+    """Heat map of a word's uses in the map section around one place, after zooming in."""
+    places = _t(spark, data_dir, "places")
+    centre = places.where(F.col("slot") == P.VIEW_SLOT).first()
+    if centre is None:
+        raise ValueError(f"no place has slot {P.VIEW_SLOT}")
+    view = H.View.around(centre["lat"], centre["lon"], P.VIEW_ZOOM)
+    uses = C.post_word_cube(_t(spark, data_dir, "posts"), places).where(F.col("word") == Q.query_word(P.WORD))
+    cells = H.within_cells(uses, view.cells()).groupBy("cell").agg(F.sum("n").cast("long").alias("n"))
+    return H.heat_map(cell_centres(cells), view=view)
+
+
+def fine_cell_centres(spark, data_dir):
+    """The centre of every cell that posts have at a precision beyond the usual 12 characters."""
+    cells = check_cells(geotag_posts_fine(spark, data_dir).select("cell").distinct(), on_invalid="raise")
+    return cell_centres(cells).select("cell", "lat", "lon")
+
+
 def word_cell_minute_top_cells(spark, data_dir):
     """Every cell that used the word in the range, numbered from the largest count: the legend of its map."""
     return Q.top_cells(word_uses(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
@@ -323,16 +346,19 @@ def sketch_error_report(spark, data_dir):
     return S.sketch_error_report(cube, S.estimate_counts(cube.select(*C.CUBE_KEY), S.build_sketch(cube)))
 
 
-def _query_sketch(spark, data_dir) -> DataFrame:
-    """The sketch that questions are answered from: wide, and counting areas as well as cells."""
-    spec = S.SketchSpec.for_error(width=S.QUERY_WIDTH)
-    return written(S.build_sketch(S.with_areas(message_cube(spark, data_dir)), spec), "query-sketch")
+def _area_sketches(spark, data_dir, *lengths) -> dict[int, DataFrame]:
+    """The sketches that questions are answered from, one for each length of area."""
+    return S.area_sketches(written(message_cube(spark, data_dir), "counts-to-sketch"), lengths or S.AREA_LENGTHS)
+
+
+def _world_sketch(spark, data_dir) -> DataFrame:
+    return _area_sketches(spark, data_dir, S.WORLD)[S.WORLD]
 
 
 def word_timeline_sketch(spark, data_dir):
     minutes = Q.minute_spine(spark, P.RANGE_START, P.RANGE_END)
     asked = minutes.select(Q.query_word(P.WORD).alias("word"), F.lit("").alias("cell"), "minute")
-    return S.estimate_counts(asked, _query_sketch(spark, data_dir)).select("minute", "n").orderBy("minute")
+    return S.estimate_counts(asked, _world_sketch(spark, data_dir)).select("minute", "n").orderBy("minute")
 
 
 def word_total_sketch(spark, data_dir):
@@ -342,23 +368,23 @@ def word_total_sketch(spark, data_dir):
 
 def word_cell_counts_sketch(spark, data_dir):
     grid = Q.probe_grid(message_registry(spark, data_dir), P.WORD, P.RANGE_START, P.RANGE_END)
-    est = S.estimate_counts(grid.select(*C.CUBE_KEY), _query_sketch(spark, data_dir))
+    est = S.estimate_counts(grid.select(*C.CUBE_KEY), _area_sketches(spark, data_dir, S.CELL)[S.CELL])
     return cell_centres(est).select("cell", "lat", "lon", "minute", "n")
 
 
 def word_map_sketch(spark, data_dir):
     minute = Q.minute_spine(spark, P.MAP_MINUTE, P.MAP_MINUTE)
     asked = minute.select(Q.query_word(P.WORD).alias("word"), "minute")
-    found = S.cells_in_sketch(asked, _query_sketch(spark, data_dir), written(message_registry(spark, data_dir), "cells"))
+    found = S.cells_in_sketches(asked, _area_sketches(spark, data_dir), written(message_registry(spark, data_dir), "cells"))
     return cell_centres(found).select("cell", "lat", "lon", "n")
 
 
 def answer_timeline_requests_sketch(spark, data_dir):
-    return R.answer_timeline_requests_sketch(_parsed_requests(spark, data_dir), _query_sketch(spark, data_dir))
+    return R.answer_timeline_requests_sketch(_parsed_requests(spark, data_dir), _world_sketch(spark, data_dir))
 
 
 def answer_map_requests_sketch(spark, data_dir):
-    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _query_sketch(spark, data_dir),
+    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _area_sketches(spark, data_dir),
                                         written(message_registry(spark, data_dir), "cells"))
 
 

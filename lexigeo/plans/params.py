@@ -14,6 +14,8 @@ VENUE_SLOTS = (3, 7)              # place slots whose cells narrow a timeline
 COARSE_PRECISION = 6
 FINE_PRECISION = 16
 ZOOM = 10
+VIEW_SLOT = 7                     # the map section on screen: centred on this place, zoomed in
+VIEW_ZOOM = 15
 LATENESS = "3 hours"              # lateness limit of the watermarked window counts; messages are up to 2 hours late
 SECOND_DAY = "2025-06-14 00:00:00"  # when the second part of the log arrives
 KEPT_START = "2025-06-13 23:00"   # the range asked of the kept store

@@ -86,3 +86,12 @@ def test_check_coordinates_modes(spark):
     assert [r.post_id for r in check_coordinates(df, "drop").orderBy("post_id").collect()] == [1, 4, 5]
     with pytest.raises(Exception):
         check_coordinates(df, "raise").collect()
+
+
+def test_centres_of_long_cells(spark):
+    cells = ["ezs42", "ezs42e44yx9675pd", "u0qj1v2c3d4e5f6g7h8j9k0m1n2p3q4r", "a", ""]
+    got = cell_centres(spark.createDataFrame([(c,) for c in cells], "cell string")).collect()
+    assert (got[0].lat, got[0].lon) == (42.60498046875, -5.60302734375)
+    assert (got[1].lat, got[1].lon) == (42.59999999992033, -5.5999999998857675)
+    assert geotag(spark.createDataFrame([(got[2].lat, got[2].lon)], "lat double, lon double"), precision=18).first().cell == cells[2][:18]
+    assert got[3].lat is None and got[4].lon is None

@@ -1,8 +1,12 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from lexigeo.operators.heat import heat_grid, heat_intensity, heat_map, project_points, zoom_factor
+from lexigeo.functions.geohash import cells_covering
+from lexigeo.operators.geo import geotag
+from lexigeo.operators.heat import (View, heat_grid, heat_intensity, heat_layers, heat_map, project_points,
+                                    within_cells, zoom_factor)
 
 
 def test_projection_known_values(spark):
@@ -19,7 +23,7 @@ def test_projection_known_values(spark):
 
 def test_viewport_drops_far_points(spark):
     df = spark.createDataFrame([(47.39, 8.47), (10.0, 10.0)], "lat double, lon double")
-    assert project_points(df, zoom=10, viewport=(47.3, 8.4, 47.5, 8.6)).count() == 1
+    assert project_points(df, zoom=10, view=View.between(47.3, 8.4, 47.5, 8.6, zoom=10)).count() == 1
 
 
 def test_grid_conserves_weight_and_ignores_order(spark):
@@ -51,3 +55,46 @@ def test_heat_map_weights_counts(spark):
                               "lat double, lon double, n long")
     rows = heat_map(m).collect()
     assert sum(r.weight for r in rows) == 8
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scattered(spark, n=400):
+    rng = random.Random(8)
+    rows = [(47.38 + rng.gauss(0, 0.03), 8.52 + rng.gauss(0, 0.05), 1) for _ in range(n)] + [(47.4, 8.5, 1)] * 90
+    return spark.createDataFrame(rows + [(-89.9, -180.0, 1), (89.9, 180.0, 1)], "lat double, lon double, n long")
+
+
+def test_layers_equal_each_level_on_its_own(spark):
+    points = scattered(spark)
+    got = heat_layers(points).collect()
+    assert {r.zoom for r in got} == set(range(20))
+    for zoom in (0, 1, 7, 10, 15, 18, 19):
+        alone = heat_map(points, zoom=zoom).collect()
+        assert sorted(tuple(r)[1:] for r in got if r.zoom == zoom) == sorted(map(tuple, alone))
+
+
+def test_view_reads_only_cells_that_cover_it(spark, tmp_path):
+    view = View.around(47.39681, 8.477766, 15)
+    points = geotag(scattered(spark, 3000))
+    everything = heat_map(points, view=view).collect()
+    covered = within_cells(points, view.cells())
+    assert 0 < covered.count() < points.count() / 2
+    assert sorted(map(tuple, heat_map(covered, view=view).collect())) == sorted(map(tuple, everything))
+    assert sum(r.weight for r in everything) == project_points(points, view=view).count()
+    area = F.substring("cell", 1, len(view.cells()[0])).alias("area")
+    points.select("*", area).write.partitionBy("area").parquet(str(tmp_path / "points"))
+    stored = within_cells(spark.read.parquet(str(tmp_path / "points")), view.cells(), cell="area")
+    assert "PartitionFilters: [isnotnull" in plan_of(stored) or "PartitionFilters: [substring(area" in plan_of(stored)
+    assert stored.count() == covered.count()
+
+
+def test_cover_of_a_rectangle(spark):
+    cells = cells_covering(-90.0, -180.0, 90.0, 180.0)
+    assert len(cells) == 32 and {len(c) for c in cells} == {1}
+    small = cells_covering(47.39, 8.47, 47.391, 8.471)
+    assert len(small) <= 32 and len(small[0]) >= 6
+    inside = geotag(spark.createDataFrame([(47.39, 8.47), (47.391, 8.471), (47.3905, 8.4702)], "lat double, lon double"))
+    assert within_cells(inside, small).count() == 3
