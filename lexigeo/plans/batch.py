@@ -435,3 +435,8 @@ def outdated_request_answers(spark, data_dir):
     """Every request's count when it was asked, against the count now that late messages are in."""
     parsed = R.parse_request_paths(_t(spark, data_dir, "request_log"), keep=("asked_at",))
     return I.outdated_request_answers(parsed, _t(spark, data_dir, "messages"))
+
+
+def word_characteristics(spark, data_dir):
+    """A profile of every word in space and time."""
+    return I.word_characteristics(written(message_cube(spark, data_dir), "word-cube"))

@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexigeo.plans import params as P
 from lexigeo.functions.timefmt import ts_literal
+from lexigeo.operators import insights as I
 from lexigeo.operators import requests as R
+from lexigeo.operators.intervals import missing_ranges, position_ranges
 from lexigeo.operators.queries import word_timeline
 from lexigeo.operators.sketch import SketchSpec
 from lexigeo.session import new_work_dir, use_utc
 from lexigeo.sources.message_log import MESSAGE_LOG_SCHEMA, read_message_files, read_message_log
-from lexigeo.sources.tables import read_table, stream_path
+from lexigeo.sources.tables import read_table, stream_path, written
 from lexigeo.streaming.ingest import start_ingest
 from lexigeo.streaming.producer import start_producer
 from lexigeo.streaming.store import CountStore
@@ -27,16 +29,28 @@ from lexigeo.streaming import windows as WN
 
 POSTS_SCHEMA = "post_id BIGINT, user_id BIGINT, ts TIMESTAMP, lang STRING, text STRING, lat DOUBLE, lon DOUBLE"
 
+#: How often a running query's progress is fetched.
+PROGRESS_SECONDS = 5
 #: A backlog is read as micro-batches of at most so many files.
 FILES_PER_TRIGGER = 256
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for an availableNow query and surface its failure, if any."""
-    query.awaitTermination()
+def finish(query: StreamingQuery) -> list[tuple[int, str, int]]:
+    """Wait for an availableNow query and surface its failure, if any.
+
+    Returns ``(batch, operator, rows)`` for the rows that a lateness limit dropped in each micro-batch.  Progress is
+    fetched while the query runs, since Spark keeps only the latest reports.
+    """
+    dropped = {}
+    done = False
+    while not done:
+        done = query.awaitTermination(PROGRESS_SECONDS)
+        for report in query.recentProgress:
+            dropped |= {(report["batchId"], o["operatorName"]): o["numRowsDroppedByWatermark"] for o in report["stateOperators"]}
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+    return sorted((*key, n) for key, n in dropped.items())
 
 
 def ingest_log(spark: SparkSession, log: DataFrame, name: str, spec: SketchSpec | None = None,
@@ -155,6 +169,37 @@ def stream_word_cube_watermarked(spark, data_dir):
                     WINDOW_SCHEMA)
 
 
+def rows_too_late(spark, data_dir):
+    """How many rows a short lateness limit drops from the watermarked counts, by micro-batch and operator.
+
+    The log reaches the stream in two parts, so late messages of the first day meet a limit that has moved on.
+    """
+    use_utc(spark)
+    root = new_work_dir(spark, "rows-too-late")
+    log = read_table(spark, data_dir, "messages")
+    dropped = []
+    for first in (True, False):
+        log.where((F.col("arrived") < ts_literal(P.SECOND_DAY)) == first).write.mode("append").parquet(f"{root}/log")
+        counts = WN.stream_word_cube(read_message_log(spark, f"{root}/log", max_files_per_trigger=FILES_PER_TRIGGER), P.SHORT_LATENESS)
+        dropped += finish(WN.start_updates(counts, f"{root}/store", f"{root}/checkpoint", available_now=True))
+    return spark.createDataFrame(dropped, "batch_id BIGINT, operator STRING, dropped BIGINT")
+
+
+def reconcile_ingest(spark, data_dir):
+    """Per log partition, what was delivered, replayed, missing, counted and set aside by an ingest.
+
+    Missing offsets and the difference between the words counted here and those in the kept cube are written beside the
+    result.
+    """
+    messages = read_table(spark, data_dir, "messages")
+    kept = ingest_log(spark, _message_stream(spark, data_dir), "reconcile-ingest").read_cube()
+    report = written(I.reconcile(messages), "reconciled-log")
+    written(missing_ranges(position_ranges(messages)), "missing-positions")
+    written(report.agg(F.sum("words").alias("words")).join(kept.agg(F.sum("n").alias("kept"))).withColumn(
+        "difference", F.coalesce("words", F.lit(0)) - F.coalesce("kept", F.lit(0))), "ingest-difference")
+    return report
+
+
 def stream_word_timeline(spark, data_dir):
     counts = WN.stream_word_timeline(_message_stream(spark, data_dir), P.WORD)
     return _updates(spark, data_dir, "stream-word-timeline", counts, ["minute"], "minute TIMESTAMP, n BIGINT")

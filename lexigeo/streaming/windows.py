@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexigeo.functions.text import normalise_word
+from lexigeo.functions.text import normalise_word, post_word_array
 from lexigeo.functions.timefmt import minute_of
 from lexigeo.operators.geo import geotag
 from lexigeo.operators.messages import POSITION, classify_messages, valid_messages
@@ -26,8 +26,12 @@ from lexigeo.streaming.store import CountStore
 WINDOW = "1 minute"
 
 
-def _valid_stream(messages: DataFrame, watermark: str | None) -> DataFrame:
-    parsed = valid_messages(classify_messages(messages))
+def _valid(messages: DataFrame) -> DataFrame:
+    return valid_messages(classify_messages(messages))
+
+
+def _once(parsed: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each log position once: the state holds every position, or with a watermark those that may still repeat."""
     if watermark is None:
         return parsed.dropDuplicates(POSITION)
     return parsed.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(POSITION)
@@ -35,7 +39,7 @@ def _valid_stream(messages: DataFrame, watermark: str | None) -> DataFrame:
 
 def stream_word_cube(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Tumbling one-minute event-time counts per (word, cell), each log position once."""
-    tagged = geotag(_valid_stream(messages, watermark))
+    tagged = geotag(_once(_valid(messages), watermark))
     tokens = explode_words(tagged, text="text", keep=("ts", "cell"))
     counts = tokens.groupBy(F.window("ts", WINDOW).alias("w"), "word", "cell").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word",
@@ -43,10 +47,13 @@ def stream_word_cube(messages: DataFrame, watermark: str | None = None) -> DataF
 
 
 def stream_word_timeline(messages: DataFrame, word: str, watermark: str | None = None) -> DataFrame:
-    """Per-minute occurrences of one watched word, summed over all cells."""
-    valid = _valid_stream(messages, watermark)
-    tokens = explode_words(valid, text="text", keep=("ts",))
-    watched = tokens.filter(F.col("word") == normalise_word(F.lit(word)))
+    """Per-minute occurrences of one watched word, summed over all cells.
+
+    Only positions of messages that use the word are remembered.
+    """
+    wanted = normalise_word(F.lit(word))
+    valid = _once(_valid(messages).where(F.array_contains(post_word_array(F.col("text")), wanted)), watermark)
+    watched = explode_words(valid, text="text", keep=("ts",)).where(F.col("word") == wanted)
     counts = watched.groupBy(F.window("ts", WINDOW).alias("w")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("w.start").alias("minute"), F.col("n").cast("long").alias("n"))
 
@@ -55,10 +62,11 @@ def stream_sketch(messages: DataFrame, spec: SketchSpec) -> DataFrame:
     """Count-Min counters over the message stream as a running aggregate of (d, bucket).
 
     Counters are aggregated straight from word occurrences (Spark allows one
-    streaming aggregation), each log position once; the state is at most
-    depth x width rows, whatever the length of the stream.
+    streaming aggregation), each log position once.  The counters are at most
+    depth x width rows; the positions that they were counted from grow with the log.  The
+    micro-batch ingest keeps those as ranges and is the choice for long streams.
     """
-    tagged = geotag(_valid_stream(messages, None))
+    tagged = geotag(_once(_valid(messages)))
     tokens = explode_words(tagged.withColumn("minute", minute_of(F.col("ts"))), text="text", keep=("cell", "minute"))
     keyed = tokens.select(count_key_col().alias("__key"), F.explode(F.sequence(F.lit(0), F.lit(spec.depth - 1))).alias("d"))
     counters = keyed.select(F.col("d").cast("int").alias("d"), sketch_bucket(F.col("__key"), F.col("d"), spec).alias("bucket"))
@@ -66,8 +74,8 @@ def stream_sketch(messages: DataFrame, spec: SketchSpec) -> DataFrame:
 
 
 def stream_cells(messages: DataFrame) -> DataFrame:
-    """The running set of cells of valid messages (messages without words included)."""
-    return geotag(_valid_stream(messages, None)).select("cell").dropDuplicates(["cell"])
+    """The running set of cells of valid messages (messages without words included); a replayed one adds none."""
+    return geotag(_valid(messages)).select("cell").dropDuplicates(["cell"])
 
 
 def start_updates(counts: DataFrame, store_root: str, checkpoint: str, output_mode: str = "update",

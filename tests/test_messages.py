@@ -118,3 +118,15 @@ def test_event_times_and_points(log):
     assert pts[23] == (95.3, 0.153621)  # no range check here
     assert pts[20] == (None, None) and pts[21] == (None, None) and pts[22] == (None, None)
     assert 18 not in pts  # null coordinates
+
+
+def test_text_after_a_message_or_point_is_refused(spark):
+    """Whole messages, and ones deliberately followed by more text, made up for the test."""
+    point = " { 'type': 'Point', 'coordinates': [47.4, 8.5]}"
+    made = lambda p: json.dumps({"id": "1", "timestamp": "2025-06-14 00:00:00+00:00", "coordinates": p, "text": "some words"})
+    ends = ["]", "] junk", ",0]", ', 0] junk', " {}", ",{}", "}"]
+    bad_points = [made(point + e) for e in [*ends, ",{'type':'x'}] junk"]]
+    values = [made(point), f" {made(point)}\n", *(made(point) + e for e in ends), *bad_points]
+    log = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "log_partition int, log_offset long, value string")
+    reasons = [r.reason for r in classify_messages(log).orderBy("log_offset").collect()]
+    assert reasons == [None, None] + ["not_json"] * len(ends) + ["bad_coordinates"] * len(bad_points)
