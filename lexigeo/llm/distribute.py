@@ -94,8 +94,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Links are contracted until every id points at its component's smallest one:
     each id hands its smallest neighbour to its larger neighbours, then to
-    its smaller ones.  The minimum per id is a combined aggregate and the join
-    back can be split, so a hub with very many links stays spread over tasks.
+    its smaller ones.  The minimum per id is a combined aggregate, stored before the join
+    back, so a hub with very many links stays spread over tasks.
     Each round is written out, which also keeps plans short.
     """
     edges = stored(
@@ -103,10 +103,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     signature = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        least = stored(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "least-links")
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.union(least.where("m < u").select("u", "m")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = stored(large.union(least.where("m < u").select("u", "m")).distinct(), "large-links")
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least-links")
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         edges = stored(small.union(least.select("u", "m")).distinct(), "links")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

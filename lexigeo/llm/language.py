@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lexigeo.llm.distribute import stored
 from lexigeo.llm.wordhash import text_slices
@@ -62,16 +62,22 @@ def _main_language(tag: str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]+)", 1), F.lit(""))
 
 
-def fit_text_model(labelled: DataFrame, sample: int = SAMPLE) -> pd.DataFrame:
+def language_codes(spark: SparkSession) -> set[str]:
+    """Codes of languages: the two-letter ones of ISO 639, and those for which Java has locale data."""
+    locale = spark.sparkContext._jvm.java.util.Locale
+    return {*locale.getISOLanguages(), *(x.getLanguage() for x in locale.getAvailableLocales())} - {""}
+
+
+def fit_text_model(labelled: DataFrame, sample: int = SAMPLE, languages: Collection[str] | None = None) -> pd.DataFrame:
     """Log probability of each trigram cell (rows) in each language (columns).
 
-    Every language that a row of ``id, language, text`` declares has a column, however rare
-    it is.  It is fitted on about ``sample`` of its rows: those whose hashes lie below the share
+    Every one of ``languages`` (:func:`language_codes` unless given) that a row of ``id, language, text`` declares
+    has a column, however rare it is; other labels, such as the name of an encoding, count as none.  A language is fitted on about ``sample`` of its rows: those whose hashes lie below the share
     of all hashes that gives so many, and at least the smallest.  The column ``und`` stands
     for text in none of the languages: any cell is as likely as any other.
     """
     rows = labelled.withColumn("language", _main_language("language")).where(
-        "language is not null and length(text) > 0").withColumn("place", F.xxhash64("id", "text"))
+        F.col("language").isin(sorted(languages or language_codes(labelled.sparkSession))) & (F.length("text") > 0)).withColumn("place", F.xxhash64("id", "text"))
     share = F.lit(float(sample)) / F.col("n")
     bounds = rows.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("least")).select(
         "language", F.when(share < 1, F.greatest("least", ((share - 0.5) * 2.0**64).cast("long"))).alias("last"))
@@ -137,7 +143,8 @@ def identify_languages(rows: DataFrame, model: pd.DataFrame) -> DataFrame:
     even = F.array(*[F.lit(1.0 / len(languages)) for _ in languages])
     by_suffix = (votes.groupBy(suffix.alias("suffix")).agg(counted.alias("own")).join(F.broadcast(overall))
                  .select("suffix", share(F.col("own"), share(F.col("all_own"), even)).alias("above")))
-    prior = by_host.join(by_suffix, "suffix").select("host", share(F.col("own"), F.col("above")).alias("prior"))
+    # Stored first: Spark can then split the rows of a host that holds very many.
+    prior = stored(by_host.join(by_suffix, "suffix").select("host", share(F.col("own"), F.col("above")).alias("prior")), "host-priors")
 
     known = F.array(*[F.lit(x) for x in languages])
     right, wrong = np.log(DECLARED_RIGHT), np.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))

@@ -232,7 +232,8 @@ def group_similar_documents(documents: DataFrame, percent: int = 80, size: int =
     are all of them searched, in tiles of bounded size.
     """
     placed = _placed_documents(documents, percent, size, id_col, text_col)
-    first = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("first"))
+    placed = stored(placed, "placed-documents")
+    first = stored(placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("first")), "group-names")
     return placed.join(first, "part", "left").select(
         F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("first", "doc_id").alias("component_id"))

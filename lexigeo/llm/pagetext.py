@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -55,11 +56,12 @@ class Node:
 def build_tree(html: str) -> Node:
     """The element tree of a page, with end tags that authors leave out implied and stray ones ignored."""
     root = Node("#root")
-    stack, open_tags = [root], {"#root": 1}
+    stack = [root]
+    places: dict[str, list[int]] = {}  # where in the stack the open elements of each tag are
 
     def close(depth: int) -> None:
         for node in stack[depth:]:
-            open_tags[node.tag] -= 1
+            places[node.tag].pop()
         del stack[depth:]
 
     def end_head() -> None:
@@ -74,7 +76,7 @@ def build_tree(html: str) -> Node:
         text = html[at : found.start() if found else n]
         if text:
             text = unescape(text) if "&" in text else text
-            if open_tags.get("head") and _SPACE.sub("", text):
+            if places.get("head") and _SPACE.sub("", text):
                 end_head()
             stack[-1].children.append(text)
         if not found:
@@ -83,24 +85,20 @@ def build_tree(html: str) -> Node:
         end, tag = found[1], found[2]
         if end:
             end = end.lower()
-            if open_tags.get(end):
-                close(max(i for i in range(len(stack)) if stack[i].tag == end) if stack[-1].tag != end else len(stack) - 1)
+            if places.get(end):
+                close(places[end][-1])
             continue
         if not tag:
             continue
         tag = tag.lower()
-        if open_tags.get("head") and tag not in IN_HEAD:
+        if places.get("head") and tag not in IN_HEAD:
             end_head()
         ends, within = IMPLIED_END.get(tag, ((), ()))
-        if any(open_tags.get(x) for x in ends):
-            cut = None
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in within:
-                    break
-                if stack[i].tag in ends:
-                    cut = i
-            if cut:
-                close(cut)
+        if any(places.get(x) for x in ends):
+            bound = max((places[x][-1] for x in within if places.get(x)), default=0)
+            ended = [p[bisect_right(p, bound)] for p in map(places.get, ends) if p and p[-1] > bound]
+            if ended:
+                close(min(ended))
         node = Node(tag, found[3])
         stack[-1].children.append(node)
         if tag in RAW:
@@ -109,8 +107,8 @@ def build_tree(html: str) -> Node:
             node.children.append(unescape(content) if tag in ("textarea", "title") else content)
             at = stop.end() if stop else n
         elif tag not in VOID and not found[3].endswith("/"):
+            places.setdefault(tag, []).append(len(stack))
             stack.append(node)
-            open_tags[tag] = open_tags.get(tag, 0) + 1
     return root
 
 

@@ -120,8 +120,8 @@ def link_near_duplicates(vectors: DataFrame, threshold: float = 0.93, block_rows
     found = stored(by_group(tiles, ["group", "tile_i", "tile_j"])
                    .mapInArrow(_tile_links(threshold), "rep long, n_links long, peer long"), "vector-links")
     parts = connected_components(found, "rep", "peer").withColumnRenamed("id", "rep")
-    parts = parts.join(classes.select("rep", "first"), "rep")
-    names = parts.groupBy("component").agg(F.min("first").alias("name"))
+    parts = stored(parts.join(classes.select("rep", "first"), "rep"), "group-members")
+    names = stored(parts.groupBy("component").agg(F.min("first").alias("name")), "group-names")
     names = parts.join(names, "component").select("rep", "name")
     counts = found.groupBy("rep").agg(F.sum("n_links").alias("n_links"))
     known = classes.join(counts, "rep", "left").join(names, "rep", "left").select(

@@ -15,7 +15,8 @@ from lexigeo.session import new_work_dir
 from lexigeo.sources.tables import read_table
 
 LEAST_REVISITED = 1000
-RECORDS_PER_FILE = 10_000
+#: Files are read whole; with so few records, one reaches the reader's limit of 2 GB only if pages have 2 MB each when packed.
+RECORDS_PER_FILE = 1_000
 CRLF = "\r\n"
 FIRST_CAPTURE = 1_735_689_600  # 2025-01-01T00:00:00Z, for pages without a capture time
 INDEX = ("url_key string, captured string, id long, run string, record_type string, payload_bytes long, "
@@ -163,13 +164,13 @@ def read_capture_index(spark: SparkSession, path: str) -> DataFrame:
     Each file gives one sorted run.  The runs are cut at common key bounds, and each range is
     merged by a task of its own; its parts of a run are sent in order, and since a
     shuffle need not keep it, they are put in order before they are read.  A URL with very many captures may
-    span ranges.  A revisit's payload length is that of the response it refers to.
+    span ranges.  A revisit's payload length is that of the response it refers to, or null if that lies elsewhere.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     runs = stored(files.mapInArrow(_run_of_file, INDEX), "capture-runs")
     sizes = runs.where("record_type = 'response'").groupBy(F.col("id").alias("refers_to"), "payload_digest").agg(
         F.max("payload_bytes").alias("_bytes"))
-    found = runs.where("refers_to is not null").join(sizes, ["refers_to", "payload_digest"]).select(
+    found = runs.where("refers_to is not null").join(sizes, ["refers_to", "payload_digest"], "left").select(
         "url_key", "captured", "id", "run", "record_type", F.col("_bytes").alias("payload_bytes"), "payload_digest", "refers_to")
     whole = runs.where("refers_to is null").unionByName(found)
     order = ["url_key", "captured", "id"]

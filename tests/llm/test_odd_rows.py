@@ -1,7 +1,9 @@
 """Rows without an id and rows that repeat an id, made up for the test, in every operator that joins on ids."""
 
+import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from lexigeo.llm import webarchive
 from lexigeo.llm.language import document_languages
 from lexigeo.llm.nearest import nearest_vectors
 from lexigeo.llm.neardup import group_similar_documents
+from lexigeo.llm.pagetext import build_tree
 from lexigeo.llm.passages import cut_repeated_passages
 from lexigeo.llm.vectors import link_near_duplicates
 
@@ -88,3 +91,35 @@ def test_no_declared_language_keeps_all(spark):
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES)
 def test_stages_take_empty_tables(spark, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCUMENT), "").count() == 0
+
+
+def test_junk_labels_are_no_languages(spark):
+    """Declared languages as a crawl has them: a few real ones, a rare one, and thousands of junk values."""
+    rng = random.Random(9)
+    words = {"en": "the and of with this that from have".split(), "de": "der und nicht eine ist auch sich mit".split(),
+             "cy": "yn mae ddim hwn wedi gyda eich llyfr".split()}
+    text = lambda language: " ".join(rng.choices(words[language], k=40))
+    rows = [(i, text("en" if i % 2 else "de"), "en" if i % 2 else "de") for i in range(300)] + [(300 + i, text("cy"), "cy") for i in range(3)]
+    rows += [(1000, text("en"), "utf")] + [(2000 + i, text("en"), "".join(rng.choices("bcdfghjkqxz", k=rng.randrange(3, 9)))) for i in range(5000)]
+    frame = spark.createDataFrame([(i, t, l, "a.org", len(t)) for i, t, l in rows], DOCUMENT)
+    got = {r.doc_id: r for r in document_languages(frame).collect()}
+    assert all(got[i].language == (label if label in words else "en") and got[i].kept for i, _, label in rows)
+
+
+def test_revisits_of_other_archives_are_listed(spark, tmp_path):
+    payload = "w" * 1500
+    pages = spark.createDataFrame([(i, "http://a.org/", payload) for i in (1, 2, 3)], "page_id long, url string, html string")
+    webarchive.write_archives(pages, str(tmp_path / "all"))
+    archives = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "all").glob("*.gz"))
+    revisits = [b"WARC/1.1\r\n" + r for r in archives.split(b"WARC/1.1\r\n") if b"WARC-Type: revisit" in r]
+    (tmp_path / "alone.warc.gz").write_bytes(gzip.compress(b"".join(revisits)))
+    got = webarchive.read_capture_index(spark, str(tmp_path / "alone.warc.gz")).collect()
+    assert sorted((r.id, r.refers_to, r.payload_bytes) for r in got) == [(1, 3, None), (2, 3, None)]
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Pages with very many tags that are never closed, or closed in the wrong order, made up for the test."""
+    began = time.process_time()
+    for page in ("<p><button>" + "<div>" * 80_000, "<b><i>x</b></i>" * 40_000, "<ul>" + "<li><p>a<div>" * 30_000):
+        assert build_tree(page).children
+    assert time.process_time() - began < 6
