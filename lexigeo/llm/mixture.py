@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lexigeo.llm.distribute import stored
+from lexigeo.operators.ordering import number_rows
 from lexigeo.sources.tables import read_table
 
 WEIGHTS = (1, 2, 3)
@@ -18,39 +19,64 @@ WORD = r"[^\x20\x09-\x0D]+"
 def source_targets(sources: DataFrame, weights=WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """How many words the mix should take from each source.
 
-    Sources by name (null last) weigh ``weights``, repeating, and share the words
-    of all.  A source gives at most ``most_repeats`` times its words; what it
-    cannot give is shared among the others by weight.  With sources in the order in
-    which they reach that limit, the common level of words per unit of weight is
-    the highest one that no later source's limit undercuts.  The input has one
-    row per source, so ranking it whole is small work.
+    The input has one row ``source, source_size`` per source.  Sources by name
+    (null last) weigh ``weights``, repeating, and share the words of all.  A
+    source gives at most ``most_repeats`` times its words; what it cannot give is
+    shared among the others by weight.  The common level of words per unit of
+    weight only rises while sources drop out at their limits, so a few sums over
+    all sources find it, and any number of sources will do.
+
+    Adds ``source_no``, numbered from 1, and ``target``.
     """
-    ranked = Window.orderBy(F.asc_nulls_last("source"))
-    weight = F.element_at(F.array(*[F.lit(w) for w in weights]), (F.row_number().over(ranked) - 1) % len(weights) + 1)
-    reach = Window.orderBy("full_at", F.asc_nulls_last("source"))
-    everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    level = ((F.sum("source_size").over(everything) - F.coalesce(
-        F.sum("most").over(reach.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        / F.sum("weight").over(reach.rowsBetween(0, Window.unboundedFollowing)))
-    return (
-        sources.withColumn("weight", weight).withColumn("most", F.col("source_size") * most_repeats)
-        .withColumn("full_at", F.col("most") / F.col("weight")).withColumn("level", level)
-        .withColumn("level", F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
-        .withColumn("target", F.least(F.col("most").cast("double"), F.col("weight") * F.col("level")))
-        .drop("weight", "most", "full_at", "level")
-    )
+    ranked = stored(number_rows(sources, [F.asc_nulls_last("source")], "source_no").withColumn(
+        "weight", F.element_at(F.array(*[F.lit(w) for w in weights]), (F.col("source_no") - 1).cast("int") % len(weights) + 1)
+    ).withColumn("most", F.col("source_size") * most_repeats), "source-weights")
+    level = 0.0
+    while True:
+        full = F.col("most") <= F.col("weight") * F.lit(level)
+        left, weight = ranked.agg(F.sum("source_size") - F.coalesce(F.sum(F.when(full, F.col("most"))), F.lit(0)),
+                                  F.sum(F.when(~full, F.col("weight")))).first()
+        if not weight or left / weight <= level:
+            break
+        level = left / weight
+    return ranked.withColumn("target", F.least(F.col("most").cast("double"), F.col("weight") * F.lit(level))).drop("weight", "most")
+
+
+def apportion(claims: DataFrame, keys: list[str], seats: int) -> DataFrame:
+    """Deal ``seats`` among the rows by Sainte-Lague: each seat goes to the highest quotient ``claim / (2 k + 1)`` left.
+
+    A row that has ``k`` seats competes for the next with that quotient; ties go
+    to the smaller keys, which must be unique and not null.  Rounding claims with
+    a divisor that surely gives out too few seats, and with one that surely gives
+    out enough, settles all but a few seats per row.  Only the quotients between
+    are ranked.  Rows without a positive claim get none.  Adds ``seats``.
+    """
+    total, rows = claims.where("claim > 0").agg(F.coalesce(F.sum("claim"), F.lit(0.0)), F.count(F.lit(1))).first()
+    if not rows or seats <= 0:
+        return claims.withColumn("seats", F.lit(0).cast("long"))
+    share = F.greatest(F.col("claim"), F.lit(0.0)) / F.lit(total)
+    sure = F.greatest(F.floor(share * max(seats - rows / 2, 0) - 0.5), F.lit(0))
+    most = F.when(F.col("claim") > 0, F.ceil(share * (seats + rows / 2) + 0.5)).otherwise(0)
+    settled = stored(claims.withColumn("sure", sure).withColumn("most", most), "claims")
+    rivals = settled.where("most > sure").select(*keys, "claim", F.explode(F.sequence("sure", F.col("most") - 1)).alias("k"))
+    ranked = number_rows(rivals.withColumn("quotient", F.col("claim") / (2 * F.col("k") + 1)),
+                         [F.desc("quotient"), *keys, F.col("k")], "place")
+    open_seats = seats - settled.agg(F.sum("sure")).first()[0]
+    won = ranked.where(F.col("place") <= open_seats).groupBy(*keys).agg(F.count(F.lit(1)).alias("won"))
+    return settled.join(won, keys, "left").withColumn(
+        "seats", F.col("sure") + F.coalesce("won", F.lit(0))).drop("sure", "most", "won")
 
 
 def mix_documents(documents: DataFrame, weights=WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 0, *,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """How many words of each document a mix with the given source weights takes, repeats counted.
 
-    Every source is dealt by a hash of the document id into shards of bounded size.
-    A shard claims its part of the source's target, and blocks of ``BLOCK_WORDS``
-    words go to the claims with the highest quotients ``claim / (2 k + 1)``: all
-    those of at least half a block.  So each shard has a whole quota of its own and
-    selects its blocks alone, in a seeded order of its documents, beginning anew
-    when it has given all its words.
+    The mix has as many blocks of ``BLOCK_WORDS`` words as the documents.  Every
+    source is dealt by a hash of the document id into shards of bounded size, each
+    of which claims its part of the source's target.  The shards of all sources
+    compete for the blocks (:func:`apportion`).  The blocks of a shard lie end to
+    end over its documents in a seeded order, so each shard selects its quota
+    alone: the first blocks, beginning anew when it has given all.
 
     Returns per input row ``id, source, size, source_size, target, taken``.  A
     null or blank text has size 0 and gives nothing; a null source is a source of its own.
@@ -61,20 +87,23 @@ def mix_documents(documents: DataFrame, weights=WEIGHTS, most_repeats: int = MOS
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     sources = source_targets(sources, weights, most_repeats).withColumn("shards", F.greatest(
         F.ceil(F.col("source_size") / SHARD_WORDS), F.ceil(F.col("documents") / SHARD_DOCUMENTS)))
-    sources = sources.withColumnRenamed("source", "of").drop("documents")
+    sources = stored(sources.withColumnRenamed("source", "of").drop("documents"), "source-targets")
     dealt = sizes.join(sources, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("shard")), F.col("shards")))
+        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit("shard")), F.col("shards"))).drop("of", "shards")
+
+    keys = ["source_no", "shard"]
+    claims = dealt.where("size > 0").groupBy(*keys).agg(
+        F.sum("size").alias("shard_size"), (F.first("target") * F.sum("size") / F.first("source_size")).alias("claim"))
+    words = sources.agg(F.sum("source_size")).first()[0] or 0
+    quotas = apportion(claims, keys, round(words / BLOCK_WORDS)).select(*keys, "shard_size", F.least(
+        F.col("seats") * BLOCK_WORDS, F.col("shard_size") * most_repeats).alias("quota"))
 
-    shard = Window.partitionBy("of", "shard")
-    seeded = shard.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    claim = F.col("target") * F.col("shard_size") / F.col("source_size")
-    quota = F.least(F.floor(claim / BLOCK_WORDS + 0.5) * BLOCK_WORDS, F.col("shard_size") * most_repeats)
+    seeded = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size").rowsBetween(
+        Window.unboundedPreceding, 0)
     passes, rest = F.floor(F.col("quota") / F.col("shard_size")), F.col("quota") % F.col("shard_size")
     taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before")))
     return (
-        dealt.withColumn("before", F.sum("size").over(seeded) - F.col("size"))
-        .withColumn("shard_size", F.sum("size").over(shard))
-        .withColumn("quota", F.when(F.col("shard_size") > 0, quota))
+        dealt.join(quotas, keys, "left").withColumn("before", F.sum("size").over(seeded) - F.col("size"))
         .select(F.col("doc_id").alias(id_col), "source", "size", "source_size", "target",
                 F.when(F.col("size") > 0, taken).otherwise(0).cast("long").alias("taken"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexigeo.llm import webarchive
 from lexigeo.llm.bpe import PATTERN, RANK_FILE, Encoder, encode_documents, read_ranks
 from lexigeo.llm.language import document_languages, fit_text_model, identify_languages
-from lexigeo.llm.mixture import mix_documents, take_mixture
+from lexigeo.llm.mixture import apportion, mix_documents, source_targets, take_mixture
 from lexigeo.llm.pagetext import extract_text, page_text
 from lexigeo.llm.urlrules import judge_urls, rule_table
 
@@ -157,3 +157,29 @@ def test_mix_reaches_targets(spark):
     assert max(shared.values()) - min(shared.values()) < 1e-6
     assert sorted(map(tuple, mix_documents(frame).collect()), key=str) == sorted(map(tuple, got), key=str)
     assert take_mixture(frame).columns == frame.columns
+
+
+def test_blocks_go_to_highest_quotients(spark):
+    rng = random.Random(9)
+    cases = [([rng.choice([0.0, rng.random() * 50, rng.random() * 4000]) for _ in range(30)], seats) for seats in (1, 7, 40, 5000)]
+    cases += [([5.0, 5.0, 5.0], 4), ([0.0, 0.0], 3), ([3.0], 0), ([], 2)]
+    for claims, seats in cases:
+        quotas = [0] * len(claims)
+        for _ in range(seats if any(claims) else 0):
+            quotas[max((c / (2 * q + 1), -i) for i, (c, q) in enumerate(zip(claims, quotas)))[1] * -1] += 1
+        frame = spark.createDataFrame(list(enumerate(claims)), "shard long, claim double")
+        assert [r.seats for r in apportion(frame, ["shard"], seats).orderBy("shard").collect()] == quotas
+
+
+def test_targets_of_many_sources(spark):
+    rng = random.Random(3)
+    sizes = [int(10 ** (rng.random() * 5)) for _ in range(300)] + [0]
+    rows = [(f"host{i:04d}", n) for i, n in enumerate(sizes)]
+    got = source_targets(spark.createDataFrame(rows, "source string, source_size long")).orderBy("source").collect()
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        middle = (low + high) / 2
+        enough = sum(min(3 * n, (i % 3 + 1) * middle) for i, n in enumerate(sizes)) >= sum(sizes)
+        low, high = (low, middle) if enough else (middle, high)
+    for i, r in enumerate(got):
+        assert r.source_no == i + 1 and abs(r.target - min(3 * sizes[i], (i % 3 + 1) * high)) < 1e-3
