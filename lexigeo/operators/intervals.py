@@ -36,8 +36,8 @@ def position_ranges(positions: DataFrame) -> DataFrame:
     return merge_ranges(runs.select(*RANGE))
 
 
-def outside_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The rows whose log position lies in none of the ranges.
+def _match_ranges(rows: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """Semi- or anti-join of rows with the ranges that hold their log position.
 
     Ranges are cut to the stretch of the log that the rows span, and then into blocks, so that this is an equi-join.
     """
@@ -48,7 +48,17 @@ def outside_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     blocks = near.withColumn("__block", F.explode(F.sequence(_block("__first"), _block("__last"))))
     inside = [F.col("log_partition") == F.col("__partition"), _block("log_offset") == F.col("__block"),
               F.col("log_offset").between(F.col("__first"), F.col("__last"))]
-    return rows.join(blocks, inside, "left_anti")
+    return rows.join(blocks, inside, how)
+
+
+def outside_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows whose log position lies in none of the ranges."""
+    return _match_ranges(rows, ranges, "left_anti")
+
+
+def inside_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows whose log position lies in one of the ranges."""
+    return _match_ranges(rows, ranges, "left_semi")
 
 
 def missing_ranges(ranges: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from lexigeo.operators import heat as H
 from lexigeo.operators import insights as I
 from lexigeo.operators import messages as M
 from lexigeo.operators import posts as PO
+from lexigeo.operators import privacy
 from lexigeo.operators import queries as Q
 from lexigeo.operators import requests as R
 from lexigeo.operators import sketch as S
+from lexigeo.operators import spelling, surges
 from lexigeo.operators import words as W
 from lexigeo.operators.geo import cell_centres, check_cells, check_coordinates, geotag, validate_cell_strings
 from lexigeo.session import new_work_dir, use_utc
@@ -440,3 +442,25 @@ def outdated_request_answers(spark, data_dir):
 def word_characteristics(spark, data_dir):
     """A profile of every word in space and time."""
     return I.word_characteristics(written(message_cube(spark, data_dir), "word-cube"))
+
+
+def _placed_posts(spark, data_dir) -> DataFrame:
+    """Posts with valid coordinates of their own and their cell, each post once."""
+    posts = _t(spark, data_dir, "posts").select("post_id", "user_id", "ts", "text", "lat", "lon")
+    return geotag(check_coordinates(posts, on_invalid="drop").dropDuplicates(["post_id"]))
+
+
+def anonymous_word_map(spark, data_dir):
+    """Where words are used, each use in an area where at least five people used the word."""
+    return privacy.anonymous_word_map(W.explode_words(_placed_posts(spark, data_dir), keep=("user_id", "cell")))
+
+
+def local_events(spark, data_dir):
+    """Where and when each word surged most among several people, such as at a concert or an accident."""
+    return surges.local_events(_placed_posts(spark, data_dir))
+
+
+def search_corrections(spark, data_dir):
+    """Known words to suggest for every searched word that never occurs."""
+    known = written(message_cube(spark, data_dir).groupBy("word").agg(F.sum("n").alias("n")), "known-words")
+    return spelling.corrections(_parsed_requests(spark, data_dir).where("valid"), known)

@@ -16,6 +16,7 @@ FINE_PRECISION = 16
 ZOOM = 10
 VIEW_SLOT = 7                     # the map section on screen: centred on this place, zoomed in
 VIEW_ZOOM = 15
+WITHDRAWN_AUTHOR = "1402917730011234817"  # the account whose words are taken out of the kept counts
 LATENESS = "3 hours"              # lateness limit of the watermarked window counts; messages are up to 2 hours late
 SHORT_LATENESS = "10 minutes"     # a limit that late messages do exceed
 SECOND_DAY = "2025-06-14 00:00:00"  # when the second part of the log arrives

@@ -26,6 +26,7 @@ from lexigeo.streaming.ingest import start_ingest
 from lexigeo.streaming.producer import start_producer
 from lexigeo.streaming.store import CountStore
 from lexigeo.streaming import windows as WN
+from lexigeo.streaming.withdrawal import withdraw_author as take_out_author
 
 POSTS_SCHEMA = "post_id BIGINT, user_id BIGINT, ts TIMESTAMP, lang STRING, text STRING, lat DOUBLE, lon DOUBLE"
 
@@ -124,6 +125,14 @@ def compact_cube_store(spark, data_dir):
     return store.consolidated(version)
 
 
+def withdraw_author(spark, data_dir):
+    """The kept cube after one account's words have been taken out of it."""
+    store = ingest_log(spark, _message_stream(spark, data_dir), "withdraw-author")
+    store.compact()
+    take_out_author(store, read_table(spark, data_dir, "messages"), P.WITHDRAWN_AUTHOR)
+    return store.consolidated(store.compact())
+
+
 def ingest_message_files(spark: SparkSession, folder: str, root: str,
                          max_files_per_trigger: int | None = 1) -> CountStore:
     """Ingest the message text files that have landed in ``folder`` into the store under ``root``.

@@ -36,7 +36,7 @@ def write_batch(store: CountStore, batch: DataFrame, batch_id: int, spec: Sketch
     classified = geotag(classify_messages(batch), precision=precision).persist()
     held.append(classified)
     try:
-        valid = classified.filter(F.col("reason").isNull())
+        valid = classified.filter(F.col("reason").isNull()).join(store.withdrawn().select("author"), "author", "left_anti")
         tokens = explode_words(valid.withColumn("minute", minute_of(F.col("ts"))), text="text",
                                keep=("cell", "minute"))
         cube = word_cube(tokens)

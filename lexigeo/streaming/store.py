@@ -14,6 +14,7 @@ Tables under the store root:
 ``sketch_spec``   (depth, width, seed, hash) of each batch's sketch
 ``positions``     (log_partition, first_offset, last_offset) of all positions counted up to and including a batch
 ``commits``       (batch_id, committed_at)
+``withdrawn``     (author, last_batch) per withdrawal, whose batch has a negative number and takes their words off
 ``cube``          consolidated cube, one folder ``day=D/version=V/part=P`` per day, compaction and hash of the word
 ``cube_days``     (day, day_version) per committed version: the folder holding each day
 ``cube_commits``  (version, merged batch_id) for every committed version
@@ -44,6 +45,7 @@ SKETCH_SCHEMA = "d INT, bucket BIGINT, n BIGINT, batch_id BIGINT"
 POSITIONS_SCHEMA = "log_partition INT, first_offset BIGINT, last_offset BIGINT"
 COMMITS_SCHEMA = "committed_at TIMESTAMP, batch_id BIGINT"
 SPEC_SCHEMA = "depth INT, width INT, seed BIGINT, hash STRING, batch_id BIGINT"
+WITHDRAWN_SCHEMA = "author STRING, last_batch BIGINT, batch_id BIGINT"
 CUBE_SCHEMA = "word STRING, cell STRING, minute TIMESTAMP, n BIGINT, day DATE, version BIGINT, part INT"
 CUBE_COMMITS_SCHEMA = "merged_batch BIGINT, version BIGINT"
 CUBE_DAYS_SCHEMA = "day DATE, day_version BIGINT, version BIGINT"
@@ -110,6 +112,21 @@ class CountStore:
         last = commits.agg(F.max("batch_id").alias("last")).first()["last"]
         return self._read(f"positions/batch_id={last}", POSITIONS_SCHEMA)
 
+    def withdrawn(self) -> DataFrame:
+        """Authors whose messages are not counted any more."""
+        return self._read("withdrawn", WITHDRAWN_SCHEMA)
+
+    def enter_withdrawal(self, author: str) -> tuple[int, int]:
+        """The number of an author's withdrawal and the last batch it applies to, entered at the first call."""
+        entered = self.withdrawn().where(F.col("author") == author).first()
+        if entered is None:
+            number = min(self.withdrawn().agg(F.min("batch_id")).first()[0] or 0, 0) - 1
+            last = self.commits().agg(F.max("batch_id")).first()[0]
+            row = self.spark.createDataFrame([(author, -1 if last is None else last)], "author STRING, last_batch BIGINT")
+            self.write_part(row, "withdrawn", "batch_id", number)
+            return self.enter_withdrawal(author)
+        return entered["batch_id"], entered["last_batch"]
+
     def write_spec(self, spec: SketchSpec, batch_id: int) -> None:
         row = self.spark.createDataFrame([(spec.depth, spec.width, spec.seed, spec.hash)],
                                          "depth INT, width INT, seed BIGINT, hash STRING")
@@ -129,7 +146,7 @@ class CountStore:
         if spec is not None and spec != stored:
             raise ValueError(f"the stored sketch has parameters {stored}, not {spec}")
         deltas = self.committed("sketch_deltas", SKETCH_SCHEMA)
-        merged = deltas.groupBy("d", "bucket").agg(F.sum("n").cast("long").alias("n"))
+        merged = deltas.groupBy("d", "bucket").agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
         return with_spec(merged, stored)
 
     # consolidated cube
@@ -190,7 +207,7 @@ class CountStore:
         if start is not None and end is not None:
             deltas = deltas.filter(F.col("minute").between(ts_literal(minute_floor(start)), ts_literal(minute_floor(end))))
         both = self.consolidated(version, start, end).unionByName(deltas.select(*CUBE_KEY, "n"))
-        return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+        return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
 
     def read_asked(self, asked: DataFrame) -> DataFrame:
         """The counts of the words and days in ``asked`` ``(word, day)``.
@@ -205,7 +222,7 @@ class CountStore:
         kept = cube.join(days, ["day", "version"], "left_semi").select(*CUBE_KEY, "n")
         both = kept.unionByName(self.unmerged_deltas(version).select(*CUBE_KEY, "n"))
         both = both.join(asked.select("word").distinct(), "word", "left_semi")
-        return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n"))
+        return both.groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")).where("n <> 0")
 
     def compact(self) -> int | None:
         """Merge committed deltas into a new consolidated version; returns the current version.
@@ -226,7 +243,7 @@ class CountStore:
         touched = fresh.select(F.to_date("minute").alias("day")).distinct()
         old = self.consolidated(version).withColumn("day", F.to_date("minute")).join(touched, "day", "left_semi")
         merged = (old.select(*CUBE_KEY, "n").unionByName(fresh.select(*CUBE_KEY, "n"))
-                  .groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")))
+                  .groupBy(*CUBE_KEY).agg(F.sum("n").cast("long").alias("n")).where("n <> 0"))
         out = (merged.withColumn("day", F.to_date("minute")).withColumn("version", F.lit(target).cast("long"))
                .withColumn("part", word_part()).repartition("day", "part").sortWithinPartitions("day", "part", "word", "minute"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
