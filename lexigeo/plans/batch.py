@@ -15,6 +15,7 @@ from lexigeo.operators import cube as C
 from lexigeo.operators import heat as H
 from lexigeo.operators import insights as I
 from lexigeo.operators import messages as M
+from lexigeo.operators import places as PL
 from lexigeo.operators import posts as PO
 from lexigeo.operators import privacy
 from lexigeo.operators import queries as Q
@@ -464,3 +465,9 @@ def search_corrections(spark, data_dir):
     """Known words to suggest for every searched word that never occurs."""
     known = written(message_cube(spark, data_dir).groupBy("word").agg(F.sum("n").alias("n")), "known-words")
     return spelling.corrections(_parsed_requests(spark, data_dir).where("valid"), known)
+
+
+def busy_places(spark, data_dir):
+    """The places where people really gather and post, to replace a fixed list of places."""
+    posts = _t(spark, data_dir, "posts").select("post_id", "user_id", "lat", "lon")
+    return PL.busy_places(check_coordinates(posts, on_invalid="drop").dropDuplicates(["post_id"]))
