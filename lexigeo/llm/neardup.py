@@ -22,6 +22,8 @@ from lexigeo.sources.tables import read_table
 GROUPS = 1024
 BLOCK_ROWS = 1024
 FAN_OUT = 16
+#: So many hash groups are first taken together: an eighth of the counts rules most unrelated sets out.
+FOLD = 8
 #: A shingle in more than one of so many documents is matched last; this decides speed, never results.
 FREQUENT_ONE_IN = 2000
 COUNTED_AT_ONCE = 4_000_000
@@ -151,7 +153,10 @@ def _confirmed(size: int, percent: int):
 
 
 class CountTree:
-    """A packed R-tree over count vectors: each node keeps the largest count per group and the sizes below it."""
+    """A packed R-tree over count vectors: each node keeps the largest count per group and the sizes below it.
+
+    Beside its counts, a node keeps their sums over neighbouring groups, which bound the overlap less closely but cost less.
+    """
 
     def __init__(self, counts: np.ndarray, n: np.ndarray, label: np.ndarray):
         self.order = np.lexsort((n, label))
@@ -162,16 +167,23 @@ class CountTree:
             self.levels.append((np.maximum.reduceat(top, cut), np.minimum.reduceat(low, cut),
                                 np.maximum.reduceat(high, cut), np.minimum.reduceat(first, cut),
                                 np.maximum.reduceat(last, cut)))
+        self.folded = [self._fold(level[0]) for level in self.levels]
+
+    @staticmethod
+    def _fold(counts: np.ndarray) -> np.ndarray:
+        return counts.reshape(*counts.shape[:-1], -1, FOLD).sum(axis=-1, dtype=np.int32)
 
     def matches(self, counts: np.ndarray, n: int, label: int, percent: int) -> np.ndarray:
         """Rows of another label whose overlap with the given set may reach the threshold."""
-        nodes = np.arange(len(self.levels[-1][0]))
+        nodes, folded = np.arange(len(self.levels[-1][0])), self._fold(counts)
         for depth in range(len(self.levels) - 1, -1, -1):
-            top, low, high, first, last = (x[nodes] for x in self.levels[depth])
+            top = self.levels[depth][0]
+            low, high, first, last = (x[nodes] for x in self.levels[depth][1:])
             near = ((first != label) | (last != label)) & (100 * high >= percent * n) & (100 * n >= percent * low)
-            near[near] = (np.minimum(top[near], counts).sum(axis=1)
-                          >= required_overlap(np.maximum(low[near], -(-percent * n // 100)), n, percent))
-            nodes = nodes[near]
+            nodes, least = nodes[near], required_overlap(np.maximum(low[near], -(-percent * n // 100)), n, percent)
+            for most, own in ((self.folded[depth], folded), (top, counts))[len(nodes) <= FAN_OUT :]:
+                near = np.minimum(most[nodes], own).sum(axis=1) >= least
+                nodes, least = nodes[near], least[near]
             if depth:
                 nodes = (nodes[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
                 nodes = nodes[nodes < len(self.levels[depth - 1][0])]

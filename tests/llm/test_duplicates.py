@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from lexigeo.llm.nearest import nearest_vectors
-from lexigeo.llm.neardup import group_similar_documents
+from lexigeo.llm.neardup import FOLD, GROUPS, CountTree, group_similar_documents, required_overlap
 from lexigeo.llm.passages import RUN_WORDS, cut_repeated_passages, remove_repeated_passages
 from lexigeo.llm.vectors import link_near_duplicates
 
@@ -149,3 +149,19 @@ def test_repeats_within_sentences_go(spark):
     removed = {r.row.doc_id: r.removed for r in cut_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(size[i] - 19 <= removed[i] <= size[i] for i in size)
     assert not any(removed[i] for i in range(200))
+
+
+def test_tree_finds_all_sets_that_may_be_similar():
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(0.3, (300, GROUPS)).astype(np.int32)
+    counts[1::3] = np.maximum(counts[::3] - (rng.random((100, GROUPS)) < 0.1), 0)
+    n, label = counts.sum(axis=1), np.arange(300) // 2
+    tree = CountTree(counts, n, label)
+    assert [f.shape[1] for f in tree.folded] == [GROUPS // FOLD] * len(tree.levels)
+    found = 0
+    for i in range(300):
+        both = np.minimum(counts, counts[i]).sum(axis=1)
+        want = np.flatnonzero((label != label[i]) & (both >= required_overlap(n, n[i], 80)))
+        assert sorted(tree.matches(counts[i], n[i], label[i], 80)) == want.tolist()
+        found += len(want)
+    assert found
