@@ -1,9 +1,13 @@
 """Reports on word use, on small hand-made rows."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+
+from lexigeo.operators import insights
 from lexigeo.operators.geo import geotag
-from lexigeo.operators.insights import hourly_word_users, late_message_report, trending_words
+from lexigeo.operators.insights import companion_counts, hourly_word_users, late_message_report, trending_words
 
 NOON = datetime(2025, 6, 14, 12)
 
@@ -38,3 +42,26 @@ def test_messages_of_one_instant_do_not_make_each_other_late(spark):
     assert got == {1: (1, 2), 5: (1, 2), 10: (1, 2), 30: (1, 2), 60: (1, 2), 120: (0, 0), 180: (0, 0)}
     empty = late_message_report(spark.createDataFrame([], schema)).collect()
     assert len(empty) == 7 and all(r.late_messages == r.late_words == 0 for r in empty)
+
+
+def test_pairs_are_counted_before_they_move(monkeypatch):
+    monkeypatch.setattr(insights, "PAIRS_AT_ONCE", 50)
+    rare = insights.TABLE_WORDS + 5
+    posts = [([1, 2], [1, 2, 3])] * 500 + [([2], [2, rare]), ([1], [1])]
+    batches = [pa.record_batch({"asked": [a for a, _ in part], "words": [w for _, w in part]}) for part in (posts[:300], posts[300:])]
+    batches.append(batches[1].slice(150))
+    found, rows = Counter(), 0
+    for out in insights._pair_counts(iter(batches)):
+        rows += out.num_rows
+        for r in out.to_pylist():
+            found[r["asked_no"], r["no"]] += r["n"]
+    every = posts + posts[450:]
+    assert found == Counter((a, w) for asked, words in every for a in asked for w in words)
+    assert rows <= 10
+
+
+def test_companions_of_asked_words(spark):
+    sets = spark.createDataFrame([(1, ["", "tea", "cake"]), (2, ["", "tea", "cake", "milk"]), (3, ["", "milk"])],
+                                 "post_id long, words array<string>")
+    asked = spark.createDataFrame([("tea",), ("tea",), ("rum",)], "word string")
+    assert {tuple(r) for r in companion_counts(sets, asked).collect()} == {("tea", "", 2), ("tea", "cake", 2), ("tea", "milk", 1)}
