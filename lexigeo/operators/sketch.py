@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexigeo.operators.cube import CUBE_KEY, count_key_col
-from lexigeo.sources.tables import written
 
 HASHES = ("md5", "xxhash64")
 # Sketches up to this many counters are broadcast to probe joins.
@@ -35,6 +34,8 @@ WORLD, CELL = 0, 12
 AREA_LENGTHS = (WORLD, 2, 4, 6, 8, CELL)
 #: Counters in each row of a sketch for every key that it holds; a missing key then seldom meets seven others.
 COUNTERS_PER_KEY = 4
+#: So many parts of an average area are tried one by one before a sketch of areas in between pays.
+PARTS_TO_TRY = 1024
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def sketch_from_keys(keys: DataFrame, spec: SketchSpec, key: str = "count_key",
     """Counters of weighted keys: each key adds its weight to one bucket per row."""
     hashed = keys.select(F.col(key).alias("__key"), F.col(n).alias("__w"), _rows(spec))
     hashed = hashed.select("d", sketch_bucket(F.col("__key"), F.col("d"), spec).alias("bucket"), "__w")
-    counters = hashed.groupBy("d", "bucket").agg(F.sum("__w").cast("long").alias("n"))
+    counters = hashed.groupBy("bucket", "d").agg(F.sum("__w").cast("long").alias("n"))
     return with_spec(counters.select(F.col("d").cast("int"), "bucket", "n"), spec)
 
 
@@ -119,8 +120,9 @@ def build_sketch(cube: DataFrame, spec: SketchSpec | None = None) -> DataFrame:
 
 
 def _sketch_side(sketch: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Its counters for a join; those of a large sketch stay in their tasks, however small the table seems that they come from."""
     side = sketch.select("d", "bucket", F.col("n").alias("__c"))
-    return F.broadcast(side) if spec.depth * spec.width <= BROADCAST_COUNTERS_LIMIT else side
+    return F.broadcast(side) if spec.depth * spec.width <= BROADCAST_COUNTERS_LIMIT else side.hint("merge")
 
 
 def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None = None,
@@ -130,21 +132,53 @@ def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None
     A missing counter is 0.  The estimate is never below the true count.
     """
     spec = spec or SketchSpec.of(sketch)
-    k = keys.select(*key_cols, count_key_col().alias("__key"), _rows(spec))
-    k = k.withColumn("bucket", sketch_bucket(F.col("__key"), F.col("d"), spec)).drop("__key")
-    joined = k.join(_sketch_side(sketch, spec), ["d", "bucket"], "left")
+    joined = _probes(keys, spec, key_cols).join(_sketch_side(sketch, spec), ["bucket", "d"], "left")
     return joined.groupBy(*key_cols).agg(F.min(F.coalesce(F.col("__c"), F.lit(0))).cast("long").alias("n"))
 
 
+def _probes(keys: DataFrame, spec: SketchSpec, key_cols: Sequence[str]) -> DataFrame:
+    """The counter that each key has in each row of a sketch."""
+    k = keys.select(*key_cols, count_key_col().alias("__key"), _rows(spec))
+    return k.withColumn("bucket", sketch_bucket(F.col("__key"), F.col("d"), spec)).drop("__key")
+
+
+def positive_counts(keys: DataFrame, sketch: DataFrame) -> DataFrame:
+    """The keys whose estimate is positive, with it: those that find a counter in every row of the sketch.
+
+    Keys without counters need not be kept, so the keys are sent to the counters of a large sketch, which stay
+    where they were summed.
+    """
+    spec = SketchSpec.of(sketch)
+    joined = _probes(keys, spec, CUBE_KEY).join(_sketch_side(sketch, spec), ["bucket", "d"])
+    found = joined.groupBy(*CUBE_KEY).agg(
+        F.min("__c").cast("long").alias("n"), F.bit_or(F.expr("shiftleft(1L, d)")).alias("__rows"))
+    return found.where((F.col("__rows") == 2 ** spec.depth - 1) & (F.col("n") > 0)).drop("__rows")
+
+
+def lengths_to_search(registry: DataFrame, lengths: Sequence[int] = AREA_LENGTHS) -> list[int]:
+    """The fewest lengths of area, ending with whole cells, that leave few parts to try in an average area.
+
+    Each length costs a sketch of all counts, so areas that hardly divide the registry's cells are left out.
+    """
+    sizes = registry.agg(*[F.approx_count_distinct(F.substring("cell", 1, n)) for n in lengths]).first()
+    chosen, areas = [], 1
+    for length, size, parts in zip(lengths, sizes, sizes[1:]):
+        if parts > PARTS_TO_TRY * areas:
+            chosen.append(length)
+            areas = size
+    return [*chosen, lengths[-1]]
+
+
 def area_sketches(cube: DataFrame, lengths: Sequence[int] = AREA_LENGTHS) -> dict[int, DataFrame]:
     """A sketch of the cube's counts for each length of area: the cells cut to so many characters.
 
     Each is as wide as its estimated number of different keys asks for, so that small counts stand out at any
-    size of the cube.  With areas, a question about a word and minute need not try every cell.
+    size of the cube.  With areas, a question about a word and minute need not try every cell.  A sketch that
+    answers several questions should be written first.
     """
     part = {n: F.substring("cell", 1, n) for n in lengths}
     sizes = cube.agg(*[F.approx_count_distinct(F.xxhash64("word", c, "minute")) for c in part.values()]).first()
-    return {n: written(build_sketch(cube.withColumn("cell", c), SketchSpec.for_keys(size)), f"sketch-{n}")
+    return {n: build_sketch(cube.withColumn("cell", c), SketchSpec.for_keys(size))
             for (n, c), size in zip(part.items(), sizes)}
 
 
@@ -158,7 +192,7 @@ def cells_in_sketches(asked: DataFrame, sketches: dict[int, DataFrame], registry
     for length, sketch in sorted(sketches.items()):
         parts = registry.select(F.substring("cell", 1, above).alias("area"), F.substring("cell", 1, length).alias("cell")).distinct()
         inside = found.select("word", "minute", F.col("cell").alias("area")).join(parts, "area")
-        above, found = length, estimate_counts(inside, sketch).where("n > 0")
+        above, found = length, positive_counts(inside, sketch)
     return found
 
 

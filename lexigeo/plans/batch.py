@@ -351,7 +351,13 @@ def sketch_error_report(spark, data_dir):
 
 def _area_sketches(spark, data_dir, *lengths) -> dict[int, DataFrame]:
     """The sketches that questions are answered from, one for each length of area."""
-    return S.area_sketches(written(message_cube(spark, data_dir), "counts-to-sketch"), lengths or S.AREA_LENGTHS)
+    return S.area_sketches(written(message_cube(spark, data_dir), "counts-to-sketch"), lengths)
+
+
+def _searched_sketches(spark, data_dir) -> tuple[dict[int, DataFrame], DataFrame]:
+    """The sketches in which cells are searched, and the registry of all cells."""
+    registry = written(message_registry(spark, data_dir), "cells")
+    return _area_sketches(spark, data_dir, *S.lengths_to_search(registry)), registry
 
 
 def _world_sketch(spark, data_dir) -> DataFrame:
@@ -378,7 +384,7 @@ def word_cell_counts_sketch(spark, data_dir):
 def word_map_sketch(spark, data_dir):
     minute = Q.minute_spine(spark, P.MAP_MINUTE, P.MAP_MINUTE)
     asked = minute.select(Q.query_word(P.WORD).alias("word"), "minute")
-    found = S.cells_in_sketches(asked, _area_sketches(spark, data_dir), written(message_registry(spark, data_dir), "cells"))
+    found = S.cells_in_sketches(asked, *_searched_sketches(spark, data_dir))
     return cell_centres(found).select("cell", "lat", "lon", "n")
 
 
@@ -387,7 +393,7 @@ def answer_timeline_requests_sketch(spark, data_dir):
 
 
 def answer_map_requests_sketch(spark, data_dir):
-    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _area_sketches(spark, data_dir),
+    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _area_sketches(spark, data_dir, *S.AREA_LENGTHS),
                                         written(message_registry(spark, data_dir), "cells"))
 
 

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexigeo.operators.cube import CUBE_KEY, message_word_cube
-from lexigeo.operators.sketch import (SketchSpec, build_sketch, estimate_counts, merge_sketches,
-                                      sketch_error_report)
+from lexigeo.operators.sketch import (CELL, SketchSpec, build_sketch, estimate_counts, lengths_to_search, merge_sketches,
+                                      positive_counts, sketch_error_report)
 from lexigeo.sources.tables import read_table
 
 
@@ -70,3 +70,19 @@ def test_unseen_key_estimate_and_report(spark, cube):
     assert len(rep) == 1
     assert rep[0].keys == cube.count() and rep[0].total == cube.agg(F.sum("n")).first()[0]
     assert rep[0].mean_excess >= 0 and 0 <= rep[0].within_bound <= 1
+
+
+def test_areas_are_sketched_only_where_they_divide_many_cells(spark):
+    few = spark.createDataFrame([(c * 12,) for c in "0123"], "cell string")
+    assert lengths_to_search(few) == [CELL]
+    far = spark.range(1 << 16).selectExpr("concat(translate(lpad(hex(id), 4, '0'), 'ABCDEF', 'bcdefg'), '00000000') AS cell")
+    assert lengths_to_search(far) == [2, CELL]
+    assert lengths_to_search(few.limit(0)) == [CELL]
+
+
+@pytest.mark.parametrize("width", [2000, 1_000_000])
+def test_positive_counts_are_the_positive_estimates(spark, cube, width):
+    sk = build_sketch(cube, SketchSpec.for_error(width=width))
+    keys = cube.select(*CUBE_KEY).union(cube.selectExpr("concat('zz', word)", "cell", "minute"))
+    want = sorted(map(tuple, estimate_counts(keys, sk).where("n > 0").collect()))
+    assert want and sorted(map(tuple, positive_counts(keys, sk).collect())) == want
