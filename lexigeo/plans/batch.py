@@ -393,8 +393,7 @@ def answer_timeline_requests_sketch(spark, data_dir):
 
 
 def answer_map_requests_sketch(spark, data_dir):
-    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), _area_sketches(spark, data_dir, *S.AREA_LENGTHS),
-                                        written(message_registry(spark, data_dir), "cells"))
+    return R.answer_map_requests_sketch(_parsed_requests(spark, data_dir), *_searched_sketches(spark, data_dir))
 
 
 def timeline_request_replies_sketch(spark, data_dir):
