@@ -16,20 +16,32 @@ SPANS = (15, 60, 180)
 LEAST_PEOPLE = 3
 
 
-def window_counts(posts: DataFrame, lengths: Sequence[int] = AREA_LENGTHS, spans: Sequence[int] = SPANS) -> DataFrame:
-    """(word, area, minutes, start, n, people): posts and people that use each word in each window that has any.
+def window_counts(posts: DataFrame, least_people: int = LEAST_PEOPLE, lengths: Sequence[int] = AREA_LENGTHS,
+                  spans: Sequence[int] = SPANS) -> DataFrame:
+    """(word, area, minutes, start, n, people): posts and people that use each word in each window with enough people.
 
     ``posts`` has ``user_id, cell, quarter, word, n``.  A window covers an area and a span of minutes; ``start`` counts
     quarter hours.  A person is counted at their first use in a window, which is one after their previous use ended
-    before it; so people add up like posts, and tasks sum both before anything moves.
+    before it.  So uses of a quarter hour add up over people, by how long the person had been ``away``, before they
+    are dealt to windows; a word that too few people use in an area has no windows there.
     """
+    longest = max(spans) // QUARTER
     areas = F.explode(F.array(*[F.substring("cell", 1, k) for k in lengths])).alias("area")
     uses = posts.select("word", "user_id", "quarter", "n", areas).groupBy("word", "area", "user_id", "quarter").agg(F.sum("n").alias("n"))
     before = F.lag("quarter").over(Window.partitionBy("word", "area", "user_id").orderBy("quarter"))
-    windows = uses.withColumn("before", before).withColumn("minutes", F.explode(F.array(*map(F.lit, spans)))).withColumn(
+    away = F.when(F.col("user_id").isNull(), 0).otherwise(F.least(F.col("quarter") - F.col("before"), F.lit(longest)))
+    quarters = uses.withColumn("before", before).groupBy("word", "area", "quarter", away.alias("away")).agg(
+        F.sum("n").alias("n"), F.count("user_id").alias("people"),
+        F.count_if(F.col("before").isNull() & F.col("user_id").isNotNull()).alias("new"))
+    # A fixed number of tasks: sized by what they read, few tasks would hold the many windows of all their rows.
+    width = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = F.sum("new").over(Window.partitionBy("word", "area"))
+    quarters = quarters.repartition(width, "word", "area").withColumn("known", known).where(F.col("known") >= least_people)
+    windows = quarters.withColumn("minutes", F.explode(F.array(*map(F.lit, spans)))).withColumn(
         "start", F.explode(F.sequence(F.col("quarter") - (F.col("minutes") / QUARTER).cast("long") + 1, F.col("quarter"))))
-    first = F.col("user_id").isNotNull() & (F.col("before").isNull() | (F.col("before") < F.col("start")))
-    return windows.groupBy("word", "area", "minutes", "start").agg(F.sum("n").alias("n"), F.count_if(first).alias("people"))
+    first = F.when(F.col("quarter") - F.col("start") < F.col("away"), F.col("people")).otherwise(0)
+    return windows.groupBy("word", "area", "minutes", "start").agg(
+        F.sum("n").alias("n"), F.sum(first).alias("people")).where(F.col("people") >= least_people)
 
 
 def local_events(posts: DataFrame, least_people: int = LEAST_PEOPLE) -> DataFrame:
@@ -43,9 +55,9 @@ def local_events(posts: DataFrame, least_people: int = LEAST_PEOPLE) -> DataFram
     uses = posts.select("user_id", "cell", quarter, F.explode(word_set(F.col("text"))).alias("word"))
     uses = written(uses.groupBy("user_id", "cell", "quarter", "word").agg(F.count(F.lit(1)).alias("n")), "words-by-quarter")
     totals = written(uses.groupBy("word").agg(F.sum("n").alias("w")), "word-posts")
-    counts = written(window_counts(uses.where("quarter is not null")), "word-windows")
+    counts = written(window_counts(uses.where("quarter is not null"), least_people), "word-windows")
     everyone = counts.where(F.col("word") == ANY).select("area", "minutes", "start", F.col("n").alias("b"))
-    rows = counts.where((F.col("word") != ANY) & (F.col("people") >= least_people)).join(everyone, ["area", "minutes", "start"])
+    rows = counts.where(F.col("word") != ANY).join(everyone, ["area", "minutes", "start"])
     rows = rows.join(totals, "word").withColumn("p", totals.where(F.col("word") == ANY).select("w").scalar()).where(
         "cast(n as decimal(19, 0)) * p > cast(w as decimal(19, 0)) * b")
     n, w = F.col("n"), F.col("w")

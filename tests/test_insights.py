@@ -8,6 +8,7 @@ import pyarrow as pa
 from lexigeo.operators import insights
 from lexigeo.operators.geo import geotag
 from lexigeo.operators.insights import companion_counts, hourly_word_users, late_message_report, trending_words
+from lexigeo.operators.surges import window_counts
 
 NOON = datetime(2025, 6, 14, 12)
 
@@ -65,3 +66,10 @@ def test_companions_of_asked_words(spark):
                                  "post_id long, words array<string>")
     asked = spark.createDataFrame([("tea",), ("tea",), ("rum",)], "word string")
     assert {tuple(r) for r in companion_counts(sets, asked).collect()} == {("tea", "", 2), ("tea", "cake", 2), ("tea", "milk", 1)}
+
+
+def test_words_of_few_people_have_no_windows(spark):
+    rows = [(u, "u0qj0000", 40 + u, "fair", 1) for u in (1, 2, 3)] + [(1, "u0qj0000", q, "mine", 2) for q in range(40, 60)]
+    posts = spark.createDataFrame(rows, "user_id long, cell string, quarter long, word string, n long")
+    got = window_counts(posts, 3, lengths=(5,), spans=(15, 60)).collect()
+    assert {(r.word, r.minutes, r.start, r.n, r.people) for r in got} == {("fair", 60, 40, 3, 3), ("fair", 60, 41, 3, 3)}
