@@ -115,3 +115,10 @@ def test_layers_hold_every_point(spark, small):
     assert len(weights) == 20 and {r.n for r in weights} == {points}
     level = batch.heat_layers(spark, small).where(F.col("zoom") == params.ZOOM)
     assert rows_of(level, "gx", "gy", "x", "y", "intensity", "opacity") == rows_of(batch.heat_intensity_job(spark, small))
+
+
+def test_sketched_heat_maps_hold_every_bin(spark, small):
+    exact = {(r.req_id, r.gx, r.gy): r.weight for r in batch.heat_map_requests(spark, small).collect()}
+    found = {(r.req_id, r.gx, r.gy): r for r in batch.heat_map_requests_sketch(spark, small).collect()}
+    assert exact and all(k in found and found[k].weight >= w for k, w in exact.items())
+    assert all(r.intensity == min(r.weight / 512, 1) and r.opacity == max(r.intensity, 0.05) for r in found.values())
