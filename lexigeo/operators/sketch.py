@@ -70,6 +70,11 @@ class SketchSpec:
         """A sketch of the usual error, but wide enough to tell so many different keys from missing ones."""
         return cls.for_error(width=COUNTERS_PER_KEY * keys)
 
+    @property
+    def large(self) -> bool:
+        """Whether its counters are too many to be sent to every task."""
+        return self.depth * self.width > BROADCAST_COUNTERS_LIMIT
+
     def metadata(self) -> dict:
         return {SPEC_KEY: json.dumps(asdict(self), sort_keys=True)}
 
@@ -105,9 +110,14 @@ def with_spec(sketch: DataFrame, spec: SketchSpec) -> DataFrame:
 
 
 def sketch_from_keys(keys: DataFrame, spec: SketchSpec, key: str = "count_key", n: str = "n") -> DataFrame:
-    """Counters of weighted keys: each key adds its weight to one bucket per row."""
+    """Counters of weighted keys: each key adds its weight to one bucket per row.
+
+    Keys seldom share a counter of a large sketch, so its counters are summed only where they end up.
+    """
     hashed = keys.select(F.col(key).alias("__key"), F.col(n).alias("__w"), _rows(spec))
     hashed = hashed.select("d", sketch_bucket(F.col("__key"), F.col("d"), spec).alias("bucket"), "__w")
+    if spec.large:
+        hashed = hashed.repartition("bucket", "d")
     counters = hashed.groupBy("bucket", "d").agg(F.sum("__w").cast("long").alias("n"))
     return with_spec(counters.select(F.col("d").cast("int"), "bucket", "n"), spec)
 
@@ -119,10 +129,10 @@ def build_sketch(cube: DataFrame, spec: SketchSpec | None = None) -> DataFrame:
     return sketch_from_keys(keys, spec)
 
 
-def _sketch_side(sketch: DataFrame, spec: SketchSpec) -> DataFrame:
-    """Its counters for a join; those of a large sketch stay in their tasks, however small the table seems that they come from."""
+def _counters(sketch: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Its counters for a join; only those of a large sketch stay in their tasks."""
     side = sketch.select("d", "bucket", F.col("n").alias("__c"))
-    return F.broadcast(side) if spec.depth * spec.width <= BROADCAST_COUNTERS_LIMIT else side.hint("merge")
+    return side if spec.large else F.broadcast(side)
 
 
 def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None = None,
@@ -132,7 +142,7 @@ def estimate_counts(keys: DataFrame, sketch: DataFrame, spec: SketchSpec | None
     A missing counter is 0.  The estimate is never below the true count.
     """
     spec = spec or SketchSpec.of(sketch)
-    joined = _probes(keys, spec, key_cols).join(_sketch_side(sketch, spec), ["bucket", "d"], "left")
+    joined = _probes(keys, spec, key_cols).hint("merge").join(_counters(sketch, spec), ["bucket", "d"], "left")
     return joined.groupBy(*key_cols).agg(F.min(F.coalesce(F.col("__c"), F.lit(0))).cast("long").alias("n"))
 
 
@@ -146,10 +156,10 @@ def positive_counts(keys: DataFrame, sketch: DataFrame) -> DataFrame:
     """The keys whose estimate is positive, with it: those that find a counter in every row of the sketch.
 
     Keys without counters need not be kept, so the keys are sent to the counters of a large sketch, which stay
-    where they were summed.
+    where they were summed.  Each task holds the keys sent to it and reads its counters once, unsorted.
     """
     spec = SketchSpec.of(sketch)
-    joined = _probes(keys, spec, CUBE_KEY).join(_sketch_side(sketch, spec), ["bucket", "d"])
+    joined = _probes(keys, spec, CUBE_KEY).hint("shuffle_hash").join(_counters(sketch, spec), ["bucket", "d"])
     found = joined.groupBy(*CUBE_KEY).agg(
         F.min("__c").cast("long").alias("n"), F.bit_or(F.expr("shiftleft(1L, d)")).alias("__rows"))
     return found.where((F.col("__rows") == 2 ** spec.depth - 1) & (F.col("n") > 0)).drop("__rows")
@@ -178,8 +188,9 @@ def area_sketches(cube: DataFrame, lengths: Sequence[int] = AREA_LENGTHS) -> dic
     """
     part = {n: F.substring("cell", 1, n) for n in lengths}
     sizes = cube.agg(*[F.approx_count_distinct(F.xxhash64("word", c, "minute")) for c in part.values()]).first()
-    return {n: build_sketch(cube.withColumn("cell", c), SketchSpec.for_keys(size))
-            for (n, c), size in zip(part.items(), sizes)}
+    counts = {n: cube if n == CELL else cube.groupBy("word", c.alias("cell"), "minute").agg(F.sum("n").alias("n"))
+              for n, c in part.items()}
+    return {n: build_sketch(uses, SketchSpec.for_keys(size)) for (n, uses), size in zip(counts.items(), sizes)}
 
 
 def cells_in_sketches(asked: DataFrame, sketches: dict[int, DataFrame], registry: DataFrame) -> DataFrame:

@@ -86,3 +86,11 @@ def test_positive_counts_are_the_positive_estimates(spark, cube, width):
     keys = cube.select(*CUBE_KEY).union(cube.selectExpr("concat('zz', word)", "cell", "minute"))
     want = sorted(map(tuple, estimate_counts(keys, sk).where("n > 0").collect()))
     assert want and sorted(map(tuple, positive_counts(keys, sk).collect())) == want
+
+
+def test_large_sketches_are_searched_without_sorting(spark, cube):
+    sk = build_sketch(cube, SketchSpec.for_error(width=1_000_000))
+    plan = positive_counts(cube.select(*CUBE_KEY), sk)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    summed = sk._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(bucket")
+    assert len(summed) == 2 and "partial_sum(__w" in summed[0]
